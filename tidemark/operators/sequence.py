@@ -1,41 +1,86 @@
 """Ordered per-key operations (previous row, next row, running max) that tolerate hot keys.
 
 ``Window.partitionBy(key)`` puts every row of a key into one task, so one key that
-holds a third of the data would stall a job on one executor. Here the rows are
-range-partitioned on (key, order) instead: a hot key is cut into many
-contiguous segments of similar size. Window functions then run per
-(segment, key), and the few values that must cross a segment boundary are
-stitched back from a carry table that has at most two rows per segment:
-
-1. ``repartitionByRange`` on the key and order columns; the partition id is the
-   segment (adaptive coalescing only merges neighbouring ranges, so segments stay
-   contiguous).
-2. Windows per (segment, key) give local previous/next values, running maxima
-   and the per-piece summaries (first row, last row, max, last non-null).
-3. Only pieces that touch a segment boundary (the first or last key of a
-   segment) go to the carry table. Windows over that table, per key ordered by
-   segment, give what flows in from neighbouring segments.
-4. A join on (segment, key) applies the carries to the first and last rows of
-   each piece.
-
-Equal order values keep an arbitrary but fixed order, so callers should make the
-order columns unique within a key when that matters.
+holds a third of the data would stall a job on one executor. Here hot keys are
+cut into contiguous segments first:
+
+1. One aggregation per key gives its row count and the range of its first order
+   column. Keys with more than ``segment_rows`` rows are hot.
+2. A hot key's rows get a segment number from their first order value: equal
+   widths of that range, sized so that a segment holds about ``segment_rows``
+   rows when values are spread evenly. Other keys keep segment 0. The number is
+   a pure function of the row, so retried or recomputed tasks agree on it.
+3. Window functions run per (key, segment): one hash shuffle, and no task holds
+   more than about one segment of a key.
+4. For hot keys only, a small table summarises each segment (first and last
+   row, maximum, last non-null value). Windows over that table, per key ordered
+   by segment, give what flows in from neighbouring segments, and a join on
+   (key, segment) applies it to the edge rows.
+
+Equal order values keep an arbitrary but fixed order, so callers make the order
+columns unique within a key where that matters.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEG = "__seg"
+DEFAULT_SEGMENT_ROWS = 1_000_000
+SEGMENT_ROWS_CONF = "tidemark.sequence.segmentRows"
 
 
-def _segments(df: DataFrame, segments: int | None) -> int:
-    if segments:
-        return int(segments)
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _segment_rows(df: DataFrame, segment_rows: int | None) -> int:
+    if segment_rows:
+        return int(segment_rows)
+    return int(df.sparkSession.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
+
+
+def _as_number(df: DataFrame, name: str) -> Column:
+    t = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(t, T.TimestampType) or isinstance(t, T.TimestampNTZType):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(t, T.DateType):
+        return F.unix_date(c).cast("bigint")
+    return c.cast("bigint") if isinstance(t, (T.IntegralType, T.BooleanType)) else c.cast("double")
+
+
+def with_segments(df: DataFrame, group_cols: Sequence[str], first_order: str, segment_rows: int | None = None) -> DataFrame:
+    """Add ``__seg``: 0 for ordinary keys, a range-bucket of the first order column for hot keys.
+
+    Rows of a hot key whose order value is null get segment -1, which sorts first.
+    """
+    limit = _segment_rows(df, segment_rows)
+    o = "__o1"
+    base = df.withColumn(o, _as_number(df, first_order))
+    stats = (
+        base.groupBy(*group_cols)
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(o).alias("__lo"), F.max(o).alias("__hi"))
+        .where(F.col("__n") > F.lit(limit))
+        .select(
+            *group_cols,
+            "__lo",
+            F.greatest(
+                F.lit(1.0), (F.col("__hi") - F.col("__lo") + F.lit(1)).cast("double") * F.lit(float(limit)) / F.col("__n")
+            ).alias("__width"),
+        )
+    )
+    # At most (rows / segment_rows) keys can be hot, so this side is small; keys
+    # are matched null-safely because a null key is a key like any other here.
+    cond = [F.col(c).eqNullSafe(F.col(f"__h_{c}")) for c in group_cols]
+    hot = stats.select(*[F.col(c).alias(f"__h_{c}") for c in group_cols], "__lo", "__width")
+    joined = base.join(F.broadcast(hot), cond, "left")
+    seg = (
+        F.when(F.col("__width").isNull(), F.lit(0).cast("bigint"))
+        .when(F.col(o).isNull(), F.lit(-1).cast("bigint"))
+        .otherwise(F.floor((F.col(o) - F.col("__lo")) / F.col("__width")).cast("bigint"))
+    )
+    return joined.select(*df.columns, seg.alias(SEG), F.col("__width").isNotNull().alias("__hot"))
 
 
 def ordered_neighbors(
@@ -46,7 +91,7 @@ def ordered_neighbors(
     next_cols: Sequence[str] = (),
     prior_max_cols: Sequence[str] = (),
     prior_last_cols: Sequence[str] = (),
-    segments: int | None = None,
+    segment_rows: int | None = None,
 ) -> DataFrame:
     """Add neighbour columns computed in (group, order) order within each group.
 
@@ -58,17 +103,13 @@ def ordered_neighbors(
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    n = _segments(df, segments)
-    gkey = F.struct(*[F.col(c) for c in group_cols])
+    seg = with_segments(df, group_cols, order_cols[0], segment_rows)
 
-    rp = df.repartitionByRange(n, *group_cols, *order_cols).withColumn(SEG, F.spark_partition_id())
-    part = [SEG, *group_cols]
+    part = [*group_cols, SEG]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
-
-    edge_cols = sorted(set(prev_cols) | set(next_cols))
-    local = rp.select(
+    local = seg.select(
         "*",
         F.row_number().over(w).alias("__rn"),
         F.count(F.lit(1)).over(whole).alias("__cnt"),
@@ -76,48 +117,43 @@ def ordered_neighbors(
         *[F.lead(c).over(w).alias(f"next_{c}") for c in next_cols],
         *[F.max(c).over(prior).alias(f"prior_max_{c}") for c in prior_max_cols],
         *[F.last(c, ignorenulls=True).over(prior).alias(f"prior_last_{c}") for c in prior_last_cols],
-        *[F.first(c).over(whole).alias(f"__pfirst_{c}") for c in edge_cols],
-        *[F.last(c).over(whole).alias(f"__plast_{c}") for c in edge_cols],
-        *[F.max(c).over(whole).alias(f"__pmax_{c}") for c in prior_max_cols],
-        *[F.last(c, ignorenulls=True).over(whole).alias(f"__plastnn_{c}") for c in prior_last_cols],
     )
 
-    # First and last key of every segment: one row per segment after partial aggregation.
-    bounds = (
-        local.where(F.col("__rn") == 1)
-        .groupBy(SEG)
-        .agg(F.min(gkey).alias("__gmin"), F.max(gkey).alias("__gmax"))
-    )
-    pieces = (
-        local.where(F.col("__rn") == 1)
-        .join(bounds, SEG)
-        .where((gkey == F.col("__gmin")) | (gkey == F.col("__gmax")))
-        .select(
-            *part,
-            *[F.col(f"__pfirst_{c}") for c in edge_cols],
-            *[F.col(f"__plast_{c}") for c in edge_cols],
-            *[F.col(f"__pmax_{c}") for c in prior_max_cols],
-            *[F.col(f"__plastnn_{c}") for c in prior_last_cols],
-        )
-    )
+    # Per segment of a hot key: its edge rows and summaries, by partial aggregation.
+    okey = F.struct(*[F.col(c) for c in order_cols])
+    edge_cols = sorted(set(prev_cols) | set(next_cols))
+    aggs = [F.min(okey).alias("__omin")]
+    if edge_cols:
+        aggs.append(F.min(F.struct(okey.alias("__ord"), *[F.col(c).alias(c) for c in edge_cols])).alias("__first"))
+        aggs.append(F.max(F.struct(okey.alias("__ord"), *[F.col(c).alias(c) for c in edge_cols])).alias("__last"))
+    aggs += [F.max(c).alias(f"__pmax_{c}") for c in prior_max_cols]
+    aggs += [
+        F.max(F.when(F.col(c).isNotNull(), F.struct(okey.alias("__ord"), F.col(c).alias("v")))).alias(f"__plastnn_{c}")
+        for c in prior_last_cols
+    ]
+    pieces = seg.where(F.col("__hot")).groupBy(*part).agg(*aggs)
+
     pw = Window.partitionBy(*group_cols).orderBy(SEG)
     pprior = pw.rowsBetween(Window.unboundedPreceding, -1)
     carries = pieces.select(
         *part,
         F.lag(SEG).over(pw).isNotNull().alias("__carry_has_prev"),
         F.lead(SEG).over(pw).isNotNull().alias("__carry_has_next"),
-        *[F.lag(f"__plast_{c}").over(pw).alias(f"__carry_prev_{c}") for c in prev_cols],
-        *[F.lead(f"__pfirst_{c}").over(pw).alias(f"__carry_next_{c}") for c in next_cols],
+        *[F.lag(F.col("__last")[c]).over(pw).alias(f"__carry_prev_{c}") for c in prev_cols],
+        *[F.lead(F.col("__first")[c]).over(pw).alias(f"__carry_next_{c}") for c in next_cols],
         *[F.max(f"__pmax_{c}").over(pprior).alias(f"__carry_max_{c}") for c in prior_max_cols],
-        *[F.last(f"__plastnn_{c}", ignorenulls=True).over(pprior).alias(f"__carry_last_{c}") for c in prior_last_cols],
+        *[F.last(F.col(f"__plastnn_{c}")["v"], ignorenulls=True).over(pprior).alias(f"__carry_last_{c}") for c in prior_last_cols],
     )
 
-    joined = local.join(carries, part, "left")
+    cond = [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in part]
+    renamed = carries.select(*[F.col(c).alias(f"__c_{c}") for c in part], *[c for c in carries.columns if c not in part])
+    # Carries have one row per segment of a hot key: at most rows / segment_rows.
+    joined = local.join(F.broadcast(renamed), cond, "left")
     first = F.col("__rn") == 1
     last = F.col("__rn") == F.col("__cnt")
     has_prev_piece = F.coalesce(F.col("__carry_has_prev"), F.lit(False))
     has_next_piece = F.coalesce(F.col("__carry_has_next"), F.lit(False))
-    out = joined.select(
+    return joined.select(
         *df.columns,
         *[F.when(first & has_prev_piece, F.col(f"__carry_prev_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in prev_cols],
         *[F.when(last & has_next_piece, F.col(f"__carry_next_{c}")).otherwise(F.col(f"next_{c}")).alias(f"next_{c}") for c in next_cols],
@@ -126,4 +162,3 @@ def ordered_neighbors(
         ((~first) | has_prev_piece).alias("__has_prev"),
         ((~last) | has_next_piece).alias("__has_next"),
     )
-    return out

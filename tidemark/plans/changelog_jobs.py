@@ -157,3 +157,136 @@ def windowed_text_sink(
     files.write_window_files(lines, out, "window_start", "line")
     back = spark.read.text(out)
     return back.select(F.col("window_start").cast("bigint").alias("window_start"), F.col("value").alias("line"))
+
+
+# Reference SQL (DuckDB) for the jobs above; tests compare each job with its statement.
+
+_OP_RANK = "CASE WHEN __op IS NULL THEN -1 WHEN __op = 'r' THEN 0 WHEN __op = 'c' THEN 1 WHEN __op = 'u' THEN 2 WHEN __op = 'd' THEN 3 ELSE 4 END"
+_ORDER_ASC = f"__lsn, {_OP_RANK}, first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, __source_ts_ms NULLS FIRST"
+_ORDER_DESC = f"__lsn DESC, {_OP_RANK} DESC, first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST, __source_ts_ms DESC NULLS LAST"
+_USABLE = (
+    "SELECT DISTINCT id, first_name, last_name, email, __op, __source_ts_ms, __lsn FROM changelog "
+    "WHERE id IS NOT NULL AND __lsn IS NOT NULL"
+)
+_LSN_MID = "(SELECT min(__lsn) + ((max(__lsn) - min(__lsn)) * {num}) // {den} FROM changelog WHERE id IS NOT NULL AND __lsn IS NOT NULL)"
+
+
+def _state_sql(where: str = "TRUE") -> str:
+    return f"""
+WITH d AS ({_USABLE}), f AS (SELECT * FROM d WHERE {where}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_ORDER_DESC}) AS rn FROM f)
+SELECT id, first_name, last_name, email, __source_ts_ms, __lsn FROM r
+WHERE rn = 1 AND (__op IS NULL OR __op <> 'd')"""
+
+
+CURRENT_STATE_SQL = _state_sql()
+STATE_AS_OF_LSN_SQL = _state_sql("__lsn <= " + _LSN_MID.format(num=1, den=2))
+STATE_AS_OF_TIME_SQL = _state_sql(
+    "__source_ts_ms IS NOT NULL AND __source_ts_ms <= (SELECT min(__source_ts_ms) + (max(__source_ts_ms) - min(__source_ts_ms)) // 2 "
+    "FROM changelog WHERE id IS NOT NULL AND __lsn IS NOT NULL AND __source_ts_ms IS NOT NULL)"
+)
+
+DEDUP_REDELIVERED_SQL = "SELECT DISTINCT id, first_name, last_name, email, __op, __source_ts_ms, __lsn FROM changelog"
+
+VERSION_HISTORY_SQL = f"""
+WITH d AS ({_USABLE}),
+p AS (SELECT *, row_number() OVER (PARTITION BY id, __lsn ORDER BY {_ORDER_DESC}) AS rn FROM d),
+v AS (SELECT * FROM p WHERE rn = 1)
+SELECT id, __lsn, __op, first_name, last_name, email, __source_ts_ms AS valid_from_ms,
+       lead(__lsn) OVER w AS valid_to_lsn, lead(__source_ts_ms) OVER w AS valid_to_ms,
+       (lead(__lsn) OVER w IS NULL AND (__op IS NULL OR __op <> 'd')) AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY __lsn)"""
+
+NET_CHANGES_BETWEEN_LSNS_SQL = f"""
+WITH d AS ({_USABLE}),
+bounds AS (SELECT {_LSN_MID.format(num=1, den=3)} AS a, {_LSN_MID.format(num=2, den=3)} AS b),
+sa AS (SELECT * FROM (SELECT d.*, row_number() OVER (PARTITION BY id ORDER BY {_ORDER_DESC}) AS rn
+       FROM d, bounds WHERE __lsn <= bounds.a) WHERE rn = 1),
+sb AS (SELECT * FROM (SELECT d.*, row_number() OVER (PARTITION BY id ORDER BY {_ORDER_DESC}) AS rn
+       FROM d, bounds WHERE __lsn <= bounds.b) WHERE rn = 1),
+touched AS (SELECT DISTINCT id FROM d, bounds WHERE __lsn > bounds.a AND __lsn <= bounds.b),
+j AS (
+  SELECT t.id,
+         sa.id IS NOT NULL AND (sa.__op IS NULL OR sa.__op <> 'd') AS pa,
+         sb.id IS NOT NULL AND (sb.__op IS NULL OR sb.__op <> 'd') AS pb,
+         sa.first_name AS af, sa.last_name AS al, sa.email AS ae,
+         sb.first_name AS bf, sb.last_name AS bl, sb.email AS be
+  FROM touched t LEFT JOIN sa ON sa.id = t.id LEFT JOIN sb ON sb.id = t.id),
+o AS (
+  SELECT *, CASE WHEN NOT pa AND pb THEN 'c' WHEN pa AND NOT pb THEN 'd'
+                 WHEN pa AND pb AND (af IS DISTINCT FROM bf OR al IS DISTINCT FROM bl OR ae IS DISTINCT FROM be) THEN 'u' END AS op
+  FROM j)
+SELECT id, op, CASE WHEN op = 'd' THEN af ELSE bf END AS first_name,
+       CASE WHEN op = 'd' THEN al ELSE bl END AS last_name,
+       CASE WHEN op = 'd' THEN ae ELSE be END AS email
+FROM o WHERE op IS NOT NULL"""
+
+DELETED_KEYS_SQL = f"""
+WITH d AS ({_USABLE}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_ORDER_DESC}) AS rn FROM d)
+SELECT id, __lsn AS deleted_lsn, __source_ts_ms AS deleted_ts_ms, email FROM r WHERE rn = 1 AND __op = 'd'"""
+
+RECREATED_KEYS_SQL = f"""
+WITH d AS ({_USABLE}),
+r AS (SELECT *, max(CASE WHEN __op = 'd' THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY {_ORDER_ASC}
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_d FROM d)
+SELECT id, count(*) FILTER (WHERE __op = 'c' AND seen_d = 1) AS recreations,
+       min(__lsn) FILTER (WHERE __op = 'd') AS first_delete_lsn
+FROM r GROUP BY id HAVING count(*) FILTER (WHERE __op = 'c' AND seen_d = 1) >= 1"""
+
+LSN_ORDER_VIOLATIONS_SQL = """
+WITH d AS (SELECT DISTINCT id, first_name, last_name, email, __op, __source_ts_ms, __lsn FROM changelog
+           WHERE id IS NOT NULL AND __lsn IS NOT NULL AND __source_ts_ms IS NOT NULL),
+r AS (SELECT *, max(__source_ts_ms) OVER (PARTITION BY id ORDER BY __lsn
+          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts_ms FROM d)
+SELECT id, __lsn, __source_ts_ms, max_prior_ts_ms FROM r WHERE __source_ts_ms < max_prior_ts_ms"""
+
+TOP_CHANGED_KEYS_SQL = """
+WITH c AS (SELECT id, count(*) AS changes FROM
+           (SELECT DISTINCT id, first_name, last_name, email, __op, __source_ts_ms, __lsn FROM changelog WHERE id IS NOT NULL)
+           GROUP BY id)
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, id) AS INTEGER) AS rank, id, changes
+FROM c ORDER BY changes DESC, id LIMIT 10"""
+
+CHANGE_COUNTS_PER_WINDOW_SQL = """
+SELECT __source_ts_ms - (((__source_ts_ms % 2000) + 2000) % 2000) AS window_start_ms, __op, count(*) AS changes
+FROM (SELECT DISTINCT id, first_name, last_name, email, __op, __source_ts_ms, __lsn FROM changelog)
+GROUP BY ALL"""
+
+MERGE_CHANGES_INTO_STATE_SQL = f"""
+WITH base AS (SELECT * FROM customer_versions WHERE version = 1),
+t AS (SELECT epoch_us(max(taken_at)) // 1000 AS ts FROM base),
+d AS ({_USABLE}),
+c AS (SELECT * FROM (SELECT d.*, row_number() OVER (PARTITION BY id ORDER BY {_ORDER_DESC}) AS rn
+      FROM d, t WHERE __source_ts_ms IS NOT NULL AND __source_ts_ms > t.ts) WHERE rn = 1)
+SELECT coalesce(b.id, c.id) AS id,
+       CASE WHEN c.id IS NOT NULL THEN c.first_name ELSE b.first_name END AS first_name,
+       CASE WHEN c.id IS NOT NULL THEN c.last_name ELSE b.last_name END AS last_name,
+       CASE WHEN c.id IS NOT NULL THEN c.email ELSE b.email END AS email,
+       b.phone AS phone
+FROM base b FULL OUTER JOIN c ON b.id = c.id
+WHERE NOT (c.id IS NOT NULL AND coalesce(c.__op = 'd', false))"""
+
+RECONCILE_STATE_WITH_VERSION_SQL = f"""
+WITH s AS ({CURRENT_STATE_SQL}),
+v AS (SELECT id, first_name, last_name, email FROM customer_versions WHERE version = 3),
+j AS (SELECT coalesce(s.id, v.id) AS id,
+        CASE WHEN v.id IS NULL THEN 'only_in_state' WHEN s.id IS NULL THEN 'only_in_version'
+             WHEN s.first_name IS DISTINCT FROM v.first_name OR s.last_name IS DISTINCT FROM v.last_name
+                  OR s.email IS DISTINCT FROM v.email THEN 'different' END AS status,
+        s.email AS state_email, v.email AS version_email
+      FROM s FULL OUTER JOIN v ON s.id = v.id)
+SELECT * FROM j WHERE status IS NOT NULL"""
+
+SNAPSHOT_COMPLETENESS_CHECK_SQL = """
+WITH s AS (SELECT DISTINCT id FROM changelog WHERE __op = 'r' AND id IS NOT NULL),
+v AS (SELECT DISTINCT id FROM customer_versions WHERE version = 1)
+SELECT coalesce(s.id, v.id) AS id, CASE WHEN s.id IS NULL THEN 'missing_snapshot' ELSE 'extra_snapshot' END AS status
+FROM s FULL OUTER JOIN v ON s.id = v.id WHERE s.id IS NULL OR v.id IS NULL"""
+
+CHANGELOG_PARTITIONED_BY_DAY_SQL = """
+SELECT id, first_name, last_name, email, __op, __source_ts_ms, __lsn,
+       CAST(make_timestamp(__source_ts_ms * 1000) AS DATE) AS day
+FROM changelog"""
+
+TABLE_APPEND_SQL = "SELECT id, first_name, last_name, email, __op, __source_ts_ms, __lsn FROM changelog"

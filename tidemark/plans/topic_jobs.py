@@ -120,3 +120,110 @@ def registry_compatibility_check(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators.registry_checks import compatibility
 
     return compatibility(Tables(spark, folder).registry_df())
+
+
+# Reference SQL (DuckDB) for the jobs above; tests compare each job with its statement.
+
+_CUSTOMERS = "'dbserver1.inventory.customers'"
+_DISTINCT_POSITIONS = 'SELECT DISTINCT key, value, topic, "partition", "offset", timestamp FROM topic_messages'
+_SCHEMA_ID = (
+    "CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00' THEN "
+    "CAST(CASE WHEN ('0x' || substr(hex(value), 3, 8))::BIGINT >= 2147483648 "
+    "THEN ('0x' || substr(hex(value), 3, 8))::BIGINT - 4294967296 "
+    "ELSE ('0x' || substr(hex(value), 3, 8))::BIGINT END AS INTEGER) END"
+)
+_PICK_SUBJECT = """
+  LEFT JOIN (SELECT schema_id, subject, min(version) AS version, min(schema_json) AS schema_json
+             FROM schema_registry GROUP BY ALL) e ON e.schema_id = m.schema_id AND e.subject = m.topic || '-value'
+  LEFT JOIN (SELECT schema_id, arg_min(subject, subject) AS subject, arg_min(version, subject) AS version,
+                    arg_min(schema_json, subject) AS schema_json
+             FROM (SELECT schema_id, subject, min(version) AS version, min(schema_json) AS schema_json FROM schema_registry GROUP BY ALL)
+             GROUP BY schema_id) s ON s.schema_id = m.schema_id"""
+
+TOPIC_SCAN_SQL = f'SELECT key, value, topic, "partition", "offset", timestamp FROM topic_messages WHERE topic = {_CUSTOMERS}'
+PROJECT_PAYLOAD_SQL = f"SELECT key, value FROM topic_messages WHERE topic = {_CUSTOMERS}"
+MESSAGE_SCAN_SQL = "SELECT message_id, value, timestamp FROM relayed_messages"
+FILTER_NULL_PAYLOAD_SQL = "SELECT message_id, value, timestamp FROM relayed_messages WHERE value IS NOT NULL"
+TOPIC_PUBLISH_SQL = "SELECT topic, value, timestamp FROM topic_messages WHERE value IS NOT NULL"
+
+FIXED_WINDOW_SQL = """
+SELECT topic, "partition", "offset", timestamp,
+       (epoch_us(timestamp) - (((epoch_us(timestamp) % 2000000) + 2000000) % 2000000)) // 1000 AS window_start_ms,
+       (epoch_us(timestamp) - (((epoch_us(timestamp) % 2000000) + 2000000) % 2000000)) // 1000 + 2000 AS window_end_ms
+FROM topic_messages"""
+
+SCHEMA_RESOLVE_SQL = f"""
+WITH m AS (SELECT topic, "partition", "offset", {_SCHEMA_ID} AS schema_id FROM topic_messages)
+SELECT m.topic, m."partition", m."offset", m.schema_id,
+       CASE WHEN e.subject IS NOT NULL THEN e.subject ELSE s.subject END AS subject,
+       CASE WHEN e.subject IS NOT NULL THEN e.version ELSE s.version END AS version,
+       CASE WHEN e.subject IS NOT NULL THEN e.schema_json ELSE s.schema_json END AS schema_json
+FROM m {_PICK_SUBJECT}"""
+
+SCHEMA_USAGE_SQL = f"""
+WITH m AS (SELECT topic, {_SCHEMA_ID} AS schema_id, count(*) AS messages, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+           FROM ({_DISTINCT_POSITIONS}) GROUP BY ALL)
+SELECT m.topic, m.schema_id, m.messages, m.first_ts, m.last_ts,
+       CASE WHEN e.subject IS NOT NULL THEN e.subject ELSE s.subject END AS subject,
+       CASE WHEN e.subject IS NOT NULL THEN e.version ELSE s.version END AS version
+FROM m {_PICK_SUBJECT}"""
+
+MESSAGE_THROUGHPUT_SQL = f"""
+SELECT topic, "partition", date_trunc('hour', timestamp) AS hour_start, count(*) AS messages,
+       sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS bytes,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones
+FROM ({_DISTINCT_POSITIONS}) GROUP BY ALL"""
+
+OFFSET_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM p)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE prev IS NOT NULL AND "offset" - prev > 1"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                        ORDER BY commit_time DESC, committed_offset DESC) AS rn FROM offset_commits),
+e AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM topic_messages GROUP BY ALL)
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, c.commit_time, e.log_end,
+       e.log_end - c.committed_offset AS lag
+FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition" WHERE c.rn = 1"""
+
+OFFSET_REWINDS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_commits),
+l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                             ORDER BY commit_time, committed_offset) AS previous_offset FROM d)
+SELECT group_id, topic, "partition", commit_time, committed_offset, previous_offset,
+       previous_offset - committed_offset AS reread
+FROM l WHERE committed_offset < previous_offset"""
+
+LATE_MESSAGES_SQL = f"""
+WITH d AS ({_DISTINCT_POSITIONS}),
+m AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM d)
+SELECT topic, "partition", "offset", timestamp, (epoch_us(prior) - epoch_us(timestamp)) // 1000 AS lateness_ms
+FROM m WHERE epoch_us(prior) - epoch_us(timestamp) > 60000000"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = f"""
+SELECT topic, "partition", key, value, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset
+FROM ({_DISTINCT_POSITIONS}) GROUP BY topic, "partition", key, value HAVING count(*) >= 2"""
+
+DEDUP_LANDED_MESSAGES_SQL = _DISTINCT_POSITIONS
+
+TOPIC_COMPACTION_SQL = f"""
+WITH d AS ({_DISTINCT_POSITIONS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+      FROM d WHERE key IS NOT NULL)
+SELECT key, value, topic, "partition", "offset", timestamp FROM r WHERE rn = 1 AND value IS NOT NULL"""
+
+RELAYED_REDELIVERY_REPORT_SQL = """
+SELECT message_id, count(*) AS copies, min(timestamp) AS first_ts FROM relayed_messages
+GROUP BY message_id HAVING count(*) >= 2"""
+
+TOPIC_SCAN_RESUME_SQL = f"""
+WITH m AS (SELECT * FROM topic_messages WHERE topic = {_CUSTOMERS}),
+c AS (SELECT "partition", arg_max(committed_offset, (commit_time, committed_offset)) AS start_offset
+      FROM offset_commits WHERE group_id = 'changelog-writer' AND topic = {_CUSTOMERS} GROUP BY ALL),
+b AS (SELECT "partition", min("offset") AS lo FROM m GROUP BY ALL),
+s AS (SELECT b."partition", coalesce(c.start_offset, b.lo) AS start_offset FROM b LEFT JOIN c ON b."partition" = c."partition")
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m.timestamp
+FROM m JOIN s ON m."partition" = s."partition" WHERE m."offset" >= s.start_offset"""
