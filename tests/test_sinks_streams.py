@@ -90,3 +90,11 @@ def test_strict_load_fails_and_commits_nothing(spark, sf0001, tmp_path):
 def test_typed_row_fails_on_nulls(spark, sf0001):
     with pytest.raises(Exception, match="null value in column"):
         changelog_jobs.typed_row(spark, sf0001).collect()
+
+
+def test_resume_checkpoint_wins_on_restart(spark, sf0001, tmp_path):
+    out = str(tmp_path / "resume")
+    first = _count(topic_jobs.topic_scan_resume(spark, sf0001, out=out))
+    # A second run on the same checkpoint reads nothing new, whatever the commits say.
+    again = _count(topic_jobs.topic_scan_resume(spark, sf0001, reset="latest", out=out))
+    assert first == again and sum(first.values()) > 0

@@ -44,9 +44,17 @@ def version_history(spark: SparkSession, folder: str) -> DataFrame:
     return cl.version_history(_changelog(spark, folder))
 
 
-def dedup_redelivered(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct changelog rows: batches appended twice count once."""
-    return cl.dedup_changes(_changelog(spark, folder))
+def dedup_redelivered(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Distinct changelog rows: batches appended twice count once.
+
+    Runs as a stream over the changelog folder; the rows seen so far live in the
+    query's checkpointed state, so a restart only adds rows never seen before.
+    For a one-off batch answer, ``operators.changelog.dedup_changes`` is the same
+    result without state.
+    """
+    from tidemark.streaming.jobs import dedup_redelivered_stream
+
+    return dedup_redelivered_stream(spark, folder, out)
 
 
 def net_changes_between_lsns(spark: SparkSession, folder: str, start_lsn: int | None = None, end_lsn: int | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def _topic(t: Tables, topic: str | None) -> DataFrame:
 def encode_changelog(spark: SparkSession, folder: str, value_schema_id: int = 1, key_schema_id: int = 2) -> DataFrame:
     """Changelog rows as framed Avro key and value; rows that cannot be written get an error."""
     t = Tables(spark, folder)
-    rows = spread(t.table("changelog").select(*CHANGELOG_FIELDS))
+    rows = spread(t.table("changelog").select(*CHANGELOG_FIELDS), t.size("changelog"))
     enc = serde.encode(rows, t.registry(), CHANGELOG_FIELDS, value_schema_id, key_schema_id)
     return enc.select("id", "__lsn", "encoded.key", "encoded.value", "encoded.error")
 
@@ -48,7 +48,7 @@ def decode_strict(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TOPIC
     t = Tables(spark, folder)
     reg = t.registry()
     fields = _reader_fields(reg, reader_id)
-    msgs = spread(_topic(t, topic).select(*POSITION, "value"))
+    msgs = spread(_topic(t, topic).select(*POSITION, "value"), t.size("topic_messages"))
     return serde.decode_strict(msgs, reg, fields, reader_id=reader_id).drop("value")
 
 
@@ -68,14 +68,14 @@ def decode_drop(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     reg = t.registry()
     reader = reg.latest_id(CUSTOMERS_TOPIC + VALUE_SUFFIX)
-    msgs = spread(read_messages(spark, t.path("relayed_messages")))
+    msgs = spread(read_messages(spark, t.path("relayed_messages")), t.size("relayed_messages"))
     return serde.decode_drop(msgs, reg, CUSTOMER_RECORD, reader_id=reader, observe_name="decode_drop").drop("value")
 
 
 def decode_annotate(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TOPIC, reader_id: int = 1) -> DataFrame:
     """Every message with its raw value, an error label and the decoded fields."""
     t = Tables(spark, folder)
-    msgs = spread(_topic(t, topic).select(*POSITION, "value"))
+    msgs = spread(_topic(t, topic).select(*POSITION, "value"), t.size("topic_messages"))
     return serde.decode_annotate(msgs, t.registry(), record_without("phone"), reader_id=reader_id)
 
 
@@ -87,7 +87,7 @@ def decode_key_value(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TO
     if side not in ("key", "value"):
         raise ValueError("side must be 'key' or 'value'")
     t = Tables(spark, folder)
-    msgs = spread(_topic(t, topic).select(*POSITION, side))
+    msgs = spread(_topic(t, topic).select(*POSITION, side), t.size("topic_messages"))
     d = serde.decode(msgs, t.registry(), ID_ONLY, value_col=side, out="__d")
     bad = F.col(side).isNotNull() & F.col("__d.error").isNotNull()
     msg = F.concat(F.lit(f"{side} does not decode ("), F.col("__d.error"), F.lit(") at "),
@@ -101,7 +101,7 @@ def decode_mixed_schema_versions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     reg = t.registry()
     reader = reg.latest_id(CUSTOMERS_TOPIC + VALUE_SUFFIX)
-    msgs = spread(_topic(t, CUSTOMERS_TOPIC).select(*POSITION, "value"))
+    msgs = spread(_topic(t, CUSTOMERS_TOPIC).select(*POSITION, "value"), t.size("topic_messages"))
     d = serde.decode(msgs, reg, CUSTOMER_RECORD, reader_id=reader, out="__d")
     return d.where(F.col("__d.error").isNull()).select(
         *POSITION, F.col("__d.schema_id").alias("schema_id"), *[F.col(f"__d.{f.name}").alias(f.name) for f in CUSTOMER_RECORD.fields]
@@ -126,7 +126,7 @@ def decode_orders_topic(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     reg = t.registry()
     reader = reg.latest_id(ORDERS_TOPIC + VALUE_SUFFIX)
-    msgs = spread(_topic(t, ORDERS_TOPIC).select(*POSITION, "value"))
+    msgs = spread(_topic(t, ORDERS_TOPIC).select(*POSITION, "value"), t.size("topic_messages"))
     return serde.decode_drop(msgs, reg, ORDER_RECORD, reader_id=reader).drop("value")
 
 
@@ -145,7 +145,7 @@ def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per topic, partition and decoding error kind (decoded messages not counted)."""
     t = Tables(spark, folder)
     reg = t.registry()
-    msgs = spread(topics.dedupe_positions(_topic(t, None)).select(*POSITION, "value"))
+    msgs = spread(topics.dedupe_positions(_topic(t, None)).select(*POSITION, "value"), t.size("topic_messages"))
     d = serde.decode(msgs, reg, NO_FIELDS, reader_id_col=_reader_by_topic(reg), out="__d")
     errs = d.where(F.col("__d.error").isNotNull()).select("topic", "partition", F.col("__d.error").alias("error"))
     return errs.groupBy("topic", "partition", "error").agg(F.count(F.lit(1)).alias("messages"))
@@ -155,7 +155,7 @@ def key_value_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Customer messages whose key is missing, undecodable or names another row than the value."""
     t = Tables(spark, folder)
     reg = t.registry()
-    msgs = spread(topics.dedupe_positions(_topic(t, CUSTOMERS_TOPIC)).select(*POSITION, "key", "value"))
+    msgs = spread(topics.dedupe_positions(_topic(t, CUSTOMERS_TOPIC)).select(*POSITION, "key", "value"), t.size("topic_messages"))
     d = serde.decode(msgs, reg, ID_ONLY, value_col="value", out="__v")
     d = d.where(F.col("__v.error").isNull())
     d = serde.decode(d, reg, ID_ONLY, value_col="key", out="__k")
@@ -169,7 +169,7 @@ def key_value_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded_source_times(t: Tables) -> DataFrame:
-    msgs = spread(topics.dedupe_positions(_topic(t, CUSTOMERS_TOPIC)).select(*POSITION, "timestamp", "value"))
+    msgs = spread(topics.dedupe_positions(_topic(t, CUSTOMERS_TOPIC)).select(*POSITION, "timestamp", "value"), t.size("topic_messages"))
     d = serde.decode(msgs, t.registry(), TS_ONLY, out="__d")
     return d.where(F.col("__d.error").isNull()).select("timestamp", F.col("__d.__source_ts_ms").alias("__source_ts_ms"))
 
@@ -210,7 +210,7 @@ def rejected_rows_sink(spark: SparkSession, folder: str, out: str | None = None)
     the decoded messages.
     """
     t = Tables(spark, folder)
-    msgs = spread(read_messages(spark, t.path("relayed_messages")))
+    msgs = spread(read_messages(spark, t.path("relayed_messages")), t.size("relayed_messages"))
     decoded = decode_with_refusals(msgs, t.registry()).drop("value")
     out = out or run_dir(spark, "rejected_rows")
     decoded.persist()

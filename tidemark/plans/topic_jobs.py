@@ -9,7 +9,7 @@ from tidemark.operators import rows, topics
 from tidemark.plans.common import CUSTOMERS_TOPIC, Tables
 from tidemark.sinks import files
 from tidemark.sources.tables import TOPIC_COLUMNS, read_messages, read_topic
-from tidemark.session import join, run_dir
+from tidemark.session import join, path_exists, run_dir
 from tidemark.streaming import streams
 
 
@@ -26,13 +26,31 @@ def topic_scan(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TOPIC, o
 
 
 def topic_scan_resume(
-    spark: SparkSession, folder: str, group: str = "changelog-writer", topic: str = CUSTOMERS_TOPIC, reset: str = "earliest"
+    spark: SparkSession,
+    folder: str,
+    group: str = "changelog-writer",
+    topic: str = CUSTOMERS_TOPIC,
+    reset: str = "earliest",
+    out: str | None = None,
 ) -> DataFrame:
-    """Messages of a topic from a consumer group's committed positions onwards."""
+    """Stream a topic from a consumer group's committed positions onwards.
+
+    On the first run each partition starts at the group's latest commit, or at the
+    earliest or latest offset where it has none. Once the query has a checkpoint,
+    the checkpoint decides what is new and the commits are no longer consulted.
+    """
     t = Tables(spark, folder)
-    msgs = _topic(spark, folder, topic)
-    commits = t.table("offset_commits").where((F.col("group_id") == group) & (F.col("topic") == topic))
-    return streams.resume_from_commits(msgs, commits, reset)
+    out = out or run_dir(spark, "topic_scan_resume")
+    checkpoint = join(out, "checkpoint")
+    src = read_topic(spark, t.path("topic_messages"), topic, streaming=True)
+    if not path_exists(spark, join(checkpoint, "offsets")):
+        commits = t.table("offset_commits").where((F.col("group_id") == group) & (F.col("topic") == topic))
+        starts = streams.start_positions(_topic(spark, folder, topic), commits, reset)
+        src = src.join(F.broadcast(starts), ["topic", "partition"], "inner").where(
+            F.col("offset") >= F.col("start_offset")
+        ).select(*TOPIC_COLUMNS)
+    streams.run_to_files(src, join(out, "data"), checkpoint)
+    return spark.read.parquet(join(out, "data")).select(*TOPIC_COLUMNS)
 
 
 def message_scan(spark: SparkSession, folder: str) -> DataFrame:
