@@ -70,12 +70,18 @@ def test_window_files_one_file_per_window(spark, sf0001, tmp_path):
     back = changelog_jobs.windowed_text_sink(spark, sf0001, out=out)
     rows = back.collect()
     assert len(rows) == pq.read_table(f"{sf0001}/changelog.parquet").num_rows
-    folders = [d for d in os.listdir(local_path(out)) if d.startswith("window_start=")]
+    base = os.path.join(local_path(out), "windows")
+    folders = [d for d in os.listdir(base) if d.startswith("window_start=")]
     for d in folders:
-        files = [f for f in os.listdir(os.path.join(local_path(out), d)) if f.endswith(".txt")]
+        files = [f for f in os.listdir(os.path.join(base, d)) if f.endswith(".txt")]
         assert len(files) == 1, d
-    windows = {r["window_start"] for r in rows}
+    windows = {r["window_start"] for r in rows if r["window_start"] is not None}
     assert len(folders) == len(windows)
+    untimed = sum(1 for r in pq.read_table(f"{sf0001}/changelog.parquet").to_pylist() if r["__source_ts_ms"] is None)
+    assert sum(1 for r in rows if r["window_start"] is None) == untimed
+    no_window = [f for f in os.listdir(os.path.join(local_path(out), "no_window")) if f.endswith(".txt")]
+    assert len(no_window) == 1
+    assert spark.read.parquet(os.path.join(out, "summary")).first()[0] == untimed
 
 
 def test_strict_load_fails_and_commits_nothing(spark, sf0001, tmp_path):
@@ -98,3 +104,33 @@ def test_resume_checkpoint_wins_on_restart(spark, sf0001, tmp_path):
     # A second run on the same checkpoint reads nothing new, whatever the commits say.
     again = _count(topic_jobs.topic_scan_resume(spark, sf0001, reset="latest", out=out))
     assert first == again and sum(first.values()) > 0
+
+
+def test_capture_diff_swap_law(spark, sf0001):
+    from tidemark.plans import envelopes
+
+    fwd = envelopes.version_diff(spark, sf0001, 1, 2).where("NOT tombstone").collect()
+    back = envelopes.version_diff(spark, sf0001, 2, 1).where("NOT tombstone").collect()
+    f = {r["id"]: r["op"] for r in fwd}
+    b = {r["id"]: r["op"] for r in back}
+    swap = {"c": "d", "d": "c", "u": "u"}
+    assert {k: swap[v] for k, v in f.items()} == b
+
+
+def test_end_to_end_replay_keeps_encodable_accepted_rows(spark, sf0001):
+    from tidemark.plans import envelopes
+
+    flat = envelopes.flatten_envelopes(spark, sf0001).collect()
+    want = Counter()
+    for r in flat:
+        required = all(r[c] is not None for c in ("id", "first_name", "last_name", "email"))
+        if required and r["phone"] is None:
+            want[(r["id"], r["first_name"], r["last_name"], r["email"], r["__op"], r["__source_ts_ms"], r["__lsn"])] += 1
+    # Envelopes of the 'legacy' schema have no subject and are set aside by the capture step.
+    legacy = spark.read.parquet(f"{sf0001}/cdc_envelopes.parquet").where(
+        "value IS NOT NULL AND value.source.schema <> 'inventory'").select("key.id").collect()
+    legacy_ids = Counter(r[0] for r in legacy)
+    got = _count(pipelines.end_to_end_replay(spark, sf0001))
+    assert sum(got.values()) > 0
+    assert got <= want
+    assert sum(want.values()) - sum(got.values()) <= sum(legacy_ids.values())

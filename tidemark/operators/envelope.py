@@ -122,13 +122,8 @@ def drop_fields(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*present) if present else df
 
 
-def route(df: DataFrame) -> Column:
-    """Topic name server.schema.table of an envelope, joined exactly as stored."""
-    return F.concat_ws(".", F.col("value.source.name"), F.col("value.source.schema"), F.col("value.source.table"))
-
-
 def route_topic(df: DataFrame) -> Column:
-    """Like :func:`route` but null when any part is missing."""
+    """Topic name server.schema.table of an envelope, joined exactly as stored; null when a part is missing."""
     return F.concat(
         F.col("value.source.name"), F.lit("."), F.col("value.source.schema"), F.lit("."), F.col("value.source.table")
     )

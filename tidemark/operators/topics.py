@@ -19,8 +19,13 @@ POSITION = ("topic", "partition", "offset")
 
 
 def dedupe_positions(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
-    return df.dropDuplicates(list(POSITION))
+    """One row per (topic, partition, offset).
+
+    Rows that share a position are copies of one record, so a plain ``distinct``
+    gives one row per position; it runs as a hash aggregate with map-side
+    combining, where keeping "any row per position" would need a sort-based one.
+    """
+    return df.distinct()
 
 
 def offset_gaps(df: DataFrame) -> DataFrame:

@@ -151,20 +151,30 @@ def table_append(spark: SparkSession, folder: str, out: str | None = None, schem
 def windowed_text_sink(
     spark: SparkSession, folder: str, out: str | None = None, time_col: str = "__source_ts_ms", size_ms: int = 2000
 ) -> DataFrame:
-    """Each row as a JSON line in one file per window of its time; rows without a time in their own file.
+    """Each row as a JSON line in one file per window of its time.
 
-    The number of rows without a time is published as the observed metric
-    ``rows_without_time`` of the write.
+    Layout under ``out``: ``windows/window_start=<ms>/`` holds one file per window;
+    ``no_window/`` holds the rows without a time in one file; ``summary/`` records
+    how many rows had no time. Read back, rows without a time have a null window.
     """
+    from pyspark.sql import Observation
+
     df = _changelog(spark, folder)
     lines = df.select(
         cl.window_start_ms(time_col, size_ms).alias("window_start"),
         rows.as_json(df, CHANGELOG_FIELDS, pretty=False).alias("line"),
-    ).observe("windowed_text_sink", F.count(F.when(F.col("window_start").isNull(), 1)).alias("rows_without_time"))
+    )
     out = out or run_dir(spark, "window_files")
-    files.write_window_files(lines, out, "window_start", "line")
-    back = spark.read.text(out)
-    return back.select(F.col("window_start").cast("bigint").alias("window_start"), F.col("value").alias("line"))
+    files.write_window_files(lines.where(F.col("window_start").isNotNull()), join(out, "windows"), "window_start", "line")
+    seen = Observation("rows_without_time")
+    untimed = lines.where(F.col("window_start").isNull()).observe(seen, F.count(F.lit(1)).alias("rows"))
+    # One file by contract; repartition keeps the scan and formatting parallel.
+    untimed.select("line").repartition(1).write.mode("append").text(join(out, "no_window"))
+    missing = seen.get.get("rows", 0)
+    spark.createDataFrame([(int(missing),)], "rows_without_time bigint").coalesce(1).write.mode("append").parquet(join(out, "summary"))
+    timed = spark.read.text(join(out, "windows")).select(F.col("window_start").cast("bigint").alias("window_start"), F.col("value").alias("line"))
+    untimed_back = spark.read.text(join(out, "no_window")).select(F.lit(None).cast("bigint").alias("window_start"), F.col("value").alias("line"))
+    return timed.unionByName(untimed_back)
 
 
 # Reference SQL (DuckDB) for the jobs above; tests compare each job with its statement.
