@@ -113,3 +113,29 @@ def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> Da
     else:
         df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a source table over JDBC in ``num_partitions`` parallel range scans.
+
+    The snapshot of a captured table is a full read; splitting it on a numeric key
+    keeps each task's range query small. The JDBC driver must be on the classpath.
+    """
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
