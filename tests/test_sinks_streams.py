@@ -134,3 +134,16 @@ def test_end_to_end_replay_keeps_encodable_accepted_rows(spark, sf0001):
     assert sum(got.values()) > 0
     assert got <= want
     assert sum(want.values()) - sum(got.values()) <= sum(legacy_ids.values())
+
+
+def test_dead_letter_splits_every_message_once(spark, sf0001, tmp_path):
+    out = str(tmp_path / "dead")
+    table = pipelines.topic_to_changelog_dead_letter(spark, sf0001, out=out)
+    dead = spark.read.parquet(os.path.join(out, "dead_letter"))
+    msgs = spark.read.parquet(f"{sf0001}/topic_messages.parquet").where(
+        "topic = 'dbserver1.inventory.customers' AND value IS NOT NULL").select("partition", "offset").distinct()
+    assert table.count() + dead.count() == msgs.count()
+    assert dead.where("error IS NULL OR value IS NULL").count() == 0
+    assert table.where(" OR ".join(f"{c} IS NULL" for c in table.columns)).count() == 0
+    again = pipelines.topic_to_changelog_dead_letter(spark, sf0001, out=out)
+    assert again.count() == table.count()
