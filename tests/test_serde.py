@@ -137,3 +137,10 @@ def test_encode_job_round_trips(spark, sf001):
     # Rows with a null required field cannot be encoded; count them independently.
     required_null = sum(1 for s in src if any(s[c] is None for c in ("id", "first_name", "last_name", "email")))
     assert errors["null_field"] == required_null
+
+
+def test_large_registry_travels_as_broadcast(spark, messages, monkeypatch):
+    monkeypatch.setattr(serde, "INLINE_SCHEMA_BYTES", 10)
+    out = serde.decode_annotate(messages, REGISTRY, record_without("phone"), reader_id=1)
+    got = {r["name"]: r["error"] for r in out.collect()}
+    assert got == {n: e for n, _v, e in CASES}

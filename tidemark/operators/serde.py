@@ -180,6 +180,23 @@ def make_decoder(schemas_by_id: dict[int, str], out_type: T.StructType, default_
     return decode
 
 
+INLINE_SCHEMA_BYTES = 256 * 1024
+
+
+def _ship_schemas(schemas: dict[int, str]):
+    """A zero-argument getter for the id-to-schema map inside tasks.
+
+    Small registries travel inside the UDF closure; large ones as a broadcast
+    variable, which each executor fetches once instead of once per task.
+    """
+    if sum(len(v) for v in schemas.values()) <= INLINE_SCHEMA_BYTES:
+        return lambda: schemas
+    from pyspark import SparkContext
+
+    shared = SparkContext._active_spark_context.broadcast(schemas)
+    return lambda: shared.value
+
+
 def decoded_type(fields: T.StructType) -> T.StructType:
     return T.StructType(
         [T.StructField("error", T.StringType(), True), T.StructField("schema_id", T.IntegerType(), True)]
@@ -211,13 +228,13 @@ def decode_column(
     """
     out_type = decoded_type(fields)
     arrow_types = _out_arrow_types(out_type)
-    schemas = registry.schemas_by_id()
+    schemas = _ship_schemas(registry.schemas_by_id())
     per_row = reader_id_col is not None
 
     def run(values: pa.Array, readers: pa.Array | None = None) -> pa.Array:
         decode = run.__dict__.get("fn")
         if decode is None:
-            decode = make_decoder(schemas, out_type, reader_id, allowed)
+            decode = make_decoder(schemas(), out_type, reader_id, allowed)
             run.fn = decode
         cols = decode(values.to_pylist(), readers.to_pylist() if readers is not None else None)
         return _arrow_struct(cols, out_type, arrow_types)
@@ -361,14 +378,14 @@ def encode_column(
     struct<key, value, error> where error is 'null_field', 'out_of_range' or
     'no_subject' and then key and value are null.
     """
-    schemas = registry.schemas_by_id()
+    schemas = _ship_schemas(registry.schemas_by_id())
     arrow_types = _out_arrow_types(ENCODED_TYPE)
     fields = list(fields)
 
     def run(rows: pa.Array, vids: pa.Array, kids: pa.Array) -> pa.Array:
         enc = run.__dict__.get("fn")
         if enc is None:
-            enc = make_encoder(schemas, tuple(key_fields))
+            enc = make_encoder(schemas(), tuple(key_fields))
             run.fn = enc
         cols = enc(rows.to_pylist(), vids.to_pylist(), kids.to_pylist())
         return _arrow_struct(cols, ENCODED_TYPE, arrow_types)
