@@ -58,3 +58,15 @@ def test_offset_gaps_on_made_up_rows(spark, tiny_segments):
     rows = [Row(topic="t", partition=0, offset=o) for o in pos] + [Row(topic="t", partition=1, offset=7)]
     got = sorted(tuple(r) for r in topics.offset_gaps(spark.createDataFrame(rows)).collect())
     assert got == [("t", 0, 3, 4, 2), ("t", 0, 7, 9, 3), ("t", 0, 11, 99, 89)]
+
+
+def test_checkpointed_input_gives_the_same_rows(spark, sf001, tiny_segments):
+    from tidemark.operators.sequence import CHECKPOINT_BYTES_CONF
+
+    job, sql = CHECKED_JOBS["version_history"]
+    spark.conf.set(CHECKPOINT_BYTES_CONF, "0")
+    try:
+        got = spark_rows(job(spark, sf001))
+    finally:
+        spark.conf.unset(CHECKPOINT_BYTES_CONF)
+    assert got == duck_rows(sf001, sql)

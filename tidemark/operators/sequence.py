@@ -29,11 +29,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import shared_root
+
 SEG = "__seg"
 DEFAULT_SEGMENT_ROWS = 1_000_000
 SEGMENT_ROWS_CONF = "tidemark.sequence.segmentRows"
 
 
+CHECKPOINT_BYTES_CONF = "tidemark.sequence.checkpointBytes"
+DEFAULT_CHECKPOINT_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame's result, computed without running it."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
 def _segment_rows(df: DataFrame, segment_rows: int | None) -> int:
     if segment_rows:
         return int(segment_rows)
@@ -92,6 +104,7 @@ def ordered_neighbors(
     prior_max_cols: Sequence[str] = (),
     prior_last_cols: Sequence[str] = (),
     segment_rows: int | None = None,
+    materialize: bool | None = None,
 ) -> DataFrame:
     """Add neighbour columns computed in (group, order) order within each group.
 
@@ -103,6 +116,17 @@ def ordered_neighbors(
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
+    if materialize is None:
+        materialize = estimated_bytes(df) > int(
+            df.sparkSession.conf.get(CHECKPOINT_BYTES_CONF, str(DEFAULT_CHECKPOINT_BYTES))
+        )
+    if materialize:
+        # The input is read three times below (key statistics, windows, segment
+        # summaries); a reliable checkpoint in the cluster's checkpoint folder
+        # computes it once and survives lost executors. Small inputs are cheaper
+        # to recompute than to write out.
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     seg = with_segments(df, group_cols, order_cols[0], segment_rows)
 
     part = [*group_cols, SEG]
