@@ -73,3 +73,14 @@ def test_diff_of_made_up_versions(spark):
     new = spark.createDataFrame([(1, "a", "b", "c", None), (2, "x", "y", "z ", None), (4, "n", "e", "w", None)], cols)
     got = sorted((r["id"], r["tombstone"], r["op"]) for r in capture.diff(old, new, ts_ms=5, lsn=9).collect())
     assert got == [(2, False, "u"), (3, False, "d"), (3, True, None), (4, False, "c")]
+
+
+def test_diff_events_flatten_like_connector_envelopes(spark):
+    cols = "id bigint, first_name string, last_name string, email string, phone string"
+    old = spark.createDataFrame([(1, "a", "b", "c", None), (3, "p", "q", "r", "1")], cols)
+    new = spark.createDataFrame([(1, "a", "B", "c", None), (4, "n", "e", "w", None)], cols)
+    events = capture.diff(old, new, ts_ms=5, lsn=9)
+    env_df = capture.to_envelopes(events, "dbserver1", "inventory", "customers")
+    assert env_df.where("value IS NULL").count() == 1
+    got = sorted((r["id"], r["last_name"], r["__op"]) for r in envelope.flatten(env_df).collect())
+    assert got == [(1, "B", "u"), (3, "q", "d"), (4, "e", "c")]

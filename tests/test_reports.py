@@ -155,3 +155,43 @@ def test_format_json_parses_back(spark, sf001):
         assert parsed == src
         if not pretty:
             assert all("\n" not in r["json"] for r in rows)
+
+
+def test_schema_lookup_by_subject_and_version_agrees_with_id(spark, sf001):
+    from tidemark.plans import topic_jobs
+    from tidemark.plans.common import Tables
+
+    reg = Tables(spark, sf001).registry()
+    rows = topic_jobs.schema_resolve(spark, sf001).where("subject IS NOT NULL").select(
+        "schema_id", "subject", "version", "schema_json").distinct().collect()
+    assert rows
+    for r in rows:
+        assert reg.by_subject_version(r["subject"], r["version"]) == (r["schema_id"], r["schema_json"])
+        assert reg.by_id(r["schema_id"]) == r["schema_json"]
+
+
+def test_load_completeness_matches_python(spark, sf001):
+    reg = {r["schema_id"]: avro.parse_schema(r["schema_json"]) for r in pq.read_table(f"{sf001}/schema_registry.parquet").to_pylist()}
+    reader = reg[3]
+    names = avro.field_names(reader)
+    topic_side, seen = set(), set()
+    for r in pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist():
+        pos = (r["topic"], r["partition"], r["offset"])
+        v = r["value"]
+        if r["topic"] != CUSTOMERS or pos in seen:
+            continue
+        seen.add(pos)
+        if v is None or len(v) <= 5 or v[0] != 0:
+            continue
+        sid = int.from_bytes(v[1:5], "big", signed=True)
+        if sid not in reg:
+            continue
+        try:
+            rec, _ = avro.compile_reader(reg[sid], reader)(v, 5)
+        except (avro.AvroDataError, avro.AvroSchemaError, IndexError):
+            continue
+        topic_side.add(tuple(rec[names.index(k)] for k in ("id", "__lsn", "__op")))
+    table_side = {(r["id"], r["__lsn"], r["__op"]) for r in _changelog(sf001)}
+    want = {(*k, "missing_in_changelog") for k in topic_side - table_side} | {(*k, "not_in_topic") for k in table_side - topic_side}
+    got = {tuple(r) for r in decode_jobs.load_completeness_check(spark, sf001).collect()}
+    assert got == want

@@ -32,9 +32,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tidemark.functions import avro
 from tidemark.sources.registry import Registry
 
-ERROR_KINDS = ("null_value", "too_short", "bad_magic", "unknown_schema", "bad_body")
-
-
 # ----------------------------------------------------------------------- headers
 
 

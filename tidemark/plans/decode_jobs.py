@@ -222,3 +222,29 @@ def rejected_rows_sink(spark: SparkSession, folder: str, out: str | None = None)
     finally:
         decoded.unpersist()
     return spark.read.parquet(join(out, "rejected")).select("message_id", "id", "reason")
+
+
+def load_completeness_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes the topic carries that never reached the changelog table, and the reverse.
+
+    A change is (id, __lsn, __op). Topic side: customer messages, one per stored
+    position, that decode with the newest value schema. Table side: the changelog.
+    Each side is made distinct before a null-safe full outer join on the three
+    columns; status is 'missing_in_changelog' or 'not_in_topic'.
+    """
+    t = Tables(spark, folder)
+    reg = t.registry()
+    reader = reg.latest_id(CUSTOMERS_TOPIC + VALUE_SUFFIX)
+    keys = ["id", "__lsn", "__op"]
+    msgs = spread(topics.dedupe_positions(_topic(t, CUSTOMERS_TOPIC)).select("value"), t.size("topic_messages"))
+    fields = T.StructType([f for f in CUSTOMER_RECORD.fields if f.name in keys])
+    d = serde.decode(msgs, reg, fields, reader_id=reader, out="__d")
+    topic_side = d.where(F.col("__d.error").isNull()).select(*[F.col(f"__d.{k}").alias(k) for k in keys]).distinct()
+    table_side = t.table("changelog").select(*keys).distinct()
+    a = topic_side.withColumn("__in_topic", F.lit(True))
+    b = table_side.select(*[F.col(k).alias(f"__t{k}") for k in keys]).withColumn("__in_table", F.lit(True))
+    j = a.join(b, [F.col(k).eqNullSafe(F.col(f"__t{k}")) for k in keys], "full_outer")
+    status = F.when(F.col("__in_table").isNull(), "missing_in_changelog").when(F.col("__in_topic").isNull(), "not_in_topic")
+    return j.where(status.isNotNull()).select(
+        *[F.coalesce(F.col(k), F.col(f"__t{k}")).alias(k) for k in keys], status.alias("status")
+    )

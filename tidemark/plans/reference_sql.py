@@ -62,6 +62,7 @@ CHECKED_JOBS = {
     "relayed_redelivery_report": (T.relayed_redelivery_report, T.RELAYED_REDELIVERY_REPORT_SQL),
     "topic_scan_resume": (T.topic_scan_resume, T.TOPIC_SCAN_RESUME_SQL),
     "relay_topic_values": (P.relay_topic_values, P.RELAY_TOPIC_VALUES_SQL),
+    "relay_completeness_check": (T.relay_completeness_check, T.RELAY_COMPLETENESS_CHECK_SQL),
 }
 
 REFERENCE_SQL = {name: sql for name, (_job, sql) in CHECKED_JOBS.items()}

@@ -140,6 +140,31 @@ def registry_compatibility_check(spark: SparkSession, folder: str) -> DataFrame:
     return compatibility(Tables(spark, folder).registry_df())
 
 
+def relay_completeness_check(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TOPIC) -> DataFrame:
+    """Values the relay lost or delivered more often than the topic holds them.
+
+    Published: the topic's non-null values, one per stored position. Relayed: the
+    value-only copies, one per message id (redeliveries of a message count once).
+    One row per value whose two counts differ, with status 'lost' or 'extra'.
+    Both sides are reduced to one row per value before they meet.
+    """
+    published = (
+        topics.dedupe_positions(_topic(spark, folder, topic))
+        .where(F.col("value").isNotNull())
+        .groupBy("value").agg(F.count(F.lit(1)).alias("published"))
+    )
+    relayed = (
+        message_scan(spark, folder).where(F.col("value").isNotNull())
+        .select("message_id", "value").distinct()
+        .groupBy("value").agg(F.count(F.lit(1)).alias("relayed"))
+    )
+    j = published.join(relayed, "value", "full_outer").select(
+        "value", F.coalesce("published", F.lit(0)).alias("published"), F.coalesce("relayed", F.lit(0)).alias("relayed")
+    )
+    status = F.when(F.col("relayed") < F.col("published"), "lost").when(F.col("relayed") > F.col("published"), "extra")
+    return j.withColumn("status", status).where(F.col("status").isNotNull())
+
+
 # Reference SQL (DuckDB) for the jobs above; tests compare each job with its statement.
 
 _CUSTOMERS = "'dbserver1.inventory.customers'"
@@ -245,3 +270,12 @@ b AS (SELECT "partition", min("offset") AS lo FROM m GROUP BY ALL),
 s AS (SELECT b."partition", coalesce(c.start_offset, b.lo) AS start_offset FROM b LEFT JOIN c ON b."partition" = c."partition")
 SELECT m.key, m.value, m.topic, m."partition", m."offset", m.timestamp
 FROM m JOIN s ON m."partition" = s."partition" WHERE m."offset" >= s.start_offset"""
+
+RELAY_COMPLETENESS_CHECK_SQL = f"""
+WITH p AS (SELECT value, count(*) AS published FROM ({_DISTINCT_POSITIONS})
+           WHERE topic = {_CUSTOMERS} AND value IS NOT NULL GROUP BY value),
+r AS (SELECT value, count(*) AS relayed FROM (SELECT DISTINCT message_id, value FROM relayed_messages WHERE value IS NOT NULL)
+      GROUP BY value),
+j AS (SELECT coalesce(p.value, r.value) AS value, coalesce(published, 0) AS published, coalesce(relayed, 0) AS relayed
+      FROM p FULL OUTER JOIN r ON p.value = r.value)
+SELECT *, CASE WHEN relayed < published THEN 'lost' ELSE 'extra' END AS status FROM j WHERE relayed <> published"""

@@ -3,7 +3,8 @@
 A registry holds one row per registered schema version, so its size is bounded by
 how many schemas people register, not by how much data flows. Loading it collects
 the rows to the driver (checked against a row limit) so that decode and encode
-tasks can ship the schemas inside their UDF closures. Lookups by id and by subject
+tasks can ship the schemas with their UDFs (inside the closure, or as a broadcast
+variable when the schema texts are large). Lookups by id and by subject
 and version read the same rows, so both always return the same schema text.
 """
 
@@ -12,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_REGISTRY_ROWS = 100_000
@@ -97,22 +97,3 @@ def load_registry(df: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> Registry:
         raise RegistryError(f"schema registry has more than {max_rows} rows")
     clean = [tuple(r) for r in rows if None not in tuple(r)]
     return Registry.from_rows(clean)
-
-
-def lookup_subject_for_id(registry_df: DataFrame, ids: DataFrame, id_col: str, topic_col: str) -> DataFrame:
-    """Attach subject, version and schema_json to rows carrying a schema id.
-
-    When one id serves several subjects, prefer ``<topic>-value``, else the smallest
-    subject. The registry side is tiny, so the join broadcasts it.
-    """
-    reg = registry_df.select(
-        F.col("schema_id").alias("__rid"),
-        F.col("subject").alias("__subject"),
-        F.col("version").alias("__version"),
-        F.col("schema_json").alias("__schema_json"),
-    )
-    joined = ids.join(F.broadcast(reg), F.col(id_col) == F.col("__rid"), "left")
-    return joined.withColumn(
-        "__pref",
-        F.when(F.col("__subject") == F.concat(F.col(topic_col), F.lit("-value")), 0).otherwise(1),
-    )
