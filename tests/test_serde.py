@@ -144,3 +144,14 @@ def test_large_registry_travels_as_broadcast(spark, messages, monkeypatch):
     out = serde.decode_annotate(messages, REGISTRY, record_without("phone"), reader_id=1)
     got = {r["name"]: r["error"] for r in out.collect()}
     assert got == {n: e for n, _v, e in CASES}
+
+
+def test_drop_job_counts_dropped_messages(spark, sf001):
+    from pyspark.sql import Observation
+
+    seen = Observation("dropped")
+    kept = decode_jobs.decode_drop(spark, sf001, observation=seen).count()
+    counts = seen.get
+    total = pq.read_table(f"{sf001}/relayed_messages.parquet").num_rows
+    assert counts["decoded"] == kept
+    assert counts["dropped"] + counts["decoded"] == total and counts["dropped"] > 0

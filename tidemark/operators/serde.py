@@ -279,11 +279,13 @@ def decode_annotate(df, registry, fields, value_col="value", reader_id=None, rea
 def decode_drop(df, registry, fields, value_col="value", reader_id=None, reader_id_col=None, observe_name=None):
     """Messages that decode, with their fields; the rest are dropped.
 
-    The dropped count is published through ``DataFrame.observe`` under
-    ``observe_name`` (metrics ``dropped`` and ``decoded``) when given.
+    The dropped and decoded counts are published through ``DataFrame.observe``
+    (metrics ``dropped`` and ``decoded``) when ``observe_name`` is given: a name,
+    seen by query listeners, or a ``pyspark.sql.Observation`` whose ``get`` returns
+    the counts once the result has been computed.
     """
     d = decode(df, registry, fields, value_col, reader_id, reader_id_col, out="__d")
-    if observe_name:
+    if observe_name is not None:
         d = d.observe(
             observe_name,
             F.count(F.when(F.col("__d.error").isNotNull(), 1)).alias("dropped"),

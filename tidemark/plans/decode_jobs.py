@@ -60,16 +60,19 @@ def _reader_fields(reg, reader_id: int) -> T.StructType:
     )
 
 
-def decode_drop(spark: SparkSession, folder: str) -> DataFrame:
+def decode_drop(spark: SparkSession, folder: str, observation=None) -> DataFrame:
     """Decode relayed values with the newest customer schema; failures are dropped and counted.
 
-    The counts are published as observed metrics named ``decode_drop``.
+    The counts go to ``observation`` (a ``pyspark.sql.Observation``) when given, else
+    to observed metrics named ``decode_drop`` that query listeners receive.
     """
     t = Tables(spark, folder)
     reg = t.registry()
     reader = reg.latest_id(CUSTOMERS_TOPIC + VALUE_SUFFIX)
     msgs = spread(read_messages(spark, t.path("relayed_messages")), t.size("relayed_messages"))
-    return serde.decode_drop(msgs, reg, CUSTOMER_RECORD, reader_id=reader, observe_name="decode_drop").drop("value")
+    return serde.decode_drop(
+        msgs, reg, CUSTOMER_RECORD, reader_id=reader, observe_name=observation or "decode_drop"
+    ).drop("value")
 
 
 def decode_annotate(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TOPIC, reader_id: int = 1) -> DataFrame:
