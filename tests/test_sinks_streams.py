@@ -147,3 +147,15 @@ def test_dead_letter_splits_every_message_once(spark, sf0001, tmp_path):
     assert table.where(" OR ".join(f"{c} IS NULL" for c in table.columns)).count() == 0
     again = pipelines.topic_to_changelog_dead_letter(spark, sf0001, out=out)
     assert again.count() == table.count()
+
+
+def test_capture_rejects_keep_envelopes_with_reason(spark, sf0001, tmp_path):
+    out = str(tmp_path / "capture")
+    accepted = pipelines.capture_to_topic(spark, sf0001, out=out).count()
+    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    envelopes = spark.read.parquet(f"{sf0001}/cdc_envelopes.parquet").where("value IS NOT NULL").count()
+    assert accepted + rejected.count() == envelopes
+    assert rejected.where("reason IS NULL OR value IS NULL").count() == 0
+    assert {r[0] for r in rejected.select("reason").distinct().collect()} <= {"no_subject", "null_field", "out_of_range"}
+    published = spark.read.parquet(os.path.join(out, "topics"))
+    assert published.count() == accepted

@@ -213,7 +213,7 @@ FROM m {_PICK_SUBJECT}"""
 
 MESSAGE_THROUGHPUT_SQL = f"""
 SELECT topic, "partition", date_trunc('hour', timestamp) AS hour_start, count(*) AS messages,
-       sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS bytes,
+       CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
        count(*) FILTER (WHERE value IS NULL) AS tombstones
 FROM ({_DISTINCT_POSITIONS}) GROUP BY ALL"""
 
