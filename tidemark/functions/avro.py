@@ -24,6 +24,10 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 _EPOCH_DATE = _dt.date(1970, 1, 1)
 _EPOCH_TS = _dt.datetime(1970, 1, 1)
+# Dates and timestamps from year 1 to year 9999, the range of Spark's date and
+# timestamp types: days and microseconds since 1970-01-01.
+MIN_DAYS, MAX_DAYS = -719_162, 2_932_896
+MIN_MICROS, MAX_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
 
@@ -223,7 +227,10 @@ def _read_long(buf: bytes, pos: int, limit: int = 10) -> tuple[int, int]:
         if b < 0x80:
             break
         shift += 7
-    return (n >> 1) ^ -(n & 1), pos
+    v = (n >> 1) ^ -(n & 1)
+    if v < LONG_MIN or v > LONG_MAX:
+        raise AvroDataError("long out of range")
+    return v, pos
 
 
 def _read_int(buf, pos):
@@ -275,12 +282,16 @@ def _convert_logical(reader, fn):
     if lt == "date" and t == "int":
         def read_date(buf, pos):
             v, pos = fn(buf, pos)
+            if v < MIN_DAYS or v > MAX_DAYS:
+                raise AvroDataError("date out of range")
             return _EPOCH_DATE + _dt.timedelta(days=v), pos
         return read_date
     if lt in ("timestamp-millis", "timestamp-micros") and t == "long":
         unit = 1000 if lt == "timestamp-millis" else 1
         def read_ts(buf, pos):
             v, pos = fn(buf, pos)
+            if v * unit < MIN_MICROS or v * unit > MAX_MICROS:
+                raise AvroDataError("timestamp out of range")
             return _EPOCH_TS + _dt.timedelta(microseconds=v * unit), pos
         return read_ts
     if lt == "decimal" and t in ("bytes", "fixed"):

@@ -23,13 +23,14 @@ from __future__ import annotations
 
 from typing import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.functions import avro
+from tidemark.functions import avro, avro_columnar
 from tidemark.sources.registry import Registry
 
 # ----------------------------------------------------------------------- headers
@@ -194,6 +195,207 @@ def _ship_schemas(schemas: dict[int, str]):
     return lambda: shared.value
 
 
+_ERROR_LABELS = (None, "null_value", "too_short", "bad_magic", "unknown_schema", "bad_body")
+_PROMOTIONS = {
+    ("int", "long"), ("int", "float"), ("int", "double"), ("long", "float"), ("long", "double"),
+    ("float", "double"), ("string", "bytes"), ("bytes", "string"),
+}
+
+
+def _columnar_reader_map(writer, reader, names):
+    """For flat writer and reader records: per output name, where its values come from.
+
+    Entries are ("writer", field name, reader logical type, writer nullable, reader nullable),
+    ("default", value) or ("absent",). Returns None when the pair needs the
+    record-by-record decoder.
+    """
+    wfields = {f["name"]: f for f in writer["fields"]}
+    rfields = {f["name"]: f for f in reader["fields"]} if reader["type"] == "record" else None
+    if rfields is None:
+        return None
+    out = []
+    for n in names:
+        if n not in rfields:
+            out.append(("absent",))
+            continue
+        rf = rfields[n]
+        r_null, r_inner = avro.nullable_inner(rf["type"])
+        if r_inner["type"] not in avro_columnar.FIXED_TYPES or (rf["type"]["type"] == "union" and not r_null):
+            return None
+        if n not in wfields:
+            out.append(("default", avro.default_value(rf["type"], rf["default"])))
+            continue
+        w_null, w_inner = avro.nullable_inner(wfields[n]["type"])
+        wk, rk = w_inner["type"], r_inner["type"]
+        if wk != rk and (wk, rk) not in _PROMOTIONS:
+            return None
+        if (w_inner.get("logicalType") or None) != (r_inner.get("logicalType") or None):
+            return None
+        out.append(("writer", n, r_inner.get("logicalType"), w_null, r_null))
+    return out
+
+
+def make_columnar_decoder(schemas_by_id: dict[int, str], out_type: T.StructType, default_reader: int | None, allowed=None):
+    """Batch decoder over Arrow arrays: column-wise for flat records, record-wise otherwise.
+
+    Same output as :func:`make_decoder`, returned as one Arrow array per field of
+    ``out_type``.
+    """
+    names = [f.name for f in out_type.fields[2:]]
+    arrow_types = _out_arrow_types(out_type)
+    out_arrow = arrow_types[2:]
+    record_wise = make_decoder(schemas_by_id, out_type, default_reader, allowed)
+    allowed_set = None if allowed is None else frozenset(allowed)
+    parsed: dict[int, object] = {}
+    plans: dict[tuple, object] = {}
+
+    def schema(i):
+        if i not in parsed:
+            parsed[i] = avro.parse_schema(schemas_by_id[i])
+        return parsed[i]
+
+    def plan(wid, rid):
+        key = (wid, rid)
+        if key not in plans:
+            w = schema(wid)
+            r = w if rid is None else schema(rid)
+            try:
+                avro.compile_reader(w, r)
+            except avro.AvroSchemaError:
+                plans[key] = "bad"
+                return plans[key]
+            fields = avro_columnar.writer_plan(w)
+            mapping = None if fields is None else _columnar_reader_map(w, r, names)
+            if mapping is None:
+                plans[key] = None
+                return None
+            extra = []
+            if allowed_set is not None:
+                extra = [f.name for f in fields if f.name not in allowed_set and (rid is None or f.name in names)]
+            # Fields read as text are checked for valid UTF-8: the reader's type decides,
+            # and fields only the writer has are read with the writer's type.
+            rtypes = {}
+            for f in r.get("fields", []):
+                rtypes[f["name"]] = avro.nullable_inner(f["type"])[1]["type"]
+            text = [f.name for f in fields if rtypes.get(f.name, f.kind) == "string" and f.kind in ("string", "bytes")]
+            plans[key] = (fields, mapping, extra, text)
+        return plans[key]
+
+    def decode(values: pa.Array, readers: pa.Array | None) -> list[pa.Array]:
+        data, starts, ends, nulls = avro_columnar.binary_buffers(values)
+        n = len(values)
+        code = np.zeros(n, dtype=np.int8)
+        length = ends - starts
+        code[nulls] = 1
+        code[(code == 0) & (length <= 5)] = 2
+        rest = np.nonzero(code == 0)[0]
+        first = data[starts[rest]]
+        code[rest[first != 0]] = 3
+        header = np.nonzero(code == 0)[0]
+        sid = np.zeros(n, dtype=np.int64)
+        if len(header):
+            b = [data[starts[header] + k].astype(np.int64) for k in range(1, 5)]
+            u = (b[0] << 24) | (b[1] << 16) | (b[2] << 8) | b[3]
+            sid[header] = np.where(u >= 2**31, u - 2**32, u)
+        has_sid = np.zeros(n, dtype=bool)
+        has_sid[header] = True
+        if readers is None:
+            rid = np.full(n, -1 if default_reader is None else default_reader, dtype=np.int64)
+        else:
+            r = readers.to_numpy(zero_copy_only=False)
+            rid = np.array([-1 if x is None or x != x else int(x) for x in r], dtype=np.int64)
+        known = np.array(sorted(schemas_by_id), dtype=np.int64)
+        unknown = ~np.isin(sid, known) | ((rid != -1) & ~np.isin(rid, known))
+        code[header[unknown[header]]] = 4
+
+        order, chunks, unknown_names = [], [[] for _ in names], []
+        todo = np.nonzero(code == 0)[0]
+        # Group rows by (writer id, reader id) with one 1-D key.
+        group_key = (sid[todo] << 32) + (rid[todo] + 1)
+        leftover = []
+        for gk in np.unique(group_key):
+            rows = todo[group_key == gk]
+            w_id, r_id = sid[rows[0]], rid[rows[0]]
+            p = plan(int(w_id), None if r_id == -1 else int(r_id))
+            if p == "bad":
+                code[rows] = 5
+                continue
+            if p is None:
+                leftover.append(rows)
+                continue
+            fields, mapping, extra, text = p
+            ok, cols = avro_columnar.decode_group(data, starts[rows] + 5, ends[rows], fields)
+            for name in text:
+                ok &= ~avro_columnar.string_problems(cols[name], data)
+            for m in mapping:
+                if m[0] == "writer" and m[3] and not m[4]:
+                    # A null from the writer cannot fill a reader field that is not nullable.
+                    ok &= cols[m[1]].valid
+            for c in cols.values():
+                c.valid &= ok
+            code[rows[~ok]] = 5
+            good = rows[ok]
+            if not len(good):
+                continue
+            order.append(good)
+            sel = np.nonzero(ok)[0]
+            for j, (m, t) in enumerate(zip(mapping, out_arrow)):
+                if m[0] == "writer":
+                    col = cols[m[1]]
+                    col.logical = m[2]
+                    chunks[j].append(avro_columnar.to_arrow(col, data, t).take(pa.array(sel)))
+                elif m[0] == "default":
+                    chunks[j].append(pa.array([m[1]] * len(sel), type=t))
+                else:
+                    chunks[j].append(pa.nulls(len(sel), type=t))
+            if allowed_set is not None:
+                first = np.full(len(sel), None, dtype=object)
+                named = np.zeros(len(sel), dtype=bool)
+                for name in extra:
+                    hit = cols[name].valid[sel] & ~named
+                    first[hit] = name
+                    named |= hit
+                unknown_names.append(first)
+            else:
+                unknown_names.append(np.full(len(sel), None, dtype=object))
+        # Rows the column-wise path does not cover go through the record decoder.
+        if leftover:
+            rows = np.concatenate(leftover)
+            sub = values.take(pa.array(rows))
+            sub_readers = None if readers is None else readers.take(pa.array(rows))
+            res = record_wise(sub.to_pylist(), None if sub_readers is None else sub_readers.to_pylist())
+            errs = res[0]
+            for k, e in enumerate(errs):
+                if e is not None:
+                    code[rows[k]] = _ERROR_LABELS.index(e)
+            keep = np.array([e is None for e in errs], dtype=bool)
+            if keep.any():
+                order.append(rows[keep])
+                kept = np.nonzero(keep)[0]
+                for j, t in enumerate(out_arrow):
+                    chunks[j].append(pa.array([res[2 + j][k] for k in kept], type=t))
+                unknown_names.append(np.full(len(kept), None, dtype=object))
+        failed = np.nonzero(code != 0)[0]
+        order.append(failed)
+        for j, t in enumerate(out_arrow):
+            chunks[j].append(pa.nulls(len(failed), type=t))
+        unknown_names.append(np.full(len(failed), None, dtype=object))
+
+        idx = np.concatenate(order)
+        perm = np.empty(n, dtype=np.int64)
+        perm[idx] = np.arange(n)
+        take = pa.array(perm)
+        cols_out = [pa.concat_arrays(c).take(take) for c in chunks]
+        if UNKNOWN_FIELD in names:
+            j = names.index(UNKNOWN_FIELD)
+            cols_out[j] = pa.array(np.concatenate(unknown_names)[perm].tolist(), type=out_arrow[j])
+        errors = pa.array([_ERROR_LABELS[c] for c in code.tolist()], type=pa.string())
+        sids = pa.array(sid, type=pa.int64(), mask=~has_sid).cast(pa.int32())
+        return [errors, sids] + cols_out
+
+    return decode
+
+
 def decoded_type(fields: T.StructType) -> T.StructType:
     return T.StructType(
         [T.StructField("error", T.StringType(), True), T.StructField("schema_id", T.IntegerType(), True)]
@@ -231,10 +433,12 @@ def decode_column(
     def run(values: pa.Array, readers: pa.Array | None = None) -> pa.Array:
         decode = run.__dict__.get("fn")
         if decode is None:
-            decode = make_decoder(schemas(), out_type, reader_id, allowed)
+            decode = make_columnar_decoder(schemas(), out_type, reader_id, allowed)
             run.fn = decode
-        cols = decode(values.to_pylist(), readers.to_pylist() if readers is not None else None)
-        return _arrow_struct(cols, out_type, arrow_types)
+        cols = decode(values, readers)
+        return pa.StructArray.from_arrays(
+            cols, fields=[pa.field(f.name, t) for f, t in zip(out_type.fields, arrow_types)]
+        )
 
     v = F.col(value) if isinstance(value, str) else value
     if per_row:
