@@ -159,3 +159,13 @@ def test_capture_rejects_keep_envelopes_with_reason(spark, sf0001, tmp_path):
     assert {r[0] for r in rejected.select("reason").distinct().collect()} <= {"no_subject", "null_field", "out_of_range"}
     published = spark.read.parquet(os.path.join(out, "topics"))
     assert published.count() == accepted
+
+
+def test_relay_start_latest_sends_only_new_messages(spark, sf0001, tmp_path):
+    # Starting at 'latest' over a folder whose messages all exist already relays nothing.
+    assert pipelines.relay_topic_values(spark, sf0001, start="latest", out=str(tmp_path / "late")).count() == 0
+    out = str(tmp_path / "early")
+    first = pipelines.relay_topic_values(spark, sf0001, out=out).count()
+    assert first > 0
+    # A saved checkpoint wins over the start option: nothing is sent twice.
+    assert pipelines.relay_topic_values(spark, sf0001, start="latest", out=out).count() == first

@@ -61,20 +61,23 @@ def run_dedup_positions(stream: DataFrame, path: str, checkpoint: str) -> Stream
     return run_to_files(stream.dropDuplicates(["topic", "partition", "offset"]), path, checkpoint)
 
 
-def start_positions(messages: DataFrame, commits: DataFrame, reset: str = "earliest") -> DataFrame:
+def start_positions(messages: DataFrame, commits: DataFrame | None = None, reset: str = "earliest") -> DataFrame:
     """Per partition of the messages, the offset to start from.
 
     The group's latest commit (greater offset on equal times) wins even when it
-    moved backwards; partitions without a commit start at their lowest offset
-    (earliest) or after their highest (latest).
+    moved backwards; partitions without a commit (or all of them, when
+    ``commits`` is None) start at their lowest offset (earliest) or after their
+    highest (latest).
     """
     if reset not in ("earliest", "latest"):
         raise ValueError("reset must be 'earliest' or 'latest'")
+    bounds = messages.groupBy("topic", "partition").agg(F.min("offset").alias("__lo"), F.max("offset").alias("__hi"))
+    fallback = F.col("__lo") if reset == "earliest" else F.col("__hi") + 1
+    if commits is None:
+        return bounds.select("topic", "partition", fallback.alias("start_offset"))
     last = commits.groupBy("topic", "partition").agg(
         F.max(F.struct("commit_time", "committed_offset")).alias("__c")
     )
-    bounds = messages.groupBy("topic", "partition").agg(F.min("offset").alias("__lo"), F.max("offset").alias("__hi"))
-    fallback = F.col("__lo") if reset == "earliest" else F.col("__hi") + 1
     j = bounds.join(last, ["topic", "partition"], "left")
     return j.select("topic", "partition", F.coalesce(F.col("__c.committed_offset"), fallback).alias("start_offset"))
 
