@@ -168,7 +168,7 @@ def windowed_text_sink(
     files.write_window_files(lines.where(F.col("window_start").isNotNull()), join(out, "windows"), "window_start", "line")
     seen = Observation("rows_without_time")
     untimed = lines.where(F.col("window_start").isNull()).observe(seen, F.count(F.lit(1)).alias("rows"))
-    # One file by contract; repartition keeps the scan and formatting parallel.
+    # Rows without a time share one file; repartition keeps the scan and formatting parallel.
     untimed.select("line").repartition(1).write.mode("append").text(join(out, "no_window"))
     missing = seen.get.get("rows", 0)
     spark.createDataFrame([(int(missing),)], "rows_without_time bigint").coalesce(1).write.mode("append").parquet(join(out, "summary"))
