@@ -144,6 +144,7 @@ def _parse(obj, names: dict, namespace):
 
 
 def field_names(schema) -> list[str]:
+    """Field names of a record schema, in order."""
     return [f["name"] for f in schema["fields"]]
 
 

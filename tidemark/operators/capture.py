@@ -35,6 +35,7 @@ def snapshot(df: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS, key: str
 
 
 def after_type(df: DataFrame, columns: Sequence[str]) -> T.StructType:
+    """Struct type of a row image built from the given columns."""
     return T.StructType([T.StructField(c, df.schema[c].dataType, True) for c in columns])
 
 

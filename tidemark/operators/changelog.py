@@ -40,6 +40,7 @@ def op_rank(op: Column | str = "__op") -> Column:
 
 
 def is_delete(op: Column | str = "__op") -> Column:
+    """True for the delete operation; false for every other value, null included."""
     o = F.col(op) if isinstance(op, str) else op
     return F.coalesce(o == "d", F.lit(False))
 
@@ -85,6 +86,7 @@ def state(df: DataFrame, key: str = "id") -> DataFrame:
 
 
 def state_as_of_lsn(df: DataFrame, position: int, key: str = "id") -> DataFrame:
+    """Contents as of a log position: the state of the changes at or below it."""
     return state(df.where(F.col("__lsn") <= F.lit(position)), key)
 
 
@@ -94,6 +96,7 @@ def state_as_of_time(df: DataFrame, ts_ms: int, key: str = "id") -> DataFrame:
 
 
 def deleted_keys(df: DataFrame, key: str = "id") -> DataFrame:
+    """Keys whose last change is a delete."""
     last = latest_per_key(df, key)
     return last.where(is_delete("__op")).select(
         key,
@@ -104,6 +107,7 @@ def deleted_keys(df: DataFrame, key: str = "id") -> DataFrame:
 
 
 def with_order_columns(df: DataFrame) -> DataFrame:
+    """Add the operation rank used to order changes at one log position."""
     return df.withColumn("__op_rank", op_rank())
 
 
@@ -215,6 +219,7 @@ def window_start_ms(ts_ms: Column | str, size_ms: int) -> Column:
 
 
 def change_counts_per_window(df: DataFrame, size_ms: int = 2000) -> DataFrame:
+    """Distinct changes per fixed window of source time and operation."""
     rows = distinct_changes(df)
     return (
         rows.groupBy(window_start_ms("__source_ts_ms", size_ms).alias("window_start_ms"), "__op")
@@ -265,6 +270,7 @@ def reconcile(state_df: DataFrame, version_df: DataFrame, key: str = "id") -> Da
 
 
 def snapshot_completeness(changelog: DataFrame, version_df: DataFrame, key: str = "id") -> DataFrame:
+    """Keys in exactly one of: the changelog's snapshot rows, the table copy."""
     snap = changelog.where((F.col("__op") == "r") & F.col(key).isNotNull()).select(key).distinct().withColumn("__in_snap", F.lit(True))
     ver = version_df.select(key).distinct().withColumn("__in_ver", F.lit(True))
     j = snap.join(ver, key, "full_outer")

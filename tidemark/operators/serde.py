@@ -397,6 +397,7 @@ def make_columnar_decoder(schemas_by_id: dict[int, str], out_type: T.StructType,
 
 
 def decoded_type(fields: T.StructType) -> T.StructType:
+    """The decode result type: error label, writer schema id, then the requested fields."""
     return T.StructType(
         [T.StructField("error", T.StringType(), True), T.StructField("schema_id", T.IntegerType(), True)]
         + [T.StructField(f.name, f.dataType, True) for f in fields.fields]
@@ -534,6 +535,7 @@ ENCODED_TYPE = T.StructType(
 
 
 def make_encoder(schemas_by_id: dict[int, str], key_fields: tuple[str, ...]):
+    """Batch encoder from rows (dicts) and schema ids to framed key and value bytes."""
     writers: dict[int, object] = {}
 
     def writer(i):
@@ -600,4 +602,5 @@ def encode_column(
 
 
 def encode(df, registry, fields, value_id, key_id, key_fields=("id",), out="encoded") -> DataFrame:
+    """Add a struct column with framed key, framed value and error for each row."""
     return df.withColumn(out, encode_column(fields, registry, value_id, key_id, key_fields))

@@ -25,6 +25,7 @@ def latency_ms(ts_col: str = "timestamp", source_ts_col: str = "__source_ts_ms")
 
 
 def latency_stats(decoded: DataFrame) -> DataFrame:
+    """Per hour: count, min, max and mean commit-to-topic latency."""
     rows = decoded.where(F.col("__source_ts_ms").isNotNull()).select(
         hour_start().alias("hour_start"), latency_ms().alias("latency_ms")
     )

@@ -55,10 +55,12 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 
 
 def log_end_offsets(messages: DataFrame) -> DataFrame:
+    """Per partition, the offset after the highest one stored."""
     return messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
 
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Committed position, log end and lag per group, topic and partition."""
     pos = committed_positions(commits)
     ends = log_end_offsets(messages)
     j = pos.join(ends, ["topic", "partition"], "left")
@@ -83,10 +85,12 @@ def offset_rewinds(commits: DataFrame) -> DataFrame:
 
 
 def hour_start(ts: Column | str = "timestamp") -> Column:
+    """A timestamp truncated to its hour (session time zone)."""
     return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
 
 
 def message_throughput(df: DataFrame) -> DataFrame:
+    """Messages, bytes and tombstones per topic, partition and hour."""
     rows = dedupe_positions(df)
     size = F.coalesce(F.length("key"), F.lit(0)) + F.coalesce(F.length("value"), F.lit(0))
     return rows.groupBy("topic", "partition", hour_start().alias("hour_start")).agg(
@@ -108,6 +112,7 @@ def late_messages(df: DataFrame, delay_ms: int = 60_000) -> DataFrame:
 
 
 def producer_retry_duplicates(df: DataFrame) -> DataFrame:
+    """Groups of offsets in one partition holding the same key and value bytes."""
     rows = dedupe_positions(df)
     g = rows.groupBy("topic", "partition", "key", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
@@ -126,6 +131,7 @@ def compact(df: DataFrame) -> DataFrame:
 
 
 def redelivery_report(messages: DataFrame) -> DataFrame:
+    """Message ids seen more than once, with copies and earliest time."""
     g = messages.groupBy("message_id").agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_ts"))
     return g.where(F.col("copies") >= 2)
 
@@ -162,11 +168,13 @@ def resolve_subjects(df: DataFrame, registry_df: DataFrame, id_col: str = "schem
 
 
 def schema_resolve(df: DataFrame, registry_df: DataFrame) -> DataFrame:
+    """Writer schema id and its registry entry for every message."""
     rows = df.select(*POSITION, frame_schema_id("value").alias("schema_id"))
     return resolve_subjects(rows, registry_df)
 
 
 def schema_usage(df: DataFrame, registry_df: DataFrame) -> DataFrame:
+    """Messages and time span per topic and writer schema id."""
     rows = dedupe_positions(df).select("topic", "timestamp", frame_schema_id("value").alias("schema_id"))
     g = rows.groupBy("topic", "schema_id").agg(
         F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")

@@ -27,6 +27,7 @@ def current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_as_of_lsn(spark: SparkSession, folder: str, position: int | None = None) -> DataFrame:
+    """The table's contents as of a log position (default: midway through the positions present)."""
     df = _changelog(spark, folder)
     if position is None:
         position = midpoint(cl.usable(df), "__lsn")
@@ -34,6 +35,7 @@ def state_as_of_lsn(spark: SparkSession, folder: str, position: int | None = Non
 
 
 def state_as_of_time(spark: SparkSession, folder: str, ts_ms: int | None = None) -> DataFrame:
+    """The table's contents as of a source time in epoch ms, still ordered by log position."""
     df = _changelog(spark, folder)
     if ts_ms is None:
         ts_ms = midpoint(cl.usable(df).where(F.col("__source_ts_ms").isNotNull()), "__source_ts_ms")
@@ -41,6 +43,7 @@ def state_as_of_time(spark: SparkSession, folder: str, ts_ms: int | None = None)
 
 
 def version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every key with the positions and times it was valid between; deletes are versions too."""
     return cl.version_history(_changelog(spark, folder))
 
 
@@ -58,6 +61,7 @@ def dedup_redelivered(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def net_changes_between_lsns(spark: SparkSession, folder: str, start_lsn: int | None = None, end_lsn: int | None = None) -> DataFrame:
+    """One net create, update or delete per key for the changes in (start_lsn, end_lsn]."""
     df = _changelog(spark, folder)
     if start_lsn is None:
         start_lsn = midpoint(cl.usable(df), "__lsn", 1, 3)
@@ -67,30 +71,37 @@ def net_changes_between_lsns(spark: SparkSession, folder: str, start_lsn: int |
 
 
 def deleted_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose latest change is a delete, with the delete's position, time and email."""
     return cl.deleted_keys(_changelog(spark, folder))
 
 
 def recreated_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys created again after a delete, how often, and their first delete position."""
     return cl.recreated_keys(_changelog(spark, folder))
 
 
 def lsn_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes whose source time is below a time already seen at a lower log position of the key."""
     return cl.lsn_order_violations(_changelog(spark, folder))
 
 
 def top_changed_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k keys with the most distinct changes, ranked; ties go to the smaller key."""
     return cl.top_changed_keys(_changelog(spark, folder), k)
 
 
 def change_counts_per_window(spark: SparkSession, folder: str, size_ms: int = 2000) -> DataFrame:
+    """Distinct changes per fixed window of source time (two seconds by default) and operation."""
     return cl.change_counts_per_window(_changelog(spark, folder), size_ms)
 
 
 def approx_distinct_keys_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and an estimate of distinct keys per hour of source time, within a few percent."""
     return stats.approx_distinct_per_hour(_changelog(spark, folder))
 
 
 def approx_top_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that hold at least 1% of all changelog rows, with approximate counts, in one pass."""
     return stats.heavy_hitters(_changelog(spark, folder))
 
 
@@ -113,11 +124,13 @@ def merge_changes_into_state(spark: SparkSession, folder: str, base_version: int
 
 
 def reconcile_state_with_version(spark: SparkSession, folder: str, version: int = 3) -> DataFrame:
+    """Keys where the state rebuilt from the changelog and a full table copy disagree."""
     state = cl.state(_changelog(spark, folder))
     return cl.reconcile(state, _version(spark, folder, version))
 
 
 def snapshot_completeness_check(spark: SparkSession, folder: str, version: int = 1) -> DataFrame:
+    """Keys the changelog's snapshot rows miss, or have in excess, against the copy taken at snapshot time."""
     return cl.snapshot_completeness(_changelog(spark, folder), _version(spark, folder, version))
 
 
@@ -137,6 +150,7 @@ def typed_row(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_json(spark: SparkSession, folder: str, pretty: bool = True) -> DataFrame:
+    """Each changelog row as a JSON object of its seven columns, pretty-printed or compact."""
     df = _changelog(spark, folder)
     return df.select("id", rows.as_json(df, CHANGELOG_FIELDS, pretty).alias("json"))
 

@@ -35,6 +35,7 @@ CHANGELOG_FIELDS = ["id", "first_name", "last_name", "email", "__op", "__source_
 
 
 def record_without(*names: str) -> T.StructType:
+    """The customer record shape without the named fields."""
     return T.StructType([f for f in CUSTOMER_RECORD.fields if f.name not in names])
 
 

@@ -126,6 +126,7 @@ ORDER_RECORD = T.StructType(
 
 
 def decode_orders_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders topic decoded with its newest value schema into typed order change rows; bad messages dropped."""
     t = Tables(spark, folder)
     reg = t.registry()
     reader = reg.latest_id(ORDERS_TOPIC + VALUE_SUFFIX)
@@ -178,10 +179,12 @@ def _decoded_source_times(t: Tables) -> DataFrame:
 
 
 def replication_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of message time: count, min, max and mean of topic time minus source commit time."""
     return stats.latency_stats(_decoded_source_times(Tables(spark, folder)))
 
 
 def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of message time: p50, p95 and p99 of the commit-to-topic latency with bounded rank error."""
     return stats.latency_quantiles(_decoded_source_times(Tables(spark, folder)))
 
 

@@ -31,16 +31,19 @@ def unwrap_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_tombstone_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelopes without the tombstones that follow deletes: key, op and position of each."""
     env = envelope.drop_tombstones(Tables(spark, folder).table("cdc_envelopes"))
     return env.select(F.col("key.id").alias("id"), F.col("value.op").alias("op"), F.col("value.source.lsn").alias("lsn"))
 
 
 def rewrite_delete_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each envelope's row image (the old one for deletes) with the '__deleted' marker."""
     env = envelope.drop_tombstones(Tables(spark, folder).table("cdc_envelopes"))
     return envelope.rewrite_deletes(env).select(*ROW, "__deleted")
 
 
 def add_envelope_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Source time, operation and log position of each envelope, as the row's metadata columns."""
     return envelope.add_metadata(Tables(spark, folder).table("cdc_envelopes"))
 
 

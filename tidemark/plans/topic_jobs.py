@@ -54,55 +54,67 @@ def topic_scan_resume(
 
 
 def message_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The value-only message stream as message id, value bytes and publish time, redeliveries included."""
     return read_messages(spark, Tables(spark, folder).path("relayed_messages"))
 
 
 def project_payload(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TOPIC, value_only: bool = False) -> DataFrame:
+    """Key and value bytes of one topic's messages (value only on request), transport columns dropped."""
     df = _topic(spark, folder, topic)
     return df.select("value") if value_only else df.select("key", "value")
 
 
 def filter_null_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Relayed messages that carry a body; empty bodies stay, only null ones go."""
     return message_scan(spark, folder).where(F.col("value").isNotNull())
 
 
 def fixed_window(spark: SparkSession, folder: str, size_ms: int = 2000) -> DataFrame:
+    """Every message with the start and end (epoch ms) of its fixed window of message time."""
     df = _topic(spark, folder).select("topic", "partition", "offset", "timestamp")
     return rows.fixed_window(df, "timestamp", size_ms)
 
 
 def schema_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's writer schema id from its frame header, with subject, version and schema text."""
     t = Tables(spark, folder)
     return topics.schema_resolve(_topic(spark, folder), t.registry_df())
 
 
 def schema_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and writer schema: messages and the time span they cover, with subject and version."""
     t = Tables(spark, folder)
     return topics.schema_usage(_topic(spark, folder), t.registry_df())
 
 
 def message_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, bytes and tombstones per topic, partition and hour, one row per stored position counted."""
     return topics.message_throughput(_topic(spark, folder))
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing offsets inside each partition of a landed topic copy."""
     return topics.offset_gaps(_topic(spark, folder))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer group's committed position per partition and how far it is behind the log end."""
     t = Tables(spark, folder)
     return topics.consumer_lag(t.table("offset_commits"), _topic(spark, folder))
 
 
 def offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that moved a consumer group backwards, with how many messages will be read again."""
     return topics.offset_rewinds(Tables(spark, folder).table("offset_commits"))
 
 
 def late_messages(spark: SparkSession, folder: str, delay_ms: int = 60_000) -> DataFrame:
+    """Messages whose time lags the latest time at lower offsets of their partition by more than a delay."""
     return topics.late_messages(_topic(spark, folder), delay_ms)
 
 
 def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Records written more than once at different offsets of one partition."""
     return topics.producer_retry_duplicates(_topic(spark, folder))
 
 
@@ -122,6 +134,7 @@ def topic_compaction(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def relayed_redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Message ids the value-only service delivered more than once, with copies and first time."""
     return topics.redelivery_report(message_scan(spark, folder))
 
 

@@ -46,6 +46,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def join(base: str, *parts: str) -> str:
+    """Join path parts, keeping URL-style paths intact."""
     if "://" in base or base.startswith("file:"):
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)

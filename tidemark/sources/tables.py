@@ -38,10 +38,12 @@ TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a landed table in a folder."""
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a landed table by name."""
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -45,6 +45,7 @@ def run_to_files(
 
 
 def run_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+    """Run a stream through a foreachBatch handler until all available input is processed."""
     q = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
