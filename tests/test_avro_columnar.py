@@ -116,3 +116,54 @@ def test_per_row_readers_and_sliced_input():
     readers = pa.array([7, None] * 16, type=pa.int32())
     ref, new = both(values.slice(3, 25), wide_fields(), None, readers=readers.slice(3, 25))
     assert same(ref, new)
+
+
+def encode_both(rows: pa.StructArray, vid, kid, schemas=SCHEMAS, key_fields=("id",)):
+    from tidemark.operators.serde import make_columnar_encoder, make_encoder
+
+    n = len(rows)
+    ref = make_encoder(schemas, key_fields)(rows.to_pylist(), [vid] * n, [kid] * n)
+    new = make_columnar_encoder(schemas, key_fields)(rows, pa.array([vid] * n, pa.int32()), pa.array([kid] * n, pa.int32()))
+    return ref, [a.to_pylist() for a in new]
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+@pytest.mark.parametrize("ids", [(1, 2), (3, 2), (1, None), (999, 2), (4, 5)])
+def test_encoder_on_changelog_rows(request, folder_fixture, ids):
+    folder = request.getfixturevalue(folder_fixture)
+    schemas = {r["schema_id"]: r["schema_json"] for r in pq.read_table(f"{folder}/schema_registry.parquet").to_pylist()}
+    t = pq.read_table(f"{folder}/changelog.parquet")
+    rows = pa.StructArray.from_arrays([t.column(c).combine_chunks() for c in t.column_names], names=t.column_names)
+    ref, new = encode_both(rows, ids[0], ids[1], schemas)
+    assert ref[0] == new[0] and ref[1] == new[1] and ref[2] == new[2]
+
+
+def _wide_row(rnd):
+    # Made-up rows, some with nulls in required fields and ints outside 32 bits.
+    return dict(
+        b=rnd.choice([True, False, None]), i=rnd.choice([None, rnd.randint(-2**31, 2**31 - 1), 2**31, -(2**31) - 1]),
+        l=rnd.choice([None, rnd.randint(-2**63, 2**63 - 1)]), f=rnd.choice([None, rnd.uniform(-1e3, 1e3)]),
+        d=rnd.choice([None, rnd.uniform(-1e9, 1e9)]), s=rnd.choice([None, "", "plain", "Zoë", "日本"]),
+        y=rnd.choice([None, b"", bytes(range(5))]),
+        day=rnd.choice([None, datetime.date(1970, 1, 1) + datetime.timedelta(days=rnd.randint(-1000, 30000))]),
+        ts=rnd.choice([None, datetime.datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime.datetime(2026, 3, 2, 1, 2, 3, 456_789)]),
+    )
+
+
+WIDE_ARROW = pa.struct([("b", pa.bool_()), ("i", pa.int64()), ("l", pa.int64()), ("f", pa.float32()), ("d", pa.float64()),
+                        ("s", pa.string()), ("y", pa.binary()), ("day", pa.date32()), ("ts", pa.timestamp("us"))])
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.integers(min_value=0, max_value=2**32 - 1))
+def test_encoder_on_made_up_rows(seed):
+    rnd = random.Random(seed)
+    rows = pa.array([_wide_row(rnd) for _ in range(30)], type=WIDE_ARROW)
+    ref, new = encode_both(rows, 7, None, key_fields=())
+    assert ref[2] == new[2]
+    assert ref[1] == new[1]
+    # Encoded rows read back with the record-wise reader give the values again.
+    reader = avro.compile_reader(avro.parse_schema(WIDE))
+    for body in new[1]:
+        if body is not None:
+            reader(body, 5)

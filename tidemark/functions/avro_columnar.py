@@ -302,3 +302,210 @@ def binary_buffers(values: pa.Array):
     data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, dtype=np.uint8)
     nulls = values.is_null().to_numpy(zero_copy_only=False)
     return data, offsets[:-1], offsets[1:], nulls
+
+
+# ------------------------------------------------------------------- encoding
+
+
+def zigzag_varint_sizes(z: np.ndarray) -> np.ndarray:
+    """Bytes each zigzag-encoded (uint64) value takes as a varint."""
+    sizes = np.ones(len(z), dtype=np.int64)
+    rest = z >> np.uint64(7)
+    while rest.any():
+        more = rest != 0
+        sizes += more
+        rest = rest >> np.uint64(7)
+    return sizes
+
+
+def to_zigzag(v: np.ndarray) -> np.ndarray:
+    v = v.astype(np.int64)
+    return ((v << np.int64(1)) ^ (v >> np.int64(63))).astype(np.uint64)
+
+
+class Piece:
+    """Bytes one field adds to each row: a varint, a fixed run, or a byte range."""
+
+    __slots__ = ("sizes", "write")
+
+    def __init__(self, sizes, write):
+        self.sizes = sizes
+        self.write = write
+
+
+def varint_piece(z: np.ndarray, rows_mask: np.ndarray) -> Piece:
+    """A zigzag varint for rows in ``rows_mask`` (others add nothing)."""
+    sizes = np.where(rows_mask, zigzag_varint_sizes(z), 0)
+
+    def write(out: np.ndarray, at: np.ndarray):
+        left = z.copy()
+        for k in range(10):
+            live = sizes > k
+            if not live.any():
+                break
+            more = sizes > k + 1
+            byte = (left & np.uint64(0x7F)) | np.where(more, np.uint64(0x80), np.uint64(0))
+            out[at[live] + k] = byte[live].astype(np.uint8)
+            left = left >> np.uint64(7)
+
+    return Piece(sizes, write)
+
+
+def bytes_piece(src: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows_mask: np.ndarray) -> Piece:
+    """Byte ranges of ``src`` copied for rows in ``rows_mask``."""
+    lengths = np.where(rows_mask, lengths, 0)
+
+    def write(out: np.ndarray, at: np.ndarray):
+        total = int(lengths.sum())
+        if not total:
+            return
+        offs = np.zeros(len(lengths) + 1, dtype=np.int64)
+        np.cumsum(lengths, out=offs[1:])
+        rel = np.arange(total, dtype=np.int64) - np.repeat(offs[:-1], lengths)
+        out[np.repeat(at, lengths) + rel] = src[np.repeat(starts, lengths) + rel]
+
+    return Piece(lengths, write)
+
+
+def constant_piece(raw: bytes, rows_mask: np.ndarray) -> Piece:
+    buf = np.frombuffer(raw, dtype=np.uint8)
+    sizes = np.where(rows_mask, len(raw), 0)
+
+    def write(out: np.ndarray, at: np.ndarray):
+        if len(raw):
+            live = np.nonzero(rows_mask)[0]
+            idx = at[live][:, None] + np.arange(len(raw))[None, :]
+            out[idx] = buf[None, :]
+
+    return Piece(sizes, write)
+
+
+def assemble(n: int, header: np.ndarray | None, pieces: list[Piece], keep: np.ndarray) -> pa.Array:
+    """Binary array whose row i is header[i] followed by every piece's bytes; null where not kept.
+
+    Pieces must add nothing for rows that are not kept.
+    """
+    head = 0 if header is None else header.shape[1]
+    sizes = np.where(keep, head, 0).astype(np.int64)
+    for p in pieces:
+        sizes += np.where(keep, p.sizes, 0)
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    out = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    at = offsets[:-1].copy()
+    rows = np.nonzero(keep)[0]
+    if head and len(rows):
+        out[at[rows][:, None] + np.arange(head)[None, :]] = header[rows]
+    at = at + np.where(keep, head, 0)
+    for p in pieces:
+        p.write(out, np.where(keep, at, 0))
+        at = at + np.where(keep, p.sizes, 0)
+    validity = pa.array(keep, type=pa.bool_()).buffers()[1]
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), n, [validity, pa.py_buffer(offsets), pa.py_buffer(out)], null_count=int((~keep).sum())
+    ).cast(pa.binary())
+
+
+NULL_FIELD, OUT_OF_RANGE = 1, 2
+
+
+def _ints(arr: pa.Array) -> np.ndarray:
+    return arr.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def encode_plan(schema) -> list | None:
+    """(name, kind, null_index, logical, has_default, default) per field of a flat record, or None."""
+    if schema["type"] != "record":
+        return None
+    out = []
+    for f in schema["fields"]:
+        fp = _field_plan(f)
+        if fp is None or fp.kind == "null" or fp.logical not in (None, "date", "timestamp-millis", "timestamp-micros"):
+            return None
+        out.append((f["name"], fp, "default" in f, avro.default_value(f["type"], f.get("default")) if "default" in f else None, f["type"]))
+    return out
+
+
+def encode_rows(rows: pa.StructArray, plan: list, keep: np.ndarray):
+    """Error codes per row (0, NULL_FIELD, OUT_OF_RANGE) and a builder for the bodies.
+
+    Returns None when a source column has a type this path does not convert.
+    """
+    n = len(rows)
+    names = [rows.type.field(i).name for i in range(rows.type.num_fields)]
+    err = np.zeros(n, dtype=np.int8)
+    fields = []
+    for name, fp, has_default, default, ftype in plan:
+        if name not in names:
+            if not has_default:
+                err[(err == 0)] = NULL_FIELD
+                fields.append(("const", b""))
+                continue
+            fields.append(("const", avro.compile_writer(ftype)(default)))
+            continue
+        arr = rows.field(name)
+        t = arr.type
+        nulls = arr.is_null().to_numpy(zero_copy_only=False)
+        if fp.null_index is None:
+            err[(err == 0) & nulls] = NULL_FIELD
+        kind = fp.kind
+        if kind in ("int", "long"):
+            if fp.logical == "date":
+                if not pa.types.is_date32(t):
+                    return None
+                vals = _ints(arr.cast(pa.int32()))
+            elif fp.logical in ("timestamp-millis", "timestamp-micros"):
+                if not pa.types.is_timestamp(t):
+                    return None
+                micros = _ints(arr.cast(pa.timestamp("us", tz=t.tz)).cast(pa.int64()))
+                vals = np.floor_divide(micros, 1000) if fp.logical == "timestamp-millis" else micros
+            elif pa.types.is_integer(t) and not pa.types.is_uint64(t):
+                vals = _ints(arr)
+            else:
+                return None
+            if kind == "int":
+                err[(err == 0) & ~nulls & ((vals < avro.INT_MIN) | (vals > avro.INT_MAX))] = OUT_OF_RANGE
+            fields.append(("int", fp, nulls, vals))
+        elif kind in ("string", "bytes"):
+            if not (pa.types.is_string(t) or pa.types.is_large_string(t) or pa.types.is_binary(t) or pa.types.is_large_binary(t)):
+                return None
+            fields.append(("blob", fp, nulls, arr))
+        elif kind == "boolean":
+            if not pa.types.is_boolean(t):
+                return None
+            fields.append(("bool", fp, nulls, arr.fill_null(False).to_numpy(zero_copy_only=False)))
+        elif kind in ("float", "double"):
+            if not (pa.types.is_floating(t) or pa.types.is_integer(t)):
+                return None
+            dtype = np.dtype("<f4") if kind == "float" else np.dtype("<f8")
+            fields.append(("real", fp, nulls, arr.cast(pa.float64()).fill_null(0).to_numpy(zero_copy_only=False).astype(dtype)))
+        else:
+            return None
+
+    def build(header: np.ndarray, ok: np.ndarray) -> pa.Array:
+        pieces = []
+        for f in fields:
+            if f[0] == "const":
+                pieces.append(constant_piece(f[1], ok))
+                continue
+            tag, fp, nulls, vals = f
+            present = ok & ~nulls
+            if fp.null_index is not None:
+                idx = np.where(nulls, fp.null_index, 1 - fp.null_index).astype(np.int64)
+                pieces.append(varint_piece(to_zigzag(idx), ok))
+            if tag == "int":
+                pieces.append(varint_piece(to_zigzag(vals), present))
+            elif tag == "bool":
+                pieces.append(varint_piece(np.where(vals, 1, 0).astype(np.uint64), present))
+            elif tag == "real":
+                raw = vals.view(np.uint8)
+                width = vals.dtype.itemsize
+                pieces.append(bytes_piece(raw, np.arange(n, dtype=np.int64) * width, np.full(n, width, np.int64), present))
+            else:
+                data, starts, ends, _ = binary_buffers(vals.cast(pa.large_binary()))
+                lengths = ends - starts
+                pieces.append(varint_piece(to_zigzag(lengths), present))
+                pieces.append(bytes_piece(data, starts, lengths, present))
+        return assemble(n, header, pieces, ok)
+
+    return err, build

@@ -569,6 +569,78 @@ def make_encoder(schemas_by_id: dict[int, str], key_fields: tuple[str, ...]):
     return encode
 
 
+def make_columnar_encoder(schemas_by_id: dict[int, str], key_fields: tuple[str, ...]):
+    """Batch encoder over Arrow arrays: column-wise for flat records, record-wise otherwise.
+
+    Same output as :func:`make_encoder`, as three Arrow arrays (key, value, error).
+    """
+    record_wise = make_encoder(schemas_by_id, key_fields)
+    plans: dict[int, object] = {}
+    labels = {avro_columnar.NULL_FIELD: "null_field", avro_columnar.OUT_OF_RANGE: "out_of_range"}
+
+    def plan(i):
+        if i not in plans:
+            plans[i] = avro_columnar.encode_plan(avro.parse_schema(schemas_by_id[i]))
+        return plans[i]
+
+    def header(schema_id: int, m: int) -> np.ndarray:
+        return np.tile(np.frombuffer(b"\x00" + int(schema_id).to_bytes(4, "big", signed=True), dtype=np.uint8), (m, 1))
+
+    def encode(rows: pa.StructArray, vids: pa.Array, kids: pa.Array) -> list[pa.Array]:
+        n = len(rows)
+        v = np.array([-1 if x is None else int(x) for x in vids.to_pylist()], dtype=np.int64)
+        k = np.array([-1 if x is None else int(x) for x in kids.to_pylist()], dtype=np.int64)
+        known = np.array(sorted(schemas_by_id), dtype=np.int64)
+        no_subject = (v == -1) | ~np.isin(v, known) | ((k != -1) & ~np.isin(k, known))
+        errors = np.full(n, None, dtype=object)
+        errors[no_subject] = "no_subject"
+        order, keys, values = [np.nonzero(no_subject)[0]], [pa.nulls(int(no_subject.sum()), pa.binary())], []
+        values.append(pa.nulls(int(no_subject.sum()), pa.binary()))
+        todo = np.nonzero(~no_subject)[0]
+        group_key = (v[todo] << 32) + (k[todo] + 1)
+        for gk in np.unique(group_key):
+            idx = todo[group_key == gk]
+            vid, kid = int(v[idx[0]]), int(k[idx[0]])
+            sub = rows.take(pa.array(idx))
+            vplan = plan(vid)
+            kplan = plan(kid) if kid != -1 else None
+            done = None
+            if vplan is not None and (kid == -1 or kplan is not None):
+                venc = avro_columnar.encode_rows(sub, vplan, None)
+                kenc = None
+                if kid != -1:
+                    names = [sub.type.field(i).name for i in range(sub.type.num_fields)]
+                    kcols = [sub.field(f) if f in names else pa.nulls(len(sub)) for f in key_fields]
+                    krows = pa.StructArray.from_arrays(kcols, names=list(key_fields))
+                    kenc = avro_columnar.encode_rows(krows, kplan, None)
+                if venc is not None and (kid == -1 or kenc is not None):
+                    err = venc[0].copy()
+                    if kenc is not None:
+                        err = np.where(err == 0, kenc[0], err)
+                    ok = err == 0
+                    val = venc[1](header(vid, len(idx)), ok)
+                    key = kenc[1](header(kid, len(idx)), ok) if kenc is not None else pa.nulls(len(idx), pa.binary())
+                    errors[idx] = [labels.get(int(e)) for e in err]
+                    done = (key, val)
+            if done is None:
+                kb, vb, eb = record_wise(sub.to_pylist(), [vid] * len(idx), [None if kid == -1 else kid] * len(idx))
+                errors[idx] = eb
+                done = (pa.array(kb, pa.binary()), pa.array(vb, pa.binary()))
+            order.append(idx)
+            keys.append(done[0])
+            values.append(done[1])
+        perm = np.empty(n, dtype=np.int64)
+        perm[np.concatenate(order)] = np.arange(n)
+        take = pa.array(perm)
+        return [
+            pa.concat_arrays(keys).take(take),
+            pa.concat_arrays(values).take(take),
+            pa.array(errors.tolist(), type=pa.string()),
+        ]
+
+    return encode
+
+
 def encode_column(
     fields: Iterable[str],
     registry: Registry,
@@ -590,10 +662,12 @@ def encode_column(
     def run(rows: pa.Array, vids: pa.Array, kids: pa.Array) -> pa.Array:
         enc = run.__dict__.get("fn")
         if enc is None:
-            enc = make_encoder(schemas(), tuple(key_fields))
+            enc = make_columnar_encoder(schemas(), tuple(key_fields))
             run.fn = enc
-        cols = enc(rows.to_pylist(), vids.to_pylist(), kids.to_pylist())
-        return _arrow_struct(cols, ENCODED_TYPE, arrow_types)
+        cols = enc(rows, vids, kids)
+        return pa.StructArray.from_arrays(
+            cols, fields=[pa.field(f.name, t) for f, t in zip(ENCODED_TYPE.fields, arrow_types)]
+        )
 
     udf = F.arrow_udf(run, ENCODED_TYPE)
     vid = F.lit(value_id) if isinstance(value_id, int) else value_id
