@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import changelog_jobs, pipelines, topic_jobs
 from tidemark.session import local_path
@@ -169,3 +170,39 @@ def test_relay_start_latest_sends_only_new_messages(spark, sf0001, tmp_path):
     assert first > 0
     # A saved checkpoint wins over the start option: nothing is sent twice.
     assert pipelines.relay_topic_values(spark, sf0001, start="latest", out=out).count() == first
+
+
+def test_window_files_stream_one_file_per_window_across_batches(spark, tmp_path):
+    """A made-up clean topic in two files read one file per micro-batch still gives one file per window."""
+    from tidemark.operators import serde
+    from tidemark.sources.registry import Registry
+
+    from test_avro_codec import VALUE_V1
+
+    src = tmp_path / "landing"
+    topic_dir = src / "topic_messages.parquet"
+    reg = Registry.from_rows([(1, "dbserver1.inventory.customers-value", 1, VALUE_V1)])
+    spark.createDataFrame(list(reg.rows), "schema_id int, subject string, version int, schema_json string").withColumn(
+        "registered_at", F.current_timestamp()
+    ).write.parquet(str(src / "schema_registry.parquet"))
+    rows = [(i, f"n{i}", "l", "e", "u", 1_000 + i, 10 + i) for i in range(6)]
+    df = spark.createDataFrame(rows, "id long, first_name string, last_name string, email string, __op string, __source_ts_ms long, __lsn long")
+    enc = serde.encode(df, reg, ["id", "first_name", "last_name", "email", "__op", "__source_ts_ms", "__lsn"], 1, None)
+    # Offsets 0..5, timestamps 0.5 s apart: windows [0, 2 s) and [2 s, 4 s); each file of the
+    # topic folder holds half the rows, so window [0, 2 s) gets rows from both micro-batches.
+    msgs = enc.selectExpr("encoded.key as key", "encoded.value as value", "'dbserver1.inventory.customers' as topic",
+                          "0 as partition", "id as offset", "timestamp_millis(id * 500) as timestamp")
+    msgs.where("id in (0, 1, 4)").coalesce(1).write.parquet(str(topic_dir))
+    msgs.where("id in (2, 3, 5)").coalesce(1).write.mode("append").parquet(str(topic_dir))
+    out = str(tmp_path / "windows")
+    back = pipelines.topic_to_window_files(spark, str(src), out=out, max_files_per_trigger=1)
+    assert back.count() == 6
+    batches = [d for d in os.listdir(os.path.join(local_path(out), "rows")) if d.startswith("batch_id=")]
+    assert len(batches) == 2
+    base = os.path.join(local_path(out), "files")
+    folders = sorted(d for d in os.listdir(base) if d.startswith("window_start_ms="))
+    assert folders == ["window_start_ms=0", "window_start_ms=2000"]
+    for d in folders:
+        assert len([f for f in os.listdir(os.path.join(base, d)) if f.endswith(".txt")]) == 1
+    lines = spark.read.text(base).count()
+    assert lines == sum(j.count("\n") + 1 for j in back.select("json").toPandas()["json"])
