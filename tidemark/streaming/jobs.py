@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import serde
-from tidemark.operators.changelog import op_rank
+from tidemark.operators.changelog import op_rank, window_start_ms
 from tidemark.plans.common import CHANGELOG_FIELDS, CUSTOMERS_TOPIC, CUSTOMER_RECORD, VALUE_SUFFIX, Tables
 from tidemark.sinks import files
 from tidemark.sources.tables import read_topic, stream_glob
-from tidemark.session import join, run_dir
+from tidemark.session import join, path_exists, run_dir
 from tidemark.streaming import streams
 
 STATE_FIELDS = ["id", "first_name", "last_name", "email", "phone", "__lsn"]
@@ -84,26 +84,71 @@ CHANGELOG_STREAM_SCHEMA = T.StructType(
 
 
 def streaming_change_counts_watermark(
-    spark: SparkSession, folder: str, size: str = "2 seconds", delay: str = "1 minute", out: str | None = None
+    spark: SparkSession,
+    folder: str,
+    size_ms: int = 2000,
+    delay_ms: int = 60_000,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Count changes per window of source time and op as a stream.
-
-    Windows close once the watermark (greatest source time seen minus ``delay``)
-    passes their end and are then appended; rows later than the watermark are
-    dropped by Spark, and rows without a source time cannot be placed and are skipped.
+    """Count changes per window of source time and op as a stream, behind a watermark.
+
+    The watermark is the greatest source time seen so far minus ``delay_ms``. A row
+    older than the watermark at the start of its micro-batch is dropped (and
+    counted in ``metrics/``); Spark's own watermarked aggregation only promises
+    that such rows *may* be dropped, so the rule is applied here explicitly. Each
+    micro-batch adds its partial counts to the open windows, and windows whose end
+    the new watermark has passed are appended to ``data/``. Open windows and the
+    watermark are small tables under ``state/``, versioned by batch id, so a
+    replayed micro-batch reads the state before it and replaces its own output.
+    Rows without a source time cannot be placed and are skipped.
     """
     t = Tables(spark, folder)
     out = out or run_dir(spark, "change_counts_stream")
-    src = spark.readStream.schema(CHANGELOG_STREAM_SCHEMA).parquet(stream_glob(t.path("changelog")))
-    timed = src.where(F.col("__source_ts_ms").isNotNull()).withColumn("event_time", F.timestamp_millis("__source_ts_ms"))
-    counts = (
-        timed.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size), F.col("__op"))
-        .agg(F.count(F.lit(1)).alias("changes"))
-        .select(F.unix_millis(F.col("window.start")).alias("window_start_ms"), "__op", "changes")
-    )
-    streams.run_to_files(counts, join(out, "data"), join(out, "checkpoint"))
-    return spark.read.parquet(join(out, "data"))
+    reader = spark.readStream.schema(CHANGELOG_STREAM_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    src = reader.parquet(stream_glob(t.path("changelog"))).where(F.col("__source_ts_ms").isNotNull())
+    wm_path, open_path, data_path = join(out, "state", "watermark"), join(out, "state", "open"), join(out, "data")
+
+    def previous(path: str, batch_id: int) -> DataFrame | None:
+        if not path_exists(spark, path):
+            return None
+        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        prior_wm = previous(wm_path, batch_id)
+        wm = None if prior_wm is None else prior_wm.agg(F.max("watermark_ms")).first()[0]
+        rows = batch.select("__op", "__source_ts_ms")
+        late = F.lit(False) if wm is None else F.col("__source_ts_ms") < F.lit(wm)
+        stats = rows.agg(
+            F.max("__source_ts_ms").alias("max_ts"), F.count(F.when(late, 1)).alias("late")
+        ).first()
+        partial = rows.where(~late).groupBy(
+            window_start_ms("__source_ts_ms", size_ms).alias("window_start_ms"), "__op"
+        ).agg(F.count(F.lit(1)).alias("changes"))
+        prior_open = previous(open_path, batch_id)
+        if prior_open is not None:
+            last = prior_open.agg(F.max("batch_id")).first()[0]
+            partial = partial.unionByName(prior_open.where(F.col("batch_id") == last).drop("batch_id"))
+        merged = partial.groupBy("window_start_ms", "__op").agg(F.sum("changes").alias("changes")).persist()
+        try:
+            candidates = [v for v in (wm, None if stats["max_ts"] is None else stats["max_ts"] - delay_ms) if v is not None]
+            new_wm = max(candidates) if candidates else None
+            closes = F.lit(False) if new_wm is None else (F.col("window_start_ms") + F.lit(size_ms)) <= F.lit(new_wm)
+            files.overwrite_partitions(merged.where(closes).select("*", tag), data_path, ["batch_id"])
+            files.overwrite_partitions(merged.where(~closes).select("*", tag), open_path, ["batch_id"])
+            spark.createDataFrame(
+                [(new_wm, int(stats["late"]), batch_id)], "watermark_ms bigint, late_rows bigint, batch_id bigint"
+            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(wm_path)
+        finally:
+            merged.unpersist()
+
+    streams.run_foreach_batch(src, write_batch, join(out, "checkpoint"))
+    if not path_exists(spark, data_path):
+        return spark.createDataFrame([], "window_start_ms bigint, __op string, changes bigint")
+    return spark.read.parquet(data_path).select("window_start_ms", "__op", F.col("changes").cast("bigint").alias("changes"))
 
 
 def dedup_redelivered_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
