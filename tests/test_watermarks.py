@@ -40,3 +40,36 @@ def test_change_counts_restart_adds_nothing(spark, tmp_path):
     first = sorted(tuple(r) for r in jobs.streaming_change_counts_watermark(spark, src, out=out, max_files_per_trigger=1).collect())
     again = sorted(tuple(r) for r in jobs.streaming_change_counts_watermark(spark, src, out=out, max_files_per_trigger=1).collect())
     assert first == again == [(0, "c", 1), (100_000, "u", 1)]
+
+
+def test_dedup_within_watermark_drops_close_redeliveries(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from test_avro_codec import VALUE_V1
+    from tidemark.operators import serde
+    from tidemark.sources.registry import Registry
+
+    src = tmp_path / "landing"
+    reg = Registry.from_rows([(1, "dbserver1.inventory.customers-value", 1, VALUE_V1)])
+    spark.createDataFrame(list(reg.rows), "schema_id int, subject string, version int, schema_json string").withColumn(
+        "registered_at", F.current_timestamp()).write.parquet(str(src / "schema_registry.parquet"))
+    # Made-up events: event 1 delivered twice a second apart, event 2 once, and a later
+    # event that moves the watermark; a third copy of event 1 arrives an hour later.
+    events = [(1, 1_000, "u", 0), (1, 1_000, "u", 1), (2, 2_000, "u", 2), (9, 9_000, "u", 3_600),
+              (8, 8_000, "u", 3_700), (1, 1_000, "u", 7_200)]
+    df = spark.createDataFrame(
+        [(i, "n", "l", "e", op, lsn, lsn, sec) for i, lsn, op, sec in events],
+        "id long, first_name string, last_name string, email string, __op string, __source_ts_ms long, __lsn long, sec long")
+    enc = serde.encode(df, reg, ["id", "first_name", "last_name", "email", "__op", "__source_ts_ms", "__lsn"], 1, None)
+    msgs = enc.selectExpr("encoded.key as key", "encoded.value as value", "'dbserver1.inventory.customers' as topic",
+                          "0 as partition", "sec as offset", "timestamp_seconds(sec) as timestamp", "sec")
+    topic = str(src / "topic_messages.parquet")
+    # Spark forgets expired keys after a micro-batch's input, so one batch sits between
+    # the batch that moves the watermark and the late copy.
+    for group in ([0, 1, 2], [3_600], [3_700], [7_200]):
+        msgs.where(F.col("sec").isin(group)).drop("sec").coalesce(1).write.mode("append").parquet(topic)
+    out = jobs.dedup_within_watermark(spark, str(src), delay="10 minutes", out=str(tmp_path / "out"), max_files_per_trigger=1)
+    got = sorted((r["id"], r["offset"]) for r in out.collect())
+    # One of the two copies a second apart is kept; the copy two hours later arrives
+    # after the key was forgotten and passes.
+    assert got in ([(1, 0), (1, 7_200), (2, 2), (8, 3_700), (9, 3_600)], [(1, 1), (1, 7_200), (2, 2), (8, 3_700), (9, 3_600)])

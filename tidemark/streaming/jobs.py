@@ -17,10 +17,10 @@ from tidemark.streaming import streams
 STATE_FIELDS = ["id", "first_name", "last_name", "email", "phone", "__lsn"]
 
 
-def _decoded_customer_stream(t: Tables, dedupe: bool = True) -> DataFrame:
+def _decoded_customer_stream(t: Tables, dedupe: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     reg = t.registry()
     reader = reg.latest_id(CUSTOMERS_TOPIC + VALUE_SUFFIX)
-    src = read_topic(t.spark, t.path("topic_messages"), CUSTOMERS_TOPIC, streaming=True)
+    src = read_topic(t.spark, t.path("topic_messages"), CUSTOMERS_TOPIC, streaming=True, max_files_per_trigger=max_files_per_trigger)
     if dedupe:
         src = src.dropDuplicates(["topic", "partition", "offset"])
     return serde.decode_drop(src, reg, CUSTOMER_RECORD, reader_id=reader)
@@ -55,7 +55,9 @@ def streaming_current_state(spark: SparkSession, folder: str, out: str | None =
     return spark.read.parquet(join(out, "state"))
 
 
-def dedup_within_watermark(spark: SparkSession, folder: str, delay: str = "10 minutes", out: str | None = None) -> DataFrame:
+def dedup_within_watermark(
+    spark: SparkSession, folder: str, delay: str = "10 minutes", out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Drop redelivered change events (same id, position and op) within a watermark delay.
 
     Event time is the message timestamp; a redelivery that arrives later than the
@@ -63,7 +65,7 @@ def dedup_within_watermark(spark: SparkSession, folder: str, delay: str = "10 mi
     """
     t = Tables(spark, folder)
     out = out or run_dir(spark, "dedup_watermark")
-    decoded = _decoded_customer_stream(t, dedupe=False).where(F.col("id").isNotNull())
+    decoded = _decoded_customer_stream(t, dedupe=False, max_files_per_trigger=max_files_per_trigger).where(F.col("id").isNotNull())
     deduped = decoded.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["id", "__lsn", "__op"])
     cols = ["topic", "partition", "offset", "timestamp", *[f.name for f in CUSTOMER_RECORD.fields]]
     streams.run_to_files(deduped.select(*cols), join(out, "data"), join(out, "checkpoint"))
