@@ -195,3 +195,61 @@ def test_load_completeness_matches_python(spark, sf001):
     want = {(*k, "missing_in_changelog") for k in topic_side - table_side} | {(*k, "not_in_topic") for k in table_side - topic_side}
     got = {tuple(r) for r in decode_jobs.load_completeness_check(spark, sf001).collect()}
     assert got == want
+
+
+def _decode_topic(folder, reader_for_topic):
+    """Row-by-row decode of stored messages (one per position) with each topic's reader."""
+    reg = {r["schema_id"]: avro.parse_schema(r["schema_json"]) for r in pq.read_table(f"{folder}/schema_registry.parquet").to_pylist()}
+    seen, out = set(), []
+    for r in pq.read_table(f"{folder}/topic_messages.parquet").to_pylist():
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        v = r["value"]
+        rid = reader_for_topic(r["topic"])
+        if rid is None or v is None or len(v) <= 5 or v[0] != 0:
+            continue
+        sid = int.from_bytes(v[1:5], "big", signed=True)
+        if sid not in reg:
+            continue
+        try:
+            rec, _ = avro.compile_reader(reg[sid], reg[rid])(v, 5)
+        except (avro.AvroDataError, avro.AvroSchemaError, IndexError):
+            continue
+        out.append((r, dict(zip(avro.field_names(reg[rid]), rec))))
+    return out
+
+
+def test_streaming_state_matches_row_by_row_rebuild(spark, sf001):
+    from tidemark.streaming import jobs
+
+    rank = {"r": 0, "c": 1, "u": 2, "d": 3}
+    best = {}
+    for msg, rec in _decode_topic(sf001, lambda t: 3 if t == CUSTOMERS else None):
+        if rec["__lsn"] is None:
+            continue
+        op = rec["__op"]
+        key = (rec["__lsn"], -1 if op is None else rank.get(op, 4), msg["partition"], msg["offset"])
+        if rec["id"] not in best or key > best[rec["id"]][0]:
+            best[rec["id"]] = (key, rec)
+    want = {(i, r["first_name"], r["last_name"], r["email"], r["phone"], r["__lsn"])
+            for i, (_k, r) in best.items() if r["__op"] != "d"}
+    got = {tuple(r) for r in jobs.streaming_current_state(spark, sf001).select(
+        "id", "first_name", "last_name", "email", "phone", "__lsn").collect()}
+    assert got == want and want
+
+
+def test_fanout_writes_every_decodable_message_once(spark, sf001):
+    from tidemark.plans import pipelines
+
+    reg_rows = pq.read_table(f"{sf001}/schema_registry.parquet").to_pylist()
+    latest = {}
+    for r in reg_rows:
+        if r["subject"].endswith("-value"):
+            t = r["subject"][:-6]
+            if t not in latest or r["version"] > latest[t][0]:
+                latest[t] = (r["version"], r["schema_id"])
+    want = Counter(msg["topic"] for msg, _rec in _decode_topic(sf001, lambda t: latest.get(t, (0, None))[1]))
+    got = {r["topic"]: r["rows"] for r in pipelines.fanout_topics_to_tables(spark, sf001).collect()}
+    assert got == dict(want)
