@@ -206,3 +206,17 @@ def test_window_files_stream_one_file_per_window_across_batches(spark, tmp_path)
         assert len([f for f in os.listdir(os.path.join(base, d)) if f.endswith(".txt")]) == 1
     lines = spark.read.text(base).count()
     assert lines == sum(j.count("\n") + 1 for j in back.select("json").toPandas()["json"])
+
+
+def test_continuous_trigger_returns_running_query(spark, sf0001, tmp_path):
+    from tidemark.sources.tables import read_topic
+    from tidemark.streaming import streams
+
+    src = read_topic(spark, f"{sf0001}/topic_messages.parquet", streaming=True)
+    q = streams.run_to_files(src, str(tmp_path / "data"), str(tmp_path / "cp"), trigger={"processingTime": "1 second"})
+    try:
+        assert q.isActive
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(str(tmp_path / "data")).count() == pq.read_table(f"{sf0001}/topic_messages.parquet").num_rows

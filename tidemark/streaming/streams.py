@@ -1,8 +1,9 @@
 """Structured Streaming building blocks: runs to completion, resumable starts, stateful dedup.
 
-Queries here run with ``trigger(availableNow=True)``: they process everything
-present when they start, in micro-batches, then stop, so the same code serves
-scheduled catch-up runs and (with a processing-time trigger) continuous ones.
+By default queries run with ``trigger(availableNow=True)``: they process
+everything present when they start, in micro-batches, then stop, which serves
+scheduled catch-up runs. Passing ``trigger={"processingTime": "..."}`` starts a
+continuous query instead and returns it running.
 Every query has a checkpoint folder; restarting on the same checkpoint resumes
 from the committed positions and the file sinks' commit logs keep appends
 exactly-once.
@@ -25,6 +26,16 @@ def await_done(query: StreamingQuery) -> None:
         raise exc
 
 
+def _start(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+    """Start with ``trigger`` (for example ``{"processingTime": "2 seconds"}``) and return the
+    running query; without one, process everything available now and wait for it."""
+    if trigger:
+        return writer.trigger(**trigger).start(path) if path else writer.trigger(**trigger).start()
+    q = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+    await_done(q)
+    return q
+
+
 def run_to_files(
     stream: DataFrame,
     path: str,
@@ -32,29 +43,27 @@ def run_to_files(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     name: str | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a file sink until all available input is processed."""
+    """Append a stream to a file sink (exactly once through the sink's commit log)."""
     w = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if name:
         w = w.queryName(name)
-    q = w.trigger(availableNow=True).start(path)
-    await_done(q)
-    return q
+    return _start(w, trigger, path)
 
 
-def run_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> StreamingQuery:
-    """Run a stream through a foreachBatch handler until all available input is processed."""
-    q = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_done(q)
-    return q
+def run_foreach_batch(
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Run a stream through a foreachBatch handler."""
+    w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    return _start(w, trigger)
 
 
 def run_dedup_positions(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
