@@ -15,7 +15,6 @@ from tidemark.plans.common import (
     CHANGELOG_FIELDS,
     CUSTOMERS_TOPIC,
     CUSTOMER_RECORD,
-    KEY_SUFFIX,
     ORDERS_TOPIC,
     VALUE_SUFFIX,
     Tables,
