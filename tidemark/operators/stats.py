@@ -64,27 +64,30 @@ def approx_distinct_per_hour(df: DataFrame, key: str = "id", ts_ms: str = "__sou
     return g.select("hour_start_ms", "rows", F.least(F.col("__est"), F.col("rows")).alias("distinct_ids"))
 
 
+def _prune(keys: np.ndarray, counts: np.ndarray, counters: int):
+    """Keep at most ``counters`` keys by subtracting the (counters+1)-th largest count.
+
+    This is the merge step of Misra-Gries summaries: every estimate drops by at
+    most n / (counters + 1), and summaries merged this way keep that bound.
+    """
+    if len(keys) <= counters:
+        return keys, counts
+    cut = np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1]
+    keep = counts > cut
+    return keys[keep], counts[keep] - cut
+
+
 def _misra_gries(counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = []
+        keys = np.zeros(0, dtype=np.int64)
+        counts = np.zeros(0, dtype=np.int64)
         for b in batches:
-            keys.append(b["k"].to_numpy(dtype=np.int64))
-        if not keys:
-            return
-        allk = np.concatenate(keys)
-        n = len(allk)
-        if n == 0:
-            return
-        uniq, counts = np.unique(allk, return_counts=True)
-        if len(uniq) > counters:
-            # Subtracting the (counters+1)-th largest count is what the streaming
-            # Misra-Gries summary converges to; each estimate drops by at most
-            # n / (counters + 1).
-            cut = np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1]
-            keep = counts > cut
-            uniq, counts = uniq[keep], counts[keep] - cut
-        yield pd.DataFrame({"k": uniq, "c": counts.astype(np.int64), "n": np.zeros(len(uniq), np.int64)})
-        yield pd.DataFrame({"k": np.array([0], np.int64), "c": np.array([0], np.int64), "n": np.array([n], np.int64)})
+            u, c = np.unique(b["k"].to_numpy(dtype=np.int64), return_counts=True)
+            merged, inverse = np.unique(np.concatenate([keys, u]), return_inverse=True)
+            sums = np.bincount(inverse, weights=np.concatenate([counts, c]), minlength=len(merged)).astype(np.int64)
+            keys, counts = _prune(merged, sums, counters)
+        if len(keys):
+            yield pd.DataFrame({"k": keys, "c": counts})
 
     return summarise
 
@@ -92,16 +95,20 @@ def _misra_gries(counters: int):
 def heavy_hitters(df: DataFrame, key: str = "id", min_share: float = 0.01, error_share: float = 0.0005) -> DataFrame:
     """Keys holding at least ``min_share`` of rows, with counts within ``error_share`` of N.
 
-    One pass: each partition builds a Misra-Gries summary of at most
-    1/error_share counters, and the summaries are merged by a grouped sum. Each
-    merged count is at most N*error_share below the true count, so keys are
-    reported when their estimate reaches min_share - error_share.
+    Each partition builds a Misra-Gries summary of at most 1/error_share counters
+    in one pass over its rows, and the summaries are merged by a grouped sum, so
+    the shuffle carries summaries rather than one row per key. Each merged count
+    is at most N*error_share below the true count, so keys are reported when
+    their estimate reaches min_share - error_share of N, the row count.
     """
     counters = int(np.ceil(1.0 / error_share))
     rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
-    summ = rows.mapInPandas(_misra_gries(counters), "k long, c long, n long")
-    merged = summ.groupBy("k").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-    total = merged.agg(F.sum("n").alias("__total")).withColumn("__one", F.lit(1))
-    cand = merged.where(F.col("c") > 0).withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    thresh = F.lit(min_share - error_share) * F.col("__total")
-    return cand.where(F.col("c") >= thresh).select(F.col("k").alias(key), F.col("c").alias("approx_changes"))
+    summ = rows.mapInPandas(_misra_gries(counters), "k long, c long")
+    merged = summ.groupBy("k").agg(F.sum("c").alias("c"))
+    # N, the number of counted rows, enters the filter as a scalar subquery: a
+    # plain count over the key column, so the Python summary runs once.
+    total = rows.select(F.count(F.lit(1))).scalar()
+    thresh = F.lit(min_share - error_share) * total
+    return merged.where((F.col("c") > 0) & (F.col("c") >= thresh)).select(
+        F.col("k").alias(key), F.col("c").alias("approx_changes")
+    )
