@@ -11,7 +11,8 @@ cut into contiguous segments first:
    rows when values are spread evenly. Other keys keep segment 0. The number is
    a pure function of the row, so retried or recomputed tasks agree on it.
 3. Window functions run per (key, segment): one hash shuffle, and no task holds
-   more than about one segment of a key.
+   more than about one segment of a key. When no key is hot, this is the whole
+   job.
 4. For hot keys only, a small table summarises each segment (first and last
    row, maximum, last non-null value). Windows over that table, per key ordered
    by segment, give what flows in from neighbouring segments, and a join on
@@ -62,10 +63,13 @@ def _as_number(df: DataFrame, name: str) -> Column:
     return c.cast("bigint") if isinstance(t, (T.IntegralType, T.BooleanType)) else c.cast("double")
 
 
-def with_segments(df: DataFrame, group_cols: Sequence[str], first_order: str, segment_rows: int | None = None) -> DataFrame:
+def with_segments(
+    df: DataFrame, group_cols: Sequence[str], first_order: str, segment_rows: int | None = None
+) -> tuple[DataFrame, bool]:
     """Add ``__seg``: 0 for ordinary keys, a range-bucket of the first order column for hot keys.
 
     Rows of a hot key whose order value is null get segment -1, which sorts first.
+    Also returns whether any key is hot; when none is, every segment is 0.
     """
     limit = _segment_rows(df, segment_rows)
     o = "__o1"
@@ -86,13 +90,15 @@ def with_segments(df: DataFrame, group_cols: Sequence[str], first_order: str, se
     # are matched null-safely because a null key is a key like any other here.
     cond = [F.col(c).eqNullSafe(F.col(f"__h_{c}")) for c in group_cols]
     hot = stats.select(*[F.col(c).alias(f"__h_{c}") for c in group_cols], "__lo", "__width")
+    if hot.isEmpty():
+        return df.select("*", F.lit(0).cast("bigint").alias(SEG), F.lit(False).alias("__hot")), False
     joined = base.join(F.broadcast(hot), cond, "left")
     seg = (
         F.when(F.col("__width").isNull(), F.lit(0).cast("bigint"))
         .when(F.col(o).isNull(), F.lit(-1).cast("bigint"))
         .otherwise(F.floor((F.col(o) - F.col("__lo")) / F.col("__width")).cast("bigint"))
     )
-    return joined.select(*df.columns, seg.alias(SEG), F.col("__width").isNotNull().alias("__hot"))
+    return joined.select(*df.columns, seg.alias(SEG), F.col("__width").isNotNull().alias("__hot")), True
 
 
 def ordered_neighbors(
@@ -127,7 +133,7 @@ def ordered_neighbors(
         # to recompute than to write out.
         shared_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    seg = with_segments(df, group_cols, order_cols[0], segment_rows)
+    seg, any_hot = with_segments(df, group_cols, order_cols[0], segment_rows)
 
     part = [*group_cols, SEG]
     w = Window.partitionBy(*part).orderBy(*order_cols)
@@ -143,6 +149,20 @@ def ordered_neighbors(
         *[F.last(c, ignorenulls=True).over(prior).alias(f"prior_last_{c}") for c in prior_last_cols],
     )
 
+    if not any_hot:
+        # No key needs splitting: the windows per key are already exact.
+        first = F.col("__rn") == 1
+        last = F.col("__rn") == F.col("__cnt")
+        return local.select(
+            *df.columns,
+            *[F.col(f"prev_{c}") for c in prev_cols],
+            *[F.col(f"next_{c}") for c in next_cols],
+            *[F.col(f"prior_max_{c}") for c in prior_max_cols],
+            *[F.col(f"prior_last_{c}") for c in prior_last_cols],
+            (~first).alias("__has_prev"),
+            (~last).alias("__has_next"),
+        )
+
     # Per segment of a hot key: its edge rows and summaries, by partial aggregation.
     okey = F.struct(*[F.col(c) for c in order_cols])
     edge_cols = sorted(set(prev_cols) | set(next_cols))
