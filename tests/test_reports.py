@@ -253,3 +253,18 @@ def test_fanout_writes_every_decodable_message_once(spark, sf001):
     want = Counter(msg["topic"] for msg, _rec in _decode_topic(sf001, lambda t: latest.get(t, (0, None))[1]))
     got = {r["topic"]: r["rows"] for r in pipelines.fanout_topics_to_tables(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def test_hours_and_days_are_utc_in_any_session_zone(spark, sf0001):
+    from tidemark.plans import changelog_jobs, topic_jobs
+
+    base_hours = {tuple(r) for r in topic_jobs.message_throughput(spark, sf0001).collect()}
+    base_days = {tuple(r) for r in changelog_jobs.changelog_partitioned_by_day(spark, sf0001).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        hours = {tuple(r) for r in topic_jobs.message_throughput(spark, sf0001).collect()}
+        days = {tuple(r) for r in changelog_jobs.changelog_partitioned_by_day(spark, sf0001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert hours == base_hours
+    assert days == base_days

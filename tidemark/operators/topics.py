@@ -85,8 +85,9 @@ def offset_rewinds(commits: DataFrame) -> DataFrame:
 
 
 def hour_start(ts: Column | str = "timestamp") -> Column:
-    """A timestamp truncated to its hour (session time zone)."""
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+    """A timestamp floored to its UTC hour, whatever the session time zone."""
+    us = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))
 
 
 def message_throughput(df: DataFrame) -> DataFrame:
