@@ -225,7 +225,9 @@ SELECT m.topic, m.schema_id, m.messages, m.first_ts, m.last_ts,
 FROM m {_PICK_SUBJECT}"""
 
 MESSAGE_THROUGHPUT_SQL = f"""
-SELECT topic, "partition", date_trunc('hour', timestamp) AS hour_start, count(*) AS messages,
+SELECT topic, "partition",
+       to_timestamp((epoch_us(timestamp) - (((epoch_us(timestamp) % 3600000000) + 3600000000) % 3600000000)) // 1000000) AS hour_start,
+       count(*) AS messages,
        CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
        count(*) FILTER (WHERE value IS NULL) AS tombstones
 FROM ({_DISTINCT_POSITIONS}) GROUP BY ALL"""
