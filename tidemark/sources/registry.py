@@ -85,15 +85,15 @@ class Registry:
 def load_registry(df: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> Registry:
     """Collect a registry table, failing if it is unreadable or over ``max_rows``."""
     try:
-        rows = (
-            df.select("schema_id", "subject", "version", "schema_json")
-            .dropDuplicates(["schema_id", "subject", "version"])
-            .limit(max_rows + 1)
-            .collect()
-        )
+        rows = df.select("schema_id", "subject", "version", "schema_json").limit(max_rows + 1).collect()
     except Exception as e:
         raise RegistryError(f"schema registry is unreadable: {e}") from e
     if len(rows) > max_rows:
         raise RegistryError(f"schema registry has more than {max_rows} rows")
-    clean = [tuple(r) for r in rows if None not in tuple(r)]
-    return Registry.from_rows(clean)
+    # Rows equal in (subject, version) are copies; keep one of each.
+    clean = {}
+    for r in rows:
+        t = tuple(r)
+        if None not in t:
+            clean.setdefault((t[0], t[1], t[2]), t)
+    return Registry.from_rows(clean.values())
