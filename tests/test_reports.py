@@ -268,3 +268,25 @@ def test_hours_and_days_are_utc_in_any_session_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert hours == base_hours
     assert days == base_days
+
+
+def test_resume_latest_matches_python(spark, sf001, tmp_path):
+    from tidemark.plans import topic_jobs
+
+    group = "changelog-writer"
+    commits = pq.read_table(f"{sf001}/offset_commits.parquet").to_pylist()
+    msgs = [r for r in pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist() if r["topic"] == CUSTOMERS]
+    last = {}
+    for c in commits:
+        if c["group_id"] == group and c["topic"] == CUSTOMERS:
+            key = (c["commit_time"], c["committed_offset"])
+            if c["partition"] not in last or key > last[c["partition"]]:
+                last[c["partition"]] = key
+    highest = {}
+    for m in msgs:
+        highest[m["partition"]] = max(highest.get(m["partition"], -1), m["offset"])
+    start = {p: (last[p][1] if p in last else highest[p] + 1) for p in highest}
+    want = Counter((m["partition"], m["offset"]) for m in msgs if m["offset"] >= start[m["partition"]])
+    got = Counter((r["partition"], r["offset"]) for r in topic_jobs.topic_scan_resume(
+        spark, sf001, reset="latest", out=str(tmp_path / "resume")).collect())
+    assert got == want
