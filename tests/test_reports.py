@@ -290,3 +290,27 @@ def test_resume_latest_matches_python(spark, sf001, tmp_path):
     got = Counter((r["partition"], r["offset"]) for r in topic_jobs.topic_scan_resume(
         spark, sf001, reset="latest", out=str(tmp_path / "resume")).collect())
     assert got == want
+
+
+def test_registry_compatibility(spark, sf001):
+    from tidemark.operators.registry_checks import compatibility
+    from tidemark.plans import topic_jobs
+
+    got = {(r["subject"], r["version"]): (r["compatible"], r["reason"]) for r in topic_jobs.registry_compatibility_check(spark, sf001).collect()}
+    assert got[("dbserver1.inventory.customers-value", 2)] == (True, None)
+    # A made-up registry whose second version adds a field without default and retypes one.
+    v1 = '{"type": "record", "name": "V", "fields": [{"name": "id", "type": "int"}, {"name": "n", "type": "string"}]}'
+    v2 = '{"type": "record", "name": "V", "fields": [{"name": "id", "type": "long"}, {"name": "zip", "type": "string"}]}'
+    v3 = '{"type": "record", "name": "V", "fields": [{"name": "id", "type": "string"}]}'
+    reg = spark.createDataFrame([(1, "s", 1, v1), (2, "s", 2, v2), (3, "s", 3, v3)], "schema_id int, subject string, version int, schema_json string")
+    res = {r["version"]: (r["compatible"], r["reason"]) for r in compatibility(reg).collect()}
+    assert res == {2: (False, "zip"), 3: (False, "id")}
+
+
+def test_typed_rows_pass_through_when_clean(spark, sf001):
+    from tidemark.operators import rows
+
+    src = spark.read.parquet(f"{sf001}/changelog.parquet").dropna()
+    out = rows.typed_strict(src, rows.CHANGELOG_SCHEMA)
+    assert out.count() == src.count()
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "string", "string", "string", "string", "bigint", "bigint"]
