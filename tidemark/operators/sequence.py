@@ -35,6 +35,7 @@ from tidemark.session import shared_root
 SEG = "__seg"
 DEFAULT_SEGMENT_ROWS = 1_000_000
 SEGMENT_ROWS_CONF = "tidemark.sequence.segmentRows"
+MAX_COLLECTED_HOT_KEYS = 100_000
 
 
 CHECKPOINT_BYTES_CONF = "tidemark.sequence.checkpointBytes"
@@ -90,8 +91,13 @@ def with_segments(
     # are matched null-safely because a null key is a key like any other here.
     cond = [F.col(c).eqNullSafe(F.col(f"__h_{c}")) for c in group_cols]
     hot = stats.select(*[F.col(c).alias(f"__h_{c}") for c in group_cols], "__lo", "__width")
-    if hot.isEmpty():
+    # The statistics are computed once: collected when they are few (the usual
+    # case), otherwise broadcast from the DataFrame.
+    found = hot.limit(MAX_COLLECTED_HOT_KEYS + 1).collect()
+    if not found:
         return df.select("*", F.lit(0).cast("bigint").alias(SEG), F.lit(False).alias("__hot")), False
+    if len(found) <= MAX_COLLECTED_HOT_KEYS:
+        hot = df.sparkSession.createDataFrame(found, hot.schema)
     joined = base.join(F.broadcast(hot), cond, "left")
     seg = (
         F.when(F.col("__width").isNull(), F.lit(0).cast("bigint"))
