@@ -167,3 +167,25 @@ def test_encoder_on_made_up_rows(seed):
     for body in new[1]:
         if body is not None:
             reader(body, 5)
+
+
+# A made-up writer schema where id became a string and email a long: decoded into
+# the changelog shape, those values cannot fill their columns.
+DRIFTED = json.dumps({"type": "record", "name": "Value", "fields": [
+    {"name": "id", "type": "string"}, {"name": "first_name", "type": "string"},
+    {"name": "email", "type": ["null", "long"], "default": None}, {"name": "__lsn", "type": "long"},
+]})
+
+
+def test_mistyped_fields_are_reported_not_raised():
+    schemas = {**SCHEMAS, 11: DRIFTED}
+    body = avro.compile_writer(avro.parse_schema(DRIFTED))
+    msgs = [b"\x00\x00\x00\x00\x0b" + body(dict(id="x1", first_name="a", email=e, __lsn=5)) for e in (None, 7)]
+    values = pa.array(msgs + [b"\x00\x00\x00\x00\x07" + _wide_message(random.Random(1))[5:]], type=pa.binary())
+    ref, new = both(values, REFUSAL_RECORD, None, TABLE_COLUMNS, schemas)
+    assert same(ref, new)
+    rows = new.to_pylist()
+    assert rows[0]["id"] is None and rows[0]["__bad_type_field"] == "id" and rows[0]["first_name"] == "a"
+    assert rows[1]["__bad_type_field"] == "id" and rows[1]["email"] is None
+    ref, new = both(values, CUSTOMER_RECORD, None, None, schemas)
+    assert same(ref, new)

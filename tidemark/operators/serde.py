@@ -91,6 +91,35 @@ def _nested_to_arrow(schema):
 
 
 UNKNOWN_FIELD = "__unknown_field"
+BAD_TYPE_FIELD = "__bad_type_field"
+MARKER_FIELDS = (UNKNOWN_FIELD, BAD_TYPE_FIELD)
+
+
+def fits_spark_type(avro_type, spark_type: T.DataType) -> bool:
+    """Whether values of an Avro field type can fill a column of a Spark type."""
+    _nullable, inner = avro.nullable_inner(avro_type)
+    t, lt = inner["type"], inner.get("logicalType")
+    if t == "null":
+        return True
+    if isinstance(spark_type, T.LongType):
+        return t in ("int", "long") and lt is None
+    if isinstance(spark_type, T.IntegerType):
+        return t == "int" and lt is None
+    if isinstance(spark_type, (T.DoubleType, T.FloatType)):
+        return t in ("int", "long", "float", "double") and lt is None
+    if isinstance(spark_type, T.StringType):
+        return t in ("string", "enum")
+    if isinstance(spark_type, T.BinaryType):
+        return t in ("bytes", "fixed") and lt is None
+    if isinstance(spark_type, T.BooleanType):
+        return t == "boolean"
+    if isinstance(spark_type, T.DateType):
+        return t == "int" and lt == "date"
+    if isinstance(spark_type, T.TimestampType):
+        return t == "long" and lt in ("timestamp-millis", "timestamp-micros")
+    if isinstance(spark_type, T.DecimalType):
+        return lt == "decimal"
+    return True
 
 
 def make_decoder(schemas_by_id: dict[int, str], out_type: T.StructType, default_reader: int | None, allowed=None):
@@ -104,6 +133,7 @@ def make_decoder(schemas_by_id: dict[int, str], out_type: T.StructType, default_
     reader order) that holds a value and is not in ``allowed``.
     """
     names = [f.name for f in out_type.fields[2:]]
+    out_types = [f.dataType for f in out_type.fields[2:]]
     allowed = None if allowed is None else frozenset(allowed)
     parsed: dict[int, object] = {}
     plans: dict[tuple, object] = {}
@@ -122,15 +152,25 @@ def make_decoder(schemas_by_id: dict[int, str], out_type: T.StructType, default_
                 reader = avro.compile_reader(w, r)
                 rnames = avro.field_names(r) if r["type"] == "record" else []
                 convs = {f["name"]: _nested_to_arrow(f["type"]) for f in r.get("fields", [])}
-                index = [(rnames.index(n), convs.get(n)) if n in rnames else (-1, None) for n in names]
+                ftypes = {f["name"]: f["type"] for f in r.get("fields", [])}
+                index, mistyped = [], []
+                for n, t in zip(names, out_types):
+                    if n not in rnames or n in MARKER_FIELDS:
+                        index.append((-1, None))
+                    elif fits_spark_type(ftypes[n], t):
+                        index.append((rnames.index(n), convs.get(n)))
+                    else:
+                        index.append((-1, None))
+                        mistyped.append((rnames.index(n), n))
                 extra = [] if allowed is None else [(i, n) for i, n in enumerate(rnames) if n not in allowed]
-                plans[key] = (reader, index, extra)
+                plans[key] = (reader, index, extra, mistyped)
             except avro.AvroSchemaError:
                 plans[key] = None
         return plans[key]
 
     width = len(names)
     unknown_pos = names.index(UNKNOWN_FIELD) if UNKNOWN_FIELD in names else None
+    bad_type_pos = names.index(BAD_TYPE_FIELD) if BAD_TYPE_FIELD in names else None
 
     def decode(values: list, readers: list | None):
         errors, sids = [], []
@@ -157,6 +197,7 @@ def make_decoder(schemas_by_id: dict[int, str], out_type: T.StructType, default_
                             rec, _ = p[0](v, 5)
                             index = p[1]
                             extra = p[2]
+                            mistyped = p[3]
                         except (avro.AvroDataError, IndexError):
                             err = "bad_body"
             errors.append(err)
@@ -173,6 +214,8 @@ def make_decoder(schemas_by_id: dict[int, str], out_type: T.StructType, default_
                         c.append(conv(x) if conv is not None and x is not None else x)
                 if unknown_pos is not None:
                     cols[unknown_pos][-1] = next((nm for i, nm in extra if rec[i] is not None), None)
+                if bad_type_pos is not None:
+                    cols[bad_type_pos][-1] = next((nm for i, nm in mistyped if rec[i] is not None), None)
         return [errors, sids] + cols
 
     return decode
@@ -202,7 +245,7 @@ _PROMOTIONS = {
 }
 
 
-def _columnar_reader_map(writer, reader, names):
+def _columnar_reader_map(writer, reader, names, out_types):
     """For flat writer and reader records: per output name, where its values come from.
 
     Entries are ("writer", field name, reader logical type, writer nullable, reader nullable),
@@ -214,11 +257,16 @@ def _columnar_reader_map(writer, reader, names):
     if rfields is None:
         return None
     out = []
-    for n in names:
-        if n not in rfields:
+    for n, t in zip(names, out_types):
+        if n not in rfields or n in MARKER_FIELDS:
             out.append(("absent",))
             continue
         rf = rfields[n]
+        if not fits_spark_type(rf["type"], t):
+            if n not in wfields:
+                return None
+            out.append(("mistyped", n))
+            continue
         r_null, r_inner = avro.nullable_inner(rf["type"])
         if r_inner["type"] not in avro_columnar.FIXED_TYPES or (rf["type"]["type"] == "union" and not r_null):
             return None
@@ -265,7 +313,7 @@ def make_columnar_decoder(schemas_by_id: dict[int, str], out_type: T.StructType,
                 plans[key] = "bad"
                 return plans[key]
             fields = avro_columnar.writer_plan(w)
-            mapping = None if fields is None else _columnar_reader_map(w, r, names)
+            mapping = None if fields is None else _columnar_reader_map(w, r, names, [f.dataType for f in out_type.fields[2:]])
             if mapping is None:
                 plans[key] = None
                 return None
@@ -308,7 +356,7 @@ def make_columnar_decoder(schemas_by_id: dict[int, str], out_type: T.StructType,
         unknown = ~np.isin(sid, known) | ((rid != -1) & ~np.isin(rid, known))
         code[header[unknown[header]]] = 4
 
-        order, chunks, unknown_names = [], [[] for _ in names], []
+        order, chunks, unknown_names, bad_names = [], [[] for _ in names], [], []
         todo = np.nonzero(code == 0)[0]
         # Group rows by (writer id, reader id) with one 1-D key.
         group_key = (sid[todo] << 32) + (rid[todo] + 1)
@@ -348,6 +396,14 @@ def make_columnar_decoder(schemas_by_id: dict[int, str], out_type: T.StructType,
                     chunks[j].append(pa.array([m[1]] * len(sel), type=t))
                 else:
                     chunks[j].append(pa.nulls(len(sel), type=t))
+            mistyped = [m[1] for m in mapping if m[0] == "mistyped"]
+            first_bad = np.full(len(sel), None, dtype=object)
+            flagged = np.zeros(len(sel), dtype=bool)
+            for name in mistyped:
+                hit = cols[name].valid[sel] & ~flagged
+                first_bad[hit] = name
+                flagged |= hit
+            bad_names.append(first_bad)
             if allowed_set is not None:
                 first = np.full(len(sel), None, dtype=object)
                 named = np.zeros(len(sel), dtype=bool)
@@ -374,12 +430,14 @@ def make_columnar_decoder(schemas_by_id: dict[int, str], out_type: T.StructType,
                 kept = np.nonzero(keep)[0]
                 for j, t in enumerate(out_arrow):
                     chunks[j].append(pa.array([res[2 + j][k] for k in kept], type=t))
-                unknown_names.append(np.full(len(kept), None, dtype=object))
+                unknown_names.append(np.array([res[2 + names.index(UNKNOWN_FIELD)][k] for k in kept] if UNKNOWN_FIELD in names else [None] * len(kept), dtype=object))
+                bad_names.append(np.array([res[2 + names.index(BAD_TYPE_FIELD)][k] for k in kept] if BAD_TYPE_FIELD in names else [None] * len(kept), dtype=object))
         failed = np.nonzero(code != 0)[0]
         order.append(failed)
         for j, t in enumerate(out_arrow):
             chunks[j].append(pa.nulls(len(failed), type=t))
         unknown_names.append(np.full(len(failed), None, dtype=object))
+        bad_names.append(np.full(len(failed), None, dtype=object))
 
         idx = np.concatenate(order)
         perm = np.empty(n, dtype=np.int64)
@@ -389,6 +447,9 @@ def make_columnar_decoder(schemas_by_id: dict[int, str], out_type: T.StructType,
         if UNKNOWN_FIELD in names:
             j = names.index(UNKNOWN_FIELD)
             cols_out[j] = pa.array(np.concatenate(unknown_names)[perm].tolist(), type=out_arrow[j])
+        if BAD_TYPE_FIELD in names:
+            j = names.index(BAD_TYPE_FIELD)
+            cols_out[j] = pa.array(np.concatenate(bad_names)[perm].tolist(), type=out_arrow[j])
         errors = pa.array([_ERROR_LABELS[c] for c in code.tolist()], type=pa.string())
         sids = pa.array(sid, type=pa.int64(), mask=~has_sid).cast(pa.int32())
         return [errors, sids] + cols_out

@@ -189,22 +189,37 @@ def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 TABLE_COLUMNS = ("id", "first_name", "last_name", "email", "__op", "__source_ts_ms", "__lsn")
 REFUSAL_RECORD = T.StructType(
-    CUSTOMER_RECORD.fields + [T.StructField(serde.UNKNOWN_FIELD, T.StringType(), True)]
+    CUSTOMER_RECORD.fields
+    + [T.StructField(serde.UNKNOWN_FIELD, T.StringType(), True), T.StructField(serde.BAD_TYPE_FIELD, T.StringType(), True)]
 )
 
 
+def refusal_reason(decoded: str = "__d") -> F.Column:
+    """Why the changelog table refuses a decoded record, or null when it accepts it.
+
+    A field the table lacks that holds a value comes first ('unknown_field:<name>'),
+    then a table field whose value has another type ('bad_type:<name>').
+    """
+    unknown = F.col(f"{decoded}.{serde.UNKNOWN_FIELD}")
+    mistyped = F.col(f"{decoded}.{serde.BAD_TYPE_FIELD}")
+    return F.coalesce(
+        F.when(unknown.isNotNull(), F.concat(F.lit("unknown_field:"), unknown)),
+        F.when(mistyped.isNotNull(), F.concat(F.lit("bad_type:"), mistyped)),
+    )
+
+
 def decode_with_refusals(msgs: DataFrame, reg) -> DataFrame:
     """Decode values with their writer schemas and mark records the changelog table refuses.
 
-    A record is refused when it holds a value in a field the table lacks; the reason
-    names the first such field in writer order.
+    A record is refused when it holds a value in a field the table lacks (the reason
+    names the first such field in writer order) or a table field holds a value of
+    another type.
     """
     d = serde.decode(msgs, reg, REFUSAL_RECORD, out="__d", allowed=TABLE_COLUMNS)
     return d.where(F.col("__d.error").isNull()).select(
         *msgs.columns,
         *[F.col(f"__d.{c}").alias(c) for c in TABLE_COLUMNS],
-        F.when(F.col(f"__d.{serde.UNKNOWN_FIELD}").isNotNull(),
-               F.concat(F.lit("unknown_field:"), F.col(f"__d.{serde.UNKNOWN_FIELD}"))).alias("reason"),
+        refusal_reason("__d").alias("reason"),
     )
 
 
