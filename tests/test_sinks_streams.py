@@ -220,3 +220,30 @@ def test_continuous_trigger_returns_running_query(spark, sf0001, tmp_path):
     finally:
         q.stop()
     assert spark.read.parquet(str(tmp_path / "data")).count() == pq.read_table(f"{sf0001}/topic_messages.parquet").num_rows
+
+
+def test_tolerant_load_refuses_drifted_types(spark, tmp_path):
+    from test_avro_codec import VALUE_V1
+    from test_avro_columnar import DRIFTED
+    from tidemark.functions import avro
+
+    src = tmp_path / "landing"
+    spark.createDataFrame(
+        [(1, "dbserver1.inventory.customers-value", 1, VALUE_V1), (11, "dbserver1.inventory.customers-value", 2, DRIFTED)],
+        "schema_id int, subject string, version int, schema_json string",
+    ).withColumn("registered_at", F.current_timestamp()).write.parquet(str(src / "schema_registry.parquet"))
+    good = b"\x00\x00\x00\x00\x01" + avro.compile_writer(avro.parse_schema(VALUE_V1))(
+        dict(id=1, first_name="a", last_name="b", email="c", __source_ts_ms=5, __op="c", __lsn=9))
+    drifted = b"\x00\x00\x00\x00\x0b" + avro.compile_writer(avro.parse_schema(DRIFTED))(
+        dict(id="x", first_name="a", email=None, __lsn=10))
+    # Made-up relayed messages: one good, one written with a drifted schema, one corrupt.
+    spark.createDataFrame(
+        [("1", good), ("2", drifted), ("3", b"\x00\x00")], "message_id string, value binary"
+    ).withColumn("timestamp", F.current_timestamp()).write.parquet(str(src / "relayed_messages.parquet"))
+    out = str(tmp_path / "out")
+    table = pipelines.messages_to_changelog_tolerant(spark, str(src), out=out).collect()
+    assert [(r["id"], r["__lsn"]) for r in table] == [(1, 9)]
+    rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
+    assert [(r["message_id"], r["reason"]) for r in rejected] == [("2", "bad_type:id")]
+    metrics = spark.read.parquet(os.path.join(out, "metrics")).first()
+    assert (metrics["dropped"], metrics["decoded"]) == (1, 2)
