@@ -68,6 +68,7 @@ def test_route_and_validation(spark):
 
 
 def test_diff_of_made_up_versions(spark):
+    # Made-up table versions: an unchanged row, a trailing-space change, a delete and a create.
     cols = "id bigint, first_name string, last_name string, email string, phone string"
     old = spark.createDataFrame([(1, "a", "b", "c", None), (2, "x", "y", "z", None), (3, "p", "q", "r", "1")], cols)
     new = spark.createDataFrame([(1, "a", "b", "c", None), (2, "x", "y", "z ", None), (4, "n", "e", "w", None)], cols)
@@ -76,6 +77,7 @@ def test_diff_of_made_up_versions(spark):
 
 
 def test_diff_events_flatten_like_connector_envelopes(spark):
+    # Made-up table versions: one update, one delete, one create.
     cols = "id bigint, first_name string, last_name string, email string, phone string"
     old = spark.createDataFrame([(1, "a", "b", "c", None), (3, "p", "q", "r", "1")], cols)
     new = spark.createDataFrame([(1, "a", "B", "c", None), (4, "n", "e", "w", None)], cols)
