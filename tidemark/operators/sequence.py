@@ -43,8 +43,14 @@ DEFAULT_CHECKPOINT_BYTES = 1 << 30
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame's result, computed without running it."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Catalyst's size estimate of a DataFrame's result, computed without running it.
+
+    Sessions without a JVM gateway report 0, so nothing is checkpointed there.
+    """
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return 0
     return int(size if isinstance(size, int) else size.toString())
 
 

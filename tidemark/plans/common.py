@@ -77,7 +77,10 @@ def spread(df: DataFrame, input_bytes: int) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    try:
+        split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    except Exception:
+        split = 128 * 1024 * 1024
     if input_bytes < cores * split:
         return df.repartition(cores)
     return df

@@ -61,19 +61,34 @@ def local_path(path: str) -> str:
     return path
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for a path, or None without a JVM gateway."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    except Exception:
+        return None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists, on any file system Hadoop can reach (local paths otherwise)."""
+    hit = _hadoop_fs(spark, path)
+    if hit is None:
+        return os.path.exists(local_path(path))
+    fs, p = hit
     return bool(fs.exists(p))
 
 
 def path_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under a path (0 when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hit = _hadoop_fs(spark, path)
+    if hit is None:
+        local = local_path(path)
+        if os.path.isfile(local):
+            return os.path.getsize(local)
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _s, fs in os.walk(local) for f in fs)
+    fs, p = hit
     if not fs.exists(p):
         return 0
     return int(fs.getContentSummary(p).getLength())
