@@ -1,0 +1 @@
+"""Jobs: each takes the Spark session and the folder of landed tables and returns a DataFrame."""

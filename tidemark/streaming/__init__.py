@@ -1,0 +1 @@
+"""Structured Streaming runners and stateful streaming jobs."""
