@@ -247,3 +247,27 @@ def test_tolerant_load_refuses_drifted_types(spark, tmp_path):
     assert [(r["message_id"], r["reason"]) for r in rejected] == [("2", "bad_type:id")]
     metrics = spark.read.parquet(os.path.join(out, "metrics")).first()
     assert (metrics["dropped"], metrics["decoded"]) == (1, 2)
+
+
+def test_route_writes_one_folder_per_topic(spark, sf0001, tmp_path):
+    from tidemark.plans import envelopes
+
+    out = str(tmp_path / "routed")
+    rows = envelopes.route_envelopes(spark, sf0001, out=out).collect()
+    folders = sorted(d for d in os.listdir(local_path(out)) if d.startswith("topic="))
+    topics = sorted({r["topic"] for r in rows}, key=lambda t: (t is None, t or ""))
+    assert [f[len("topic="):] for f in folders if f != "topic=__HIVE_DEFAULT_PARTITION__"] == [t for t in topics if t is not None]
+
+
+def test_validation_splits_ok_and_quarantined_envelopes(spark, odd, tmp_path):
+    from tidemark.plans import envelopes
+
+    out = str(tmp_path / "validated")
+    status = envelopes.validate_envelopes(spark, odd, out=out)
+    counts = {r["status"]: r["count"] for r in status.groupBy("status").count().collect()}
+    ok = spark.read.parquet(os.path.join(out, "ok"))
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert ok.count() == counts.get("ok", 0)
+    assert quarantine.count() == sum(v for k, v in counts.items() if k != "ok")
+    assert {"key", "value", "status"} <= set(quarantine.columns)
+    assert "__deleted" not in ok.columns and {"__source_ts_ms", "__op", "__lsn"} <= set(ok.columns)
