@@ -271,3 +271,20 @@ def test_validation_splits_ok_and_quarantined_envelopes(spark, odd, tmp_path):
     assert quarantine.count() == sum(v for k, v in counts.items() if k != "ok")
     assert {"key", "value", "status"} <= set(quarantine.columns)
     assert "__deleted" not in ok.columns and {"__source_ts_ms", "__op", "__lsn"} <= set(ok.columns)
+
+
+def test_more_written_layouts(spark, sf0001, tmp_path):
+    days = str(tmp_path / "days")
+    changelog_jobs.changelog_partitioned_by_day(spark, sf0001, out=days)
+    assert any(d.startswith("day=") for d in os.listdir(local_path(days)))
+
+    merged = str(tmp_path / "merged")
+    first = _count(changelog_jobs.merge_changes_into_state(spark, sf0001, out=merged))
+    again = _count(changelog_jobs.merge_changes_into_state(spark, sf0001, out=merged))
+    assert first == again and sum(first.values()) > 0
+
+    diff = str(tmp_path / "diff")
+    records = pipelines.capture_diff_to_topic(spark, sf0001, out=diff).count()
+    published = spark.read.parquet(os.path.join(diff, "topics"))
+    assert published.count() == records
+    assert {r[0] for r in published.select("topic").distinct().collect()} == {"dbserver1.inventory.customers"}
