@@ -492,12 +492,12 @@ def decode_column(
     schemas = _ship_schemas(registry.schemas_by_id())
     per_row = reader_id_col is not None
 
+    compiled: dict = {}  # the decoder, built once per Python worker on first use
+
     def run(values: pa.Array, readers: pa.Array | None = None) -> pa.Array:
-        decode = run.__dict__.get("fn")
-        if decode is None:
-            decode = make_columnar_decoder(schemas(), out_type, reader_id, allowed)
-            run.fn = decode
-        cols = decode(values, readers)
+        if "decode" not in compiled:
+            compiled["decode"] = make_columnar_decoder(schemas(), out_type, reader_id, allowed)
+        cols = compiled["decode"](values, readers)
         return pa.StructArray.from_arrays(
             cols, fields=[pa.field(f.name, t) for f, t in zip(out_type.fields, arrow_types)]
         )
@@ -720,12 +720,12 @@ def encode_column(
     arrow_types = _out_arrow_types(ENCODED_TYPE)
     fields = list(fields)
 
+    compiled: dict = {}  # the encoder, built once per Python worker on first use
+
     def run(rows: pa.Array, vids: pa.Array, kids: pa.Array) -> pa.Array:
-        enc = run.__dict__.get("fn")
-        if enc is None:
-            enc = make_columnar_encoder(schemas(), tuple(key_fields))
-            run.fn = enc
-        cols = enc(rows, vids, kids)
+        if "encode" not in compiled:
+            compiled["encode"] = make_columnar_encoder(schemas(), tuple(key_fields))
+        cols = compiled["encode"](rows, vids, kids)
         return pa.StructArray.from_arrays(
             cols, fields=[pa.field(f.name, t) for f, t in zip(ENCODED_TYPE.fields, arrow_types)]
         )
