@@ -73,3 +73,36 @@ def test_dedup_within_watermark_drops_close_redeliveries(spark, tmp_path):
     # One of the two copies a second apart is kept; the copy two hours later arrives
     # after the key was forgotten and passes.
     assert got in ([(1, 0), (1, 7_200), (2, 2), (8, 3_700), (9, 3_600)], [(1, 1), (1, 7_200), (2, 2), (8, 3_700), (9, 3_600)])
+
+
+def test_streaming_state_folds_new_batches_across_runs(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from test_avro_codec import VALUE_V1
+    from tidemark.operators import serde
+    from tidemark.sources.registry import Registry
+
+    src = tmp_path / "landing"
+    reg = Registry.from_rows([(1, "dbserver1.inventory.customers-value", 1, VALUE_V1)])
+    spark.createDataFrame(list(reg.rows), "schema_id int, subject string, version int, schema_json string").withColumn(
+        "registered_at", F.current_timestamp()).write.parquet(str(src / "schema_registry.parquet"))
+    topic = str(src / "topic_messages.parquet")
+
+    def land(changes, first_offset):
+        # Made-up changes for ids 1 and 2, appended to the landed topic copy.
+        df = spark.createDataFrame(changes, "id long, email string, __op string, __lsn long").selectExpr(
+            "id", "'f' as first_name", "'l' as last_name", "email", "__op", "__lsn as __source_ts_ms", "__lsn")
+        enc = serde.encode(df, reg, ["id", "first_name", "last_name", "email", "__op", "__source_ts_ms", "__lsn"], 1, None)
+        enc.selectExpr("encoded.key as key", "encoded.value as value", "'dbserver1.inventory.customers' as topic",
+                       "0 as partition", f"__lsn + {first_offset} as offset", "current_timestamp() as timestamp"
+                       ).coalesce(1).write.mode("append").parquet(topic)
+
+    out = str(tmp_path / "state")
+    land([(1, "a", "c", 10), (2, "b", "c", 11)], 0)
+    first = sorted((r["id"], r["email"]) for r in jobs.streaming_current_state(spark, str(src), out=out).collect())
+    assert first == [(1, "a"), (2, "b")]
+    land([(1, "a2", "u", 20), (2, "b", "d", 21)], 100)
+    second = sorted((r["id"], r["email"], r["__lsn"]) for r in jobs.streaming_current_state(spark, str(src), out=out).collect())
+    assert second == [(1, "a2", 20)]
+    # A run with nothing new returns the same state.
+    assert sorted((r["id"], r["email"], r["__lsn"]) for r in jobs.streaming_current_state(spark, str(src), out=out).collect()) == second

@@ -31,8 +31,9 @@ def streaming_current_state(spark: SparkSession, folder: str, out: str | None =
 
     A streaming aggregation holds each id's winning record (greatest position;
     ties by op, partition, offset) in the state store; every micro-batch emits the
-    ids it changed, which are written to ``updates/batch_id=N``. The state table
-    is the newest update per id without deletes, written to ``state/`` at the end.
+    ids it changed, which are written to ``updates/batch_id=N``. At the end of a
+    run the new batches are folded into a compacted latest row per id, and the
+    state is that table without deletes.
     """
     t = Tables(spark, folder)
     out = out or run_dir(spark, "streaming_state")
@@ -47,12 +48,40 @@ def streaming_current_state(spark: SparkSession, folder: str, out: str | None =
         files.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), join(out, "updates"), ["batch_id"])
 
     streams.run_foreach_batch(agg, write_batch, join(out, "checkpoint"), output_mode="update")
-    updates = spark.read.parquet(join(out, "updates"))
-    latest = updates.groupBy("id").agg(F.max(F.struct("batch_id", "w")).alias("u"))
-    state = latest.select("id", "u.w.*").where(~F.coalesce(F.col("__op") == "d", F.lit(False)))
-    state = state.select("id", "first_name", "last_name", "email", "phone", F.col("lsn").alias("__lsn"))
-    state.write.mode("overwrite").parquet(join(out, "state"))
-    return spark.read.parquet(join(out, "state"))
+    latest = compact_latest(spark, join(out, "updates"), join(out, "latest"))
+    state = latest.where(~F.coalesce(F.col("w.__op") == "d", F.lit(False))).select(
+        "id", "w.first_name", "w.last_name", "w.email", "w.phone", F.col("w.lsn").alias("__lsn")
+    )
+    return state
+
+
+def compact_latest(spark: SparkSession, updates_path: str, latest_path: str) -> DataFrame:
+    """Fold new update batches into the compacted latest row per id (deletes kept).
+
+    The aggregation emits each changed id's winner so far, so an id's newest
+    emitted row is its current winner. ``latest/through_batch=N`` holds that row
+    per id for all batches up to N; a run reads the newest version plus the
+    update batches after N and writes the next version, so its cost follows the
+    number of ids and new updates, not the whole history.
+    """
+    if not path_exists(spark, updates_path):
+        return spark.createDataFrame([], "id long, batch_id long, w struct<lsn:long,rank:int,partition:int,offset:long,first_name:string,last_name:string,email:string,phone:string,__op:string>")
+    through = -1
+    previous = None
+    if path_exists(spark, latest_path):
+        versions = spark.read.parquet(latest_path).select("through_batch").distinct().collect()
+        if versions:
+            through = max(r[0] for r in versions)
+            previous = spark.read.parquet(latest_path).where(F.col("through_batch") == through).drop("through_batch")
+    updates = spark.read.parquet(updates_path)
+    newest = updates.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest <= through:
+        return previous
+    fresh = updates.where(F.col("batch_id") > through).select("id", "batch_id", "w")
+    rows = fresh if previous is None else previous.unionByName(fresh)
+    folded = rows.groupBy("id").agg(F.max(F.struct("batch_id", "w")).alias("u")).select("id", "u.batch_id", "u.w")
+    folded.write.mode("overwrite").parquet(join(latest_path, f"through_batch={newest}"))
+    return spark.read.parquet(latest_path).where(F.col("through_batch") == newest).drop("through_batch")
 
 
 def dedup_within_watermark(
