@@ -206,6 +206,16 @@ def test_window_files_stream_one_file_per_window_across_batches(spark, tmp_path)
         assert len([f for f in os.listdir(os.path.join(base, d)) if f.endswith(".txt")]) == 1
     lines = spark.read.text(base).count()
     assert lines == sum(j.count("\n") + 1 for j in back.select("json").toPandas()["json"])
+    # A later run adds a row to window [2 s, 4 s): that window is rewritten as one
+    # file holding the rows of both runs.
+    msgs.where("id = 5").withColumn("offset", F.lit(6).cast("long")).coalesce(1).write.mode("append").parquet(str(topic_dir))
+    again = pipelines.topic_to_window_files(spark, str(src), out=out, max_files_per_trigger=1)
+    assert again.count() == 7
+    files_2000 = [f for f in os.listdir(os.path.join(base, "window_start_ms=2000")) if f.endswith(".txt")]
+    assert len(files_2000) == 1
+    in_window = again.where("window_start = timestamp_millis(2000)").count()
+    text = spark.read.text(os.path.join(base, "window_start_ms=2000")).collect()
+    assert sum(1 for r in text if r[0].strip() == "{") == in_window
 
 
 def test_continuous_trigger_returns_running_query(spark, sf0001, tmp_path):
