@@ -70,3 +70,30 @@ def test_checkpointed_input_gives_the_same_rows(spark, sf001, tiny_segments):
     finally:
         spark.conf.unset(CHECKPOINT_BYTES_CONF)
     assert got == duck_rows(sf001, sql)
+
+
+@pytest.mark.parametrize("segment_rows", [37, 10_000])
+def test_operator_matches_plain_windows(spark, segment_rows):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.sequence import ordered_neighbors
+
+    # Made-up rows: key 'a' holds about 40% of them, some keys and values are null.
+    rnd = random.Random(7)
+    rows = [(rnd.choice(["a"] * 4 + ["b", "c", None]), i, rnd.choice([None, rnd.randint(0, 99)])) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, o int, v int")
+    got = ordered_neighbors(df, ["g"], ["o"], prev_cols=["v"], next_cols=["v"], prior_max_cols=["v"],
+                            prior_last_cols=["v"], segment_rows=segment_rows)
+    w = Window.partitionBy("g").orderBy("o")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select(
+        "*", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"),
+        F.max("v").over(before).alias("prior_max_v"), F.last("v", True).over(before).alias("prior_last_v"),
+        F.lag("o").over(w).isNotNull().alias("__has_prev"), F.lead("o").over(w).isNotNull().alias("__has_next"),
+    )
+    cols = ["g", "o", "v", "prev_v", "next_v", "prior_max_v", "prior_last_v", "__has_prev", "__has_next"]
+    key = lambda r: (r[0] is None, r[0] or "", r[1])
+    assert sorted(map(tuple, got.select(cols).collect()), key=key) == sorted(map(tuple, want.select(cols).collect()), key=key)
