@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.topics import hour_start
+from tidemark.session import shared_root
 
 
 def latency_ms(ts_col: str = "timestamp", source_ts_col: str = "__source_ts_ms"):
@@ -81,13 +82,20 @@ def _misra_gries(counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys = np.zeros(0, dtype=np.int64)
         counts = np.zeros(0, dtype=np.int64)
+        seen = 0
         for b in batches:
-            u, c = np.unique(b["k"].to_numpy(dtype=np.int64), return_counts=True)
+            k = b["k"].to_numpy(dtype=np.int64)
+            seen += len(k)
+            u, c = np.unique(k, return_counts=True)
             merged, inverse = np.unique(np.concatenate([keys, u]), return_inverse=True)
             sums = np.bincount(inverse, weights=np.concatenate([counts, c]), minlength=len(merged)).astype(np.int64)
             keys, counts = _prune(merged, sums, counters)
-        if len(keys):
-            yield pd.DataFrame({"k": keys, "c": counts})
+        if seen:
+            # The partition's row count travels under the null key, which no counted row has.
+            yield pd.DataFrame({
+                "k": pd.array([*keys.tolist(), None], dtype="Int64"),
+                "c": np.append(counts, seen).astype(np.int64),
+            })
 
     return summarise
 
@@ -95,20 +103,24 @@ def _misra_gries(counters: int):
 def heavy_hitters(df: DataFrame, key: str = "id", min_share: float = 0.01, error_share: float = 0.0005) -> DataFrame:
     """Keys holding at least ``min_share`` of rows, with counts within ``error_share`` of N.
 
-    Each partition builds a Misra-Gries summary of at most 1/error_share counters
-    in one pass over its rows, and the summaries are merged by a grouped sum, so
-    the shuffle carries summaries rather than one row per key. Each merged count
-    is at most N*error_share below the true count, so keys are reported when
-    their estimate reaches min_share - error_share of N, the row count.
+    One pass over the data: each partition builds a Misra-Gries summary of at most
+    1/error_share counters and counts its rows, and the summaries are merged by a
+    grouped sum, so the shuffle carries summaries rather than one row per key.
+    Each merged count is at most N*error_share below the true count, so keys are
+    reported when their estimate reaches min_share - error_share of N, the row
+    count.
     """
     counters = int(np.ceil(1.0 / error_share))
     rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("k"))
     summ = rows.mapInPandas(_misra_gries(counters), "k long, c long")
-    merged = summ.groupBy("k").agg(F.sum("c").alias("c"))
-    # N, the number of counted rows, enters the filter as a scalar subquery: a
-    # plain count over the key column, so the Python summary runs once.
-    total = rows.select(F.count(F.lit(1))).scalar()
-    thresh = F.lit(min_share - error_share) * total
-    return merged.where((F.col("c") > 0) & (F.col("c") >= thresh)).select(
+    # The merged summaries hold at most `counters` rows per input partition; they
+    # are written once with a reliable checkpoint so that reading N back does not
+    # run the pass over the data a second time.
+    shared_root(df.sparkSession)
+    merged = summ.groupBy("k").agg(F.sum("c").alias("c")).checkpoint(eager=True)
+    total_row = merged.where(F.col("k").isNull()).select("c").first()
+    total = 0 if total_row is None else int(total_row[0])
+    thresh = F.lit((min_share - error_share) * total)
+    return merged.where(F.col("k").isNotNull() & (F.col("c") > 0) & (F.col("c") >= thresh)).select(
         F.col("k").alias(key), F.col("c").alias("approx_changes")
     )
