@@ -155,3 +155,28 @@ def test_drop_job_counts_dropped_messages(spark, sf001):
     total = pq.read_table(f"{sf001}/relayed_messages.parquet").num_rows
     assert counts["decoded"] == kept
     assert counts["dropped"] + counts["decoded"] == total and counts["dropped"] > 0
+
+
+def test_key_value_decoding_nulls_and_bad_keys(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = tmp_path / "landing"
+    spark.createDataFrame(list(REGISTRY.rows), "schema_id int, subject string, version int, schema_json string").withColumn(
+        "registered_at", F.current_timestamp()).write.parquet(str(src / "schema_registry.parquet"))
+    key = b"\x00\x00\x00\x00\x02" + avro.compile_writer(avro.parse_schema(KEY_V1))({"id": 42})
+
+    def land(keys, name):
+        # Made-up topic rows: a framed key, a null key and possibly a corrupt key.
+        rows = [(k, framed(1, CREATE), "dbserver1.inventory.customers", 0, i) for i, k in enumerate(keys)]
+        spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long").withColumn(
+            "timestamp", F.current_timestamp()).write.parquet(str(tmp_path / name / "topic_messages.parquet"))
+        spark.read.parquet(str(src / "schema_registry.parquet")).write.parquet(str(tmp_path / name / "schema_registry.parquet"))
+        return str(tmp_path / name)
+
+    good = land([key, None], "good")
+    got = sorted((r["offset"], r["key_id"]) for r in decode_jobs.decode_key_value(spark, good).collect())
+    assert got == [(0, 42), (1, None)]
+    assert [r["key_id"] for r in decode_jobs.decode_key_value(spark, good, side="value").collect()] == [1, 1]
+    bad = land([key, b"\x00\x00\x00\x00\x02\xff"], "bad")
+    with pytest.raises(Exception, match="key does not decode"):
+        decode_jobs.decode_key_value(spark, bad).collect()
