@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    decontamination, language_id, quality_model, secret_scan, shingle_join, source_mixing, token_files,
+    decontamination, language_id, quality_model, repeated_bytes, secret_scan, shingle_join, source_mixing, token_files,
 )
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
@@ -91,3 +91,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its group of near copies: doc_id, group_id, links, copies."""
     return shingle_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is long repeated passages, and a digest of what is left."""
+    return repeated_bytes.without_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
