@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import run_dir
+
 ORDER = 3
 #: Training texts and bytes taken for each language at most.
 SAMPLE_TEXTS = 1_000
@@ -87,7 +89,10 @@ def _sample(labelled: DataFrame) -> DataFrame:
     A first cut by hash, at a rate from each language's count, leaves few candidates, so
     that ordering them stays small for a language of any size.
     """
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    # Written first, so that Spark knows this table is small and leaves the texts in place.
+    path = run_dir(labelled.sparkSession, "language_counts")
+    labelled.groupBy("lang").agg(F.count("*").alias("n")).write.parquet(path)
+    counts = labelled.sparkSession.read.parquet(path)
     keyed = labelled.withColumn("key", F.xxhash64("text"))
     rate = F.lit(4.0 * SAMPLE_TEXTS) / F.col("n")
     thinned = (keyed.join(counts, "lang")
