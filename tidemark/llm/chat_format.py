@@ -63,6 +63,10 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(known.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
+def _message(get, role: str, text: str):
+    return lambda x: _turn(get(x, role), get(x, text))
+
+
 def _mapped(record: Column, layout: list[tuple[str, ...]]) -> Column:
     """The declarative mapping as an expression: an array of turns."""
     get = lambda value, path: F.try_variant_get(value, f"$.{path}", "string")
@@ -74,7 +78,7 @@ def _mapped(record: Column, layout: list[tuple[str, ...]]) -> Column:
             parts.append(F.array(_turn(get(record, step[1]), get(record, step[2]))))
         else:
             listed = F.try_variant_get(record, f"$.{step[0]}", "array<variant>")
-            parts.append(F.transform(listed, lambda x, s=step: _turn(get(x, s[1]), get(x, s[2]))))
+            parts.append(F.transform(listed, _message(get, step[1], step[2])))
     return F.concat(*parts)
 
 

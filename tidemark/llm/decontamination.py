@@ -88,19 +88,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= SPAN)
 
     def likely(mask: int) -> Column:
-        def test(at: Column) -> Column:
-            seed = _seed(F.col("words"), at, mask)
-            return F.getbit(F.get(F.col("table"), _slot(seed).cast("int")), _bit(seed)) == 1
-        return F.transform(F.filter(_starts(F.col("words")), test), lambda at: F.struct(F.lit(mask).alias("mask"), at.alias("at")))
-
+        # Each seed is made once and then only looked up.
+        seeds = F.transform(_starts(F.col("words")), lambda at: _seed(F.col("words"), at, mask))
+        known = lambda seed: F.getbit(F.get(F.col("table"), _slot(seed).cast("int")), _bit(seed)) == 1
+        found = F.transform(seeds, lambda seed, at: F.when(
+            known(seed), F.struct(F.lit(mask).alias("mask"), at.alias("at"), seed.alias("seed"))))
+        return F.filter(found, lambda x: x.isNotNull())
+
+    part, before = _context(F.col("words"), F.col("hit.at"))
     hits = (hashed.withColumn("table", table)
             .select("doc_id", "words", F.explode(F.concat(*[likely(k) for k in range(len(MASKS))])).alias("hit"))
-            .select("doc_id", "words", "hit.mask", "hit.at"))
-    seed = F.when(F.col("mask") == 0, _seed(F.col("words"), F.col("at"), 0))
-    for k in range(1, len(MASKS)):
-        seed = seed.when(F.col("mask") == k, _seed(F.col("words"), F.col("at"), k))
-    part, before = _context(F.col("words"), F.col("at"))
-    hits = hits.select("doc_id", "at", "mask", seed.alias("seed"), part.alias("part"), before.alias("before"))
+            .select("doc_id", "hit.at", "hit.mask", "hit.seed", part.alias("part"), before.alias("before")))
 
     # Both contexts are cut to begin at the same aligned word; missing words at the end don't agree.
     shift = F.least("before", "item_before")

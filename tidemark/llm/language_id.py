@@ -30,8 +30,8 @@ SAMPLE_TEXTS = 1_000
 SAMPLE_BYTES = 1_000_000
 PIECE_CHARS = 1 << 20
 UNKNOWN = "und"
-#: Bits a byte beyond which a text is in none of the learned languages.
-FOREIGN_BITS = 5.0
+#: A text that costs more than its plain bytes is in none of the learned languages.
+FOREIGN_BITS = 8.0
 _LETTER = re.compile(r"[^\W\d_]")
 
 

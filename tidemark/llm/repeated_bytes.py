@@ -32,8 +32,8 @@ from tidemark.session import run_dir
 
 LENGTH = 400
 ANCHOR = 32
-#: Different contexts of one anchor that are put into one transform.
-TOGETHER = 1_000
+#: Different contexts of one anchor that are put into one transform: about a third of a block.
+TOGETHER = 250
 #: Bytes of contexts in one transform, about.
 BLOCK_BYTES = 500_000
 _DOC = "struct<doc_id: bigint, text_key: bigint>"
