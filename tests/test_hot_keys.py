@@ -1,4 +1,4 @@
-"""Ordered per-key jobs give the same rows when hot keys are split into many segments."""
+"""Ordered per-key jobs give the same rows when keys are split over many ranges."""
 
 import pytest
 from pyspark.sql import Row
@@ -6,7 +6,7 @@ from pyspark.sql import Row
 from helpers import diff, duck_rows, spark_rows
 from tidemark.operators import changelog as cl
 from tidemark.operators import topics
-from tidemark.operators.sequence import SEGMENT_ROWS_CONF
+from tidemark.operators.sequence import RANGE, in_ranges
 from tidemark.plans.reference_sql import CHECKED_JOBS
 
 SEQUENCE_JOBS = ["version_history", "recreated_keys", "lsn_order_violations", "offset_gaps",
@@ -14,21 +14,22 @@ SEQUENCE_JOBS = ["version_history", "recreated_keys", "lsn_order_violations", "o
 
 
 @pytest.fixture()
-def tiny_segments(spark):
-    spark.conf.set(SEGMENT_ROWS_CONF, "40")
+def many_ranges(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
     yield
-    spark.conf.unset(SEGMENT_ROWS_CONF)
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.mark.parametrize("name", SEQUENCE_JOBS)
-def test_split_hot_keys_match_reference(spark, sf001, tiny_segments, name):
+def test_split_hot_keys_match_reference(spark, sf001, many_ranges, name):
     job, sql = CHECKED_JOBS[name]
     got = spark_rows(job(spark, sf001))
     want = duck_rows(sf001, sql)
     assert got == want, diff(got, want)
 
 
-def test_late_messages_with_short_delay(spark, sf001, tiny_segments):
+def test_late_messages_with_short_delay(spark, sf001, many_ranges):
     from tidemark.plans.topic_jobs import LATE_MESSAGES_SQL, late_messages
 
     got = spark_rows(late_messages(spark, sf001, delay_ms=5_000))
@@ -52,7 +53,7 @@ def test_lsn_order_violations_on_made_up_rows(spark):
     assert got == [(1, 30, 200, 300), (1, 50, 310, 400)]
 
 
-def test_offset_gaps_on_made_up_rows(spark, tiny_segments):
+def test_offset_gaps_on_made_up_rows(spark, many_ranges):
     # Made-up positions with gaps 3-4 and 7-9 in partition 0, and a repeated row.
     pos = [0, 1, 2, 5, 6, 10, 10] + list(range(100, 200))
     rows = [Row(topic="t", partition=0, offset=o) for o in pos] + [Row(topic="t", partition=1, offset=7)]
@@ -60,20 +61,14 @@ def test_offset_gaps_on_made_up_rows(spark, tiny_segments):
     assert got == [("t", 0, 3, 4, 2), ("t", 0, 7, 9, 3), ("t", 0, 11, 99, 89)]
 
 
-def test_checkpointed_input_gives_the_same_rows(spark, sf001, tiny_segments):
-    from tidemark.operators.sequence import CHECKPOINT_BYTES_CONF
+def test_an_outlying_position_does_not_unbalance_ranges(spark, many_ranges):
+    # Made-up positions: one key, evenly spaced but for a single far one.
+    df = spark.range(20_000).selectExpr("'k' AS g", "if(id = 19999, 1000000000000, id) AS o")
+    sizes = [r["count"] for r in in_ranges(df, ["g", "o"]).groupBy(RANGE).count().collect()]
+    assert max(sizes) <= 2 * 20_000 / 40
 
-    job, sql = CHECKED_JOBS["version_history"]
-    spark.conf.set(CHECKPOINT_BYTES_CONF, "0")
-    try:
-        got = spark_rows(job(spark, sf001))
-    finally:
-        spark.conf.unset(CHECKPOINT_BYTES_CONF)
-    assert got == duck_rows(sf001, sql)
 
-
-@pytest.mark.parametrize("segment_rows", [37, 10_000])
-def test_operator_matches_plain_windows(spark, segment_rows):
+def test_operator_matches_plain_windows(spark, many_ranges):
     import random
 
     from pyspark.sql import Window
@@ -86,7 +81,7 @@ def test_operator_matches_plain_windows(spark, segment_rows):
     rows = [(rnd.choice(["a"] * 4 + ["b", "c", None]), i, rnd.choice([None, rnd.randint(0, 99)])) for i in range(1500)]
     df = spark.createDataFrame(rows, "g string, o int, v int")
     got = ordered_neighbors(df, ["g"], ["o"], prev_cols=["v"], next_cols=["v"], prior_max_cols=["v"],
-                            prior_last_cols=["v"], segment_rows=segment_rows)
+                            prior_last_cols=["v"])
     w = Window.partitionBy("g").orderBy("o")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     want = df.select(

@@ -139,8 +139,7 @@ def test_encode_job_round_trips(spark, sf001):
     assert errors["null_field"] == required_null
 
 
-def test_large_registry_travels_as_broadcast(spark, messages, monkeypatch):
-    monkeypatch.setattr(serde, "INLINE_SCHEMA_BYTES", 10)
+def test_registry_travels_as_broadcast(spark, messages):
     out = serde.decode_annotate(messages, REGISTRY, record_without("phone"), reader_id=1)
     got = {r["name"]: r["error"] for r in out.collect()}
     assert got == {n: e for n, _v, e in CASES}

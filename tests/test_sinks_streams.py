@@ -298,3 +298,35 @@ def test_more_written_layouts(spark, sf0001, tmp_path):
     published = spark.read.parquet(os.path.join(diff, "topics"))
     assert published.count() == records
     assert {r[0] for r in published.select("topic").distinct().collect()} == {"dbserver1.inventory.customers"}
+
+
+def test_published_records_load_completely(spark, sf0001, tmp_path):
+    """Every captured record reaches the dead-letter load's table or its dead letters."""
+    from tidemark.plans import pipelines
+
+    captured = pipelines.capture_to_topic(spark, sf0001, out=str(tmp_path / "capture"))
+    topics_path = str(tmp_path / "capture" / "topics")
+    published = spark.read.parquet(topics_path)
+    assert published.select("topic", "partition", "offset").distinct().count() == captured.count()
+    landing = tmp_path / "landing"
+    published.write.parquet(str(landing / "topic_messages.parquet"))
+    spark.read.parquet(f"{sf0001}/schema_registry.parquet").write.parquet(str(landing / "schema_registry.parquet"))
+    out = str(tmp_path / "load")
+    loaded = pipelines.topic_to_changelog_dead_letter(spark, str(landing), out=out).count()
+    dead = spark.read.schema("offset long").parquet(f"{out}/dead_letter").count()
+    assert loaded + dead == published.where("topic = 'dbserver1.inventory.customers' AND value IS NOT NULL").count()
+
+
+def test_resume_repeats_an_uncommitted_first_batch(spark, sf0001, tmp_path):
+    """A planned but uncommitted first batch begins at the saved positions again."""
+    import shutil
+
+    from tidemark.plans import topic_jobs
+
+    first = topic_jobs.topic_scan_resume(spark, sf0001, out=str(tmp_path / "a"))
+    expected = sorted((r["partition"], r["offset"]) for r in first.collect())
+    # What a crash before the first commit leaves: the plan of the batch and the start positions.
+    shutil.copytree(tmp_path / "a" / "checkpoint", tmp_path / "b" / "checkpoint", ignore=shutil.ignore_patterns("commits"))
+    shutil.copytree(tmp_path / "a" / "start", tmp_path / "b" / "start")
+    again = topic_jobs.topic_scan_resume(spark, sf0001, out=str(tmp_path / "b"))
+    assert sorted((r["partition"], r["offset"]) for r in again.collect()) == expected

@@ -1,22 +1,16 @@
 """Ordered per-key operations (previous row, next row, running max) that tolerate hot keys.
 
 ``Window.partitionBy(key)`` puts every row of a key into one task, so one key that
-holds a third of the data would stall a job on one executor. Here hot keys are
-cut into contiguous segments first:
-
-1. One aggregation per key gives its row count and the range of its first order
-   column. Keys with more than ``segment_rows`` rows are hot.
-2. A hot key's rows get a segment number from their first order value: equal
-   widths of that range, sized so that a segment holds about ``segment_rows``
-   rows when values are spread evenly. Other keys keep segment 0. The number is
-   a pure function of the row, so retried or recomputed tasks agree on it.
-3. Window functions run per (key, segment): one hash shuffle, and no task holds
-   more than about one segment of a key. When no key is hot, this is the whole
-   job.
-4. For hot keys only, a small table summarises each segment (first and last
-   row, maximum, last non-null value). Windows over that table, per key ordered
-   by segment, give what flows in from neighbouring segments, and a join on
-   (key, segment) applies it to the edge rows.
+holds a third of the data would stall a job on one executor. Here all rows are cut
+into ranges of similar row counts, whatever their keys:
+
+1. A range shuffle over the key and the order columns takes its boundaries from a
+   sample of the rows, so a busy key spans many ranges and small keys share one. The
+   ranges are written once, which fixes each row's range for all later steps.
+2. Window functions run per (range, key), so no task holds more than a range of a key.
+3. Only the first and the last key of a range can go on in its neighbours. For these,
+   at most two for each range, a summary (first and last row, maximum, last non-null
+   value) gives what flows in from the ranges before and after.
 
 Equal order values keep an arbitrary but fixed order, so callers make the order
 columns unique within a key where that matters.
@@ -26,91 +20,24 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tidemark.session import shared_root
-
-SEG = "__seg"
-DEFAULT_SEGMENT_ROWS = 1_000_000
-SEGMENT_ROWS_CONF = "tidemark.sequence.segmentRows"
-MAX_COLLECTED_HOT_KEYS = 100_000
-
-
-CHECKPOINT_BYTES_CONF = "tidemark.sequence.checkpointBytes"
-DEFAULT_CHECKPOINT_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame's result, computed without running it.
-
-    Sessions without a JVM gateway report 0, so nothing is checkpointed there.
-    """
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except Exception:
-        return 0
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def _segment_rows(df: DataFrame, segment_rows: int | None) -> int:
-    if segment_rows:
-        return int(segment_rows)
-    return int(df.sparkSession.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
 
+from tidemark.session import run_dir
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    t = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(t, T.TimestampType) or isinstance(t, T.TimestampNTZType):
-        return F.unix_micros(c.cast("timestamp"))
-    if isinstance(t, T.DateType):
-        return F.unix_date(c).cast("bigint")
-    return c.cast("bigint") if isinstance(t, (T.IntegralType, T.BooleanType)) else c.cast("double")
+RANGE = "__range"
 
 
-def with_segments(
-    df: DataFrame, group_cols: Sequence[str], first_order: str, segment_rows: int | None = None
-) -> tuple[DataFrame, bool]:
-    """Add ``__seg``: 0 for ordinary keys, a range-bucket of the first order column for hot keys.
+def in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` in order of ``columns``, cut into ranges of similar row counts numbered by ``__range``.
 
-    Rows of a hot key whose order value is null get segment -1, which sorts first.
-    Also returns whether any key is hot; when none is, every segment is 0.
+    There are as many ranges as the session has shuffle partitions.
     """
-    limit = _segment_rows(df, segment_rows)
-    o = "__o1"
-    base = df.withColumn(o, _as_number(df, first_order))
-    stats = (
-        base.groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(o).alias("__lo"), F.max(o).alias("__hi"))
-        .where(F.col("__n") > F.lit(limit))
-        .select(
-            *group_cols,
-            "__lo",
-            F.greatest(
-                F.lit(1.0), (F.col("__hi") - F.col("__lo") + F.lit(1)).cast("double") * F.lit(float(limit)) / F.col("__n")
-            ).alias("__width"),
-        )
-    )
-    # At most (rows / segment_rows) keys can be hot, so this side is small; keys
-    # are matched null-safely because a null key is a key like any other here.
-    cond = [F.col(c).eqNullSafe(F.col(f"__h_{c}")) for c in group_cols]
-    hot = stats.select(*[F.col(c).alias(f"__h_{c}") for c in group_cols], "__lo", "__width")
-    # The statistics are computed once: collected when they are few (the usual
-    # case), otherwise broadcast from the DataFrame.
-    found = hot.limit(MAX_COLLECTED_HOT_KEYS + 1).collect()
-    if not found:
-        return df.select("*", F.lit(0).cast("bigint").alias(SEG), F.lit(False).alias("__hot")), False
-    if len(found) <= MAX_COLLECTED_HOT_KEYS:
-        hot = df.sparkSession.createDataFrame(found, hot.schema)
-    joined = base.join(F.broadcast(hot), cond, "left")
-    seg = (
-        F.when(F.col("__width").isNull(), F.lit(0).cast("bigint"))
-        .when(F.col(o).isNull(), F.lit(-1).cast("bigint"))
-        .otherwise(F.floor((F.col(o) - F.col("__lo")) / F.col("__width")).cast("bigint"))
-    )
-    return joined.select(*df.columns, seg.alias(SEG), F.col("__width").isNotNull().alias("__hot")), True
+    spark = df.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = run_dir(spark, "ranges")
+    df.repartitionByRange(ranges, *columns).withColumn(RANGE, F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ordered_neighbors(
@@ -121,8 +48,6 @@ def ordered_neighbors(
     next_cols: Sequence[str] = (),
     prior_max_cols: Sequence[str] = (),
     prior_last_cols: Sequence[str] = (),
-    segment_rows: int | None = None,
-    materialize: bool | None = None,
 ) -> DataFrame:
     """Add neighbour columns computed in (group, order) order within each group.
 
@@ -134,24 +59,13 @@ def ordered_neighbors(
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    if materialize is None:
-        materialize = estimated_bytes(df) > int(
-            df.sparkSession.conf.get(CHECKPOINT_BYTES_CONF, str(DEFAULT_CHECKPOINT_BYTES))
-        )
-    if materialize:
-        # The input is read three times below (key statistics, windows, segment
-        # summaries); a reliable checkpoint in the cluster's checkpoint folder
-        # computes it once and survives lost executors. Small inputs are cheaper
-        # to recompute than to write out.
-        shared_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    seg, any_hot = with_segments(df, group_cols, order_cols[0], segment_rows)
-
-    part = [*group_cols, SEG]
+    ranged = in_ranges(df, [*group_cols, *order_cols])
+
+    part = [*group_cols, RANGE]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = seg.select(
+    local = ranged.select(
         "*",
         F.row_number().over(w).alias("__rn"),
         F.count(F.lit(1)).over(whole).alias("__cnt"),
@@ -161,21 +75,10 @@ def ordered_neighbors(
         *[F.last(c, ignorenulls=True).over(prior).alias(f"prior_last_{c}") for c in prior_last_cols],
     )
 
-    if not any_hot:
-        # No key needs splitting: the windows per key are already exact.
-        first = F.col("__rn") == 1
-        last = F.col("__rn") == F.col("__cnt")
-        return local.select(
-            *df.columns,
-            *[F.col(f"prev_{c}") for c in prev_cols],
-            *[F.col(f"next_{c}") for c in next_cols],
-            *[F.col(f"prior_max_{c}") for c in prior_max_cols],
-            *[F.col(f"prior_last_{c}") for c in prior_last_cols],
-            (~first).alias("__has_prev"),
-            (~last).alias("__has_next"),
-        )
-
-    # Per segment of a hot key: its edge rows and summaries, by partial aggregation.
+    # The outer keys of each range; their table has one row for each range.
+    key = F.struct(*[F.col(c) for c in group_cols])
+    outer = ranged.groupBy(RANGE).agg(F.min(key).alias("__low"), F.max(key).alias("__high"))
+    edges = ranged.join(F.broadcast(outer), RANGE).where(key.eqNullSafe(F.col("__low")) | key.eqNullSafe(F.col("__high")))
     okey = F.struct(*[F.col(c) for c in order_cols])
     edge_cols = sorted(set(prev_cols) | set(next_cols))
     aggs = [F.min(okey).alias("__omin")]
@@ -187,14 +90,14 @@ def ordered_neighbors(
         F.max(F.when(F.col(c).isNotNull(), F.struct(okey.alias("__ord"), F.col(c).alias("v")))).alias(f"__plastnn_{c}")
         for c in prior_last_cols
     ]
-    pieces = seg.where(F.col("__hot")).groupBy(*part).agg(*aggs)
+    pieces = edges.groupBy(*part).agg(*aggs)
 
-    pw = Window.partitionBy(*group_cols).orderBy(SEG)
+    pw = Window.partitionBy(*group_cols).orderBy(RANGE)
     pprior = pw.rowsBetween(Window.unboundedPreceding, -1)
     carries = pieces.select(
         *part,
-        F.lag(SEG).over(pw).isNotNull().alias("__carry_has_prev"),
-        F.lead(SEG).over(pw).isNotNull().alias("__carry_has_next"),
+        F.lag(RANGE).over(pw).isNotNull().alias("__carry_has_prev"),
+        F.lead(RANGE).over(pw).isNotNull().alias("__carry_has_next"),
         *[F.lag(F.col("__last")[c]).over(pw).alias(f"__carry_prev_{c}") for c in prev_cols],
         *[F.lead(F.col("__first")[c]).over(pw).alias(f"__carry_next_{c}") for c in next_cols],
         *[F.max(f"__pmax_{c}").over(pprior).alias(f"__carry_max_{c}") for c in prior_max_cols],
@@ -203,7 +106,7 @@ def ordered_neighbors(
 
     cond = [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in part]
     renamed = carries.select(*[F.col(c).alias(f"__c_{c}") for c in part], *[c for c in carries.columns if c not in part])
-    # Carries have one row per segment of a hot key: at most rows / segment_rows.
+    # At most two rows for each range.
     joined = local.join(F.broadcast(renamed), cond, "left")
     first = F.col("__rn") == 1
     last = F.col("__rn") == F.col("__cnt")

@@ -221,17 +221,11 @@ def make_decoder(schemas_by_id: dict[int, str], out_type: T.StructType, default_
     return decode
 
 
-INLINE_SCHEMA_BYTES = 256 * 1024
-
-
 def _ship_schemas(schemas: dict[int, str]):
     """A zero-argument getter for the id-to-schema map inside tasks.
 
-    Small registries travel inside the UDF closure; large ones as a broadcast
-    variable, which each executor fetches once instead of once per task.
+    The map is a broadcast variable, which each executor fetches once.
     """
-    if sum(len(v) for v in schemas.values()) <= INLINE_SCHEMA_BYTES:
-        return lambda: schemas
     from pyspark import SparkContext
 
     shared = SparkContext._active_spark_context.broadcast(schemas)

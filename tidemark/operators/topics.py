@@ -92,18 +92,19 @@ def hour_start(ts: Column | str = "timestamp") -> Column:
 
 def message_throughput(df: DataFrame) -> DataFrame:
     """Messages, bytes and tombstones per topic, partition and hour."""
-    rows = dedupe_positions(df)
     size = F.coalesce(F.length("key"), F.lit(0)) + F.coalesce(F.length("value"), F.lit(0))
+    # Copies are removed from the lengths, so message bodies are never shuffled.
+    rows = dedupe_positions(df.select(*POSITION, "timestamp", size.alias("size"), F.col("value").isNull().alias("empty")))
     return rows.groupBy("topic", "partition", hour_start().alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(size.cast("bigint")).alias("bytes"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+        F.sum(F.col("size").cast("bigint")).alias("bytes"),
+        F.count(F.when(F.col("empty"), 1)).alias("tombstones"),
     )
 
 
 def late_messages(df: DataFrame, delay_ms: int = 60_000) -> DataFrame:
     """Messages more than ``delay_ms`` behind the latest timestamp at lower offsets."""
-    rows = dedupe_positions(df).select(*POSITION, "timestamp")
+    rows = dedupe_positions(df.select(*POSITION, "timestamp"))
     nb = ordered_neighbors(rows, ["topic", "partition"], ["offset"], prior_max_cols=["timestamp"])
     lateness = (F.unix_micros(F.col("prior_max_timestamp")) - F.unix_micros(F.col("timestamp"))) / 1000
     out = nb.withColumn("lateness_ms", F.floor(lateness).cast("bigint"))
@@ -122,8 +123,8 @@ def producer_retry_duplicates(df: DataFrame) -> DataFrame:
 
 
 def compact(df: DataFrame) -> DataFrame:
-    """What a log-compacted topic keeps: the latest record per key; tombstoned keys go."""
-    rows = dedupe_positions(df).where(F.col("key").isNotNull())
+    """What a log-compacted topic keeps: the latest record per key; tombstoned keys go. Copies cannot change it."""
+    rows = df.where(F.col("key").isNotNull())
     last = rows.groupBy("topic", "partition", "key").agg(F.max(F.struct("offset", "value", "timestamp")).alias("__l"))
     return last.where(F.col("__l.value").isNotNull()).select(
         "key", F.col("__l.value").alias("value"), "topic", "partition",
@@ -176,7 +177,7 @@ def schema_resolve(df: DataFrame, registry_df: DataFrame) -> DataFrame:
 
 def schema_usage(df: DataFrame, registry_df: DataFrame) -> DataFrame:
     """Messages and time span per topic and writer schema id."""
-    rows = dedupe_positions(df).select("topic", "timestamp", frame_schema_id("value").alias("schema_id"))
+    rows = dedupe_positions(df.select(*POSITION, "timestamp", frame_schema_id("value").alias("schema_id")))
     g = rows.groupBy("topic", "schema_id").agg(
         F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
     )

@@ -179,13 +179,13 @@ def windowed_text_sink(
         rows.as_json(df, CHANGELOG_FIELDS, pretty=False).alias("line"),
     )
     out = out or run_dir(spark, "window_files")
-    files.write_window_files(lines.where(F.col("window_start").isNotNull()), join(out, "windows"), "window_start", "line")
+    files.write_window_files(lines.where(F.col("window_start").isNotNull()), join(out, "windows"), "window_start", "line", replace=True)
     seen = Observation("rows_without_time")
     untimed = lines.where(F.col("window_start").isNull()).observe(seen, F.count(F.lit(1)).alias("rows"))
     # Rows without a time share one file; repartition keeps the scan and formatting parallel.
-    untimed.select("line").repartition(1).write.mode("append").text(join(out, "no_window"))
+    untimed.select("line").repartition(1).write.mode("overwrite").text(join(out, "no_window"))
     missing = seen.get.get("rows", 0)
-    spark.createDataFrame([(int(missing),)], "rows_without_time bigint").coalesce(1).write.mode("append").parquet(join(out, "summary"))
+    spark.createDataFrame([(int(missing),)], "rows_without_time bigint").coalesce(1).write.mode("overwrite").parquet(join(out, "summary"))
     timed = spark.read.text(join(out, "windows")).select(F.col("window_start").cast("bigint").alias("window_start"), F.col("value").alias("line"))
     untimed_back = spark.read.text(join(out, "no_window")).select(F.lit(None).cast("bigint").alias("window_start"), F.col("value").alias("line"))
     return timed.unionByName(untimed_back)

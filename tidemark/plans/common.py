@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sources.registry import Registry, load_registry
-from tidemark.session import path_bytes
 from tidemark.sources.tables import read_table, table_path
 
 CUSTOMERS_TOPIC = "dbserver1.inventory.customers"
@@ -53,10 +52,6 @@ class Tables:
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
-    def size(self, name: str) -> int:
-        """Bytes on disk of a landed table."""
-        return path_bytes(self.spark, self.path(name))
-
     def registry(self) -> Registry:
         if self._registry is None:
             self._registry = load_registry(self.table("schema_registry"))
@@ -66,26 +61,6 @@ class Tables:
         return self.registry().to_dataframe(self.spark)
 
 
-def spread(df: DataFrame, input_bytes: int) -> DataFrame:
-    """Give a CPU-heavy Python stage at least one task per core when the input is small.
-
-    A small input (less than one split per core) may arrive as a single partition,
-    for example one Parquet row group, and adaptive execution merges small shuffle
-    partitions; such input is redistributed round-robin, which costs little
-    because it is small. Larger inputs keep their partitioning and pay nothing.
-    The decision uses the input's size on disk, so nothing is executed to make it.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
-    except Exception:
-        split = 128 * 1024 * 1024
-    if input_bytes < cores * split:
-        return df.repartition(cores)
-    return df
-
-
 def midpoint(df: DataFrame, col: str, num: int = 1, den: int = 2) -> int | None:
     """A position num/den of the way between a column's smallest and greatest value."""
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()

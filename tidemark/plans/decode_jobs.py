@@ -19,7 +19,6 @@ from tidemark.plans.common import (
     VALUE_SUFFIX,
     Tables,
     record_without,
-    spread,
 )
 from tidemark.sources.tables import read_messages, read_topic
 from tidemark.session import join, run_dir
@@ -37,7 +36,7 @@ def _topic(t: Tables, topic: str | None) -> DataFrame:
 def encode_changelog(spark: SparkSession, folder: str, value_schema_id: int = 1, key_schema_id: int = 2) -> DataFrame:
     """Changelog rows as framed Avro key and value; rows that cannot be written get an error."""
     t = Tables(spark, folder)
-    rows = spread(t.table("changelog").select(*CHANGELOG_FIELDS), t.size("changelog"))
+    rows = t.table("changelog").select(*CHANGELOG_FIELDS)
     enc = serde.encode(rows, t.registry(), CHANGELOG_FIELDS, value_schema_id, key_schema_id)
     return enc.select("id", "__lsn", "encoded.key", "encoded.value", "encoded.error")
 
@@ -47,7 +46,7 @@ def decode_strict(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TOPIC
     t = Tables(spark, folder)
     reg = t.registry()
     fields = _reader_fields(reg, reader_id)
-    msgs = spread(_topic(t, topic).select(*POSITION, "value"), t.size("topic_messages"))
+    msgs = _topic(t, topic).select(*POSITION, "value")
     return serde.decode_strict(msgs, reg, fields, reader_id=reader_id).drop("value")
 
 
@@ -68,7 +67,7 @@ def decode_drop(spark: SparkSession, folder: str, observation=None) -> DataFrame
     t = Tables(spark, folder)
     reg = t.registry()
     reader = reg.latest_id(CUSTOMERS_TOPIC + VALUE_SUFFIX)
-    msgs = spread(read_messages(spark, t.path("relayed_messages")), t.size("relayed_messages"))
+    msgs = read_messages(spark, t.path("relayed_messages"))
     return serde.decode_drop(
         msgs, reg, CUSTOMER_RECORD, reader_id=reader, observe_name=observation or "decode_drop"
     ).drop("value")
@@ -77,7 +76,7 @@ def decode_drop(spark: SparkSession, folder: str, observation=None) -> DataFrame
 def decode_annotate(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TOPIC, reader_id: int = 1) -> DataFrame:
     """Every message with its raw value, an error label and the decoded fields."""
     t = Tables(spark, folder)
-    msgs = spread(_topic(t, topic).select(*POSITION, "value"), t.size("topic_messages"))
+    msgs = _topic(t, topic).select(*POSITION, "value")
     return serde.decode_annotate(msgs, t.registry(), record_without("phone"), reader_id=reader_id)
 
 
@@ -89,7 +88,7 @@ def decode_key_value(spark: SparkSession, folder: str, topic: str = CUSTOMERS_TO
     if side not in ("key", "value"):
         raise ValueError("side must be 'key' or 'value'")
     t = Tables(spark, folder)
-    msgs = spread(_topic(t, topic).select(*POSITION, side), t.size("topic_messages"))
+    msgs = _topic(t, topic).select(*POSITION, side)
     d = serde.decode(msgs, t.registry(), ID_ONLY, value_col=side, out="__d")
     bad = F.col(side).isNotNull() & F.col("__d.error").isNotNull()
     msg = F.concat(F.lit(f"{side} does not decode ("), F.col("__d.error"), F.lit(") at "),
@@ -103,7 +102,7 @@ def decode_mixed_schema_versions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     reg = t.registry()
     reader = reg.latest_id(CUSTOMERS_TOPIC + VALUE_SUFFIX)
-    msgs = spread(_topic(t, CUSTOMERS_TOPIC).select(*POSITION, "value"), t.size("topic_messages"))
+    msgs = _topic(t, CUSTOMERS_TOPIC).select(*POSITION, "value")
     d = serde.decode(msgs, reg, CUSTOMER_RECORD, reader_id=reader, out="__d")
     return d.where(F.col("__d.error").isNull()).select(
         *POSITION, F.col("__d.schema_id").alias("schema_id"), *[F.col(f"__d.{f.name}").alias(f.name) for f in CUSTOMER_RECORD.fields]
@@ -129,7 +128,7 @@ def decode_orders_topic(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     reg = t.registry()
     reader = reg.latest_id(ORDERS_TOPIC + VALUE_SUFFIX)
-    msgs = spread(_topic(t, ORDERS_TOPIC).select(*POSITION, "value"), t.size("topic_messages"))
+    msgs = _topic(t, ORDERS_TOPIC).select(*POSITION, "value")
     return serde.decode_drop(msgs, reg, ORDER_RECORD, reader_id=reader).drop("value")
 
 
@@ -148,9 +147,9 @@ def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per topic, partition and decoding error kind (decoded messages not counted)."""
     t = Tables(spark, folder)
     reg = t.registry()
-    msgs = spread(topics.dedupe_positions(_topic(t, None)).select(*POSITION, "value"), t.size("topic_messages"))
+    msgs = _topic(t, None).select(*POSITION, "value")
     d = serde.decode(msgs, reg, NO_FIELDS, reader_id_col=_reader_by_topic(reg), out="__d")
-    errs = d.where(F.col("__d.error").isNotNull()).select("topic", "partition", F.col("__d.error").alias("error"))
+    errs = topics.dedupe_positions(d.where(F.col("__d.error").isNotNull()).select(*POSITION, F.col("__d.error").alias("error")))
     return errs.groupBy("topic", "partition", "error").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -158,7 +157,7 @@ def key_value_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Customer messages whose key is missing, undecodable or names another row than the value."""
     t = Tables(spark, folder)
     reg = t.registry()
-    msgs = spread(topics.dedupe_positions(_topic(t, CUSTOMERS_TOPIC)).select(*POSITION, "key", "value"), t.size("topic_messages"))
+    msgs = _topic(t, CUSTOMERS_TOPIC).select(*POSITION, "key", "value")
     d = serde.decode(msgs, reg, ID_ONLY, value_col="value", out="__v")
     d = d.where(F.col("__v.error").isNull())
     d = serde.decode(d, reg, ID_ONLY, value_col="key", out="__k")
@@ -168,13 +167,14 @@ def key_value_consistency(spark: SparkSession, folder: str) -> DataFrame:
         .when(~F.col("__k.id").eqNullSafe(F.col("__v.id")), F.lit("mismatch"))
     )
     out = d.select(*POSITION, F.col("__k.id").alias("key_id"), F.col("__v.id").alias("value_id"), status.alias("status"))
-    return out.where(F.col("status").isNotNull())
+    return topics.dedupe_positions(out.where(F.col("status").isNotNull()))
 
 
 def _decoded_source_times(t: Tables) -> DataFrame:
-    msgs = spread(topics.dedupe_positions(_topic(t, CUSTOMERS_TOPIC)).select(*POSITION, "timestamp", "value"), t.size("topic_messages"))
+    msgs = _topic(t, CUSTOMERS_TOPIC).select(*POSITION, "timestamp", "value")
     d = serde.decode(msgs, t.registry(), TS_ONLY, out="__d")
-    return d.where(F.col("__d.error").isNull()).select("timestamp", F.col("__d.__source_ts_ms").alias("__source_ts_ms"))
+    times = d.where(F.col("__d.error").isNull()).select(*POSITION, "timestamp", F.col("__d.__source_ts_ms").alias("__source_ts_ms"))
+    return topics.dedupe_positions(times).select("timestamp", "__source_ts_ms")
 
 
 def replication_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +230,7 @@ def rejected_rows_sink(spark: SparkSession, folder: str, out: str | None = None)
     the decoded messages.
     """
     t = Tables(spark, folder)
-    msgs = spread(read_messages(spark, t.path("relayed_messages")), t.size("relayed_messages"))
+    msgs = read_messages(spark, t.path("relayed_messages"))
     decoded = decode_with_refusals(msgs, t.registry()).drop("value")
     out = out or run_dir(spark, "rejected_rows")
     decoded.persist()
@@ -256,7 +256,7 @@ def load_completeness_check(spark: SparkSession, folder: str) -> DataFrame:
     reg = t.registry()
     reader = reg.latest_id(CUSTOMERS_TOPIC + VALUE_SUFFIX)
     keys = ["id", "__lsn", "__op"]
-    msgs = spread(topics.dedupe_positions(_topic(t, CUSTOMERS_TOPIC)).select("value"), t.size("topic_messages"))
+    msgs = _topic(t, CUSTOMERS_TOPIC).select("value")
     fields = T.StructType([f for f in CUSTOMER_RECORD.fields if f.name in keys])
     d = serde.decode(msgs, reg, fields, reader_id=reader, out="__d")
     topic_side = d.where(F.col("__d.error").isNull()).select(*[F.col(f"__d.{k}").alias(k) for k in keys]).distinct()

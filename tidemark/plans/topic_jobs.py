@@ -9,7 +9,7 @@ from tidemark.operators import rows, topics
 from tidemark.plans.common import CUSTOMERS_TOPIC, Tables
 from tidemark.sinks import files
 from tidemark.sources.tables import TOPIC_COLUMNS, read_messages, read_topic
-from tidemark.session import join, path_exists, run_dir
+from tidemark.session import join, run_dir
 from tidemark.streaming import streams
 
 
@@ -43,12 +43,9 @@ def topic_scan_resume(
     out = out or run_dir(spark, "topic_scan_resume")
     checkpoint = join(out, "checkpoint")
     src = read_topic(spark, t.path("topic_messages"), topic, streaming=True)
-    if not path_exists(spark, join(checkpoint, "offsets")):
-        commits = t.table("offset_commits").where((F.col("group_id") == group) & (F.col("topic") == topic))
-        starts = streams.start_positions(_topic(spark, folder, topic), commits, reset)
-        src = src.join(F.broadcast(starts), ["topic", "partition"], "inner").where(
-            F.col("offset") >= F.col("start_offset")
-        ).select(*TOPIC_COLUMNS)
+    commits = t.table("offset_commits").where((F.col("group_id") == group) & (F.col("topic") == topic))
+    src = streams.from_saved_start(
+        src, join(out, "start"), lambda: streams.start_positions(_topic(spark, folder, topic), commits, reset))
     streams.run_to_files(src, join(out, "data"), checkpoint)
     return spark.read.parquet(join(out, "data")).select(*TOPIC_COLUMNS)
 

@@ -2,9 +2,8 @@
 
 A registry holds one row per registered schema version, so its size is bounded by
 how many schemas people register, not by how much data flows. Loading it collects
-the rows to the driver (checked against a row limit) so that decode and encode
-tasks can ship the schemas with their UDFs (inside the closure, or as a broadcast
-variable when the schema texts are large). Lookups by id and by subject
+the rows to the driver so that decode and encode tasks get the schemas as a
+broadcast variable. Lookups by id and by subject
 and version read the same rows, so both always return the same schema text.
 """
 
@@ -15,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-MAX_REGISTRY_ROWS = 100_000
-
 REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("schema_id", T.IntegerType(), False),
@@ -82,14 +79,12 @@ class Registry:
         return spark.createDataFrame(list(self.rows), REGISTRY_SCHEMA)
 
 
-def load_registry(df: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> Registry:
-    """Collect a registry table, failing if it is unreadable or over ``max_rows``."""
+def load_registry(df: DataFrame) -> Registry:
+    """Collect a registry table, failing if it is unreadable."""
     try:
-        rows = df.select("schema_id", "subject", "version", "schema_json").limit(max_rows + 1).collect()
+        rows = df.select("schema_id", "subject", "version", "schema_json").collect()
     except Exception as e:
         raise RegistryError(f"schema registry is unreadable: {e}") from e
-    if len(rows) > max_rows:
-        raise RegistryError(f"schema registry has more than {max_rows} rows")
     # Rows equal in (subject, version) are copies; keep one of each.
     clean = {}
     for r in rows:

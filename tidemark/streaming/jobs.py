@@ -37,7 +37,8 @@ def streaming_current_state(spark: SparkSession, folder: str, out: str | None =
     """
     t = Tables(spark, folder)
     out = out or run_dir(spark, "streaming_state")
-    decoded = _decoded_customer_stream(t).where(F.col("id").isNotNull() & F.col("__lsn").isNotNull())
+    # Copies of a message cannot change an id's winner, so no positions are remembered.
+    decoded = _decoded_customer_stream(t, dedupe=False).where(F.col("id").isNotNull() & F.col("__lsn").isNotNull())
     win = F.struct(
         F.col("__lsn").alias("lsn"), op_rank().alias("rank"), F.col("partition").alias("partition"),
         F.col("offset").alias("offset"), *[F.col(c).alias(c) for c in ("first_name", "last_name", "email", "phone", "__op")],
@@ -87,18 +88,39 @@ def compact_latest(spark: SparkSession, updates_path: str, latest_path: str) ->
 def dedup_within_watermark(
     spark: SparkSession, folder: str, delay: str = "10 minutes", out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Drop redelivered change events (same id, position and op) within a watermark delay.
+    """Drop redelivered change events (same id, position and op) within a delay.
 
-    Event time is the message timestamp; a redelivery that arrives later than the
-    delay after the first copy is no longer remembered and passes through.
+    Each micro-batch keeps one of its copies of an event and drops events that earlier
+    batches put out less than ``delay`` before or after it in message time. No event is
+    dropped for being late, and nothing is held but the output itself, of which only
+    that stretch of time is read.
     """
     t = Tables(spark, folder)
     out = out or run_dir(spark, "dedup_watermark")
     decoded = _decoded_customer_stream(t, dedupe=False, max_files_per_trigger=max_files_per_trigger).where(F.col("id").isNotNull())
-    deduped = decoded.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["id", "__lsn", "__op"])
     cols = ["topic", "partition", "offset", "timestamp", *[f.name for f in CUSTOMER_RECORD.fields]]
-    streams.run_to_files(deduped.select(*cols), join(out, "data"), join(out, "checkpoint"))
-    return spark.read.parquet(join(out, "data"))
+    event = ["id", "__lsn", "__op"]
+    data, width = join(out, "data"), F.expr(f"INTERVAL {delay}")
+    shape = T.StructType([*decoded.select(*cols).schema.fields, T.StructField("batch_id", T.LongType())])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("timestamp", "topic", "partition", "offset", *[c for c in cols[4:] if c not in event])).alias("first")
+        stored = join(out, "batches", str(batch_id))
+        batch.groupBy(*event).agg(first).select(*event, "first.*").select(*cols).write.mode("overwrite").parquet(stored)
+        fresh = spark.read.schema(shape).parquet(stored).drop("batch_id")
+        if path_exists(spark, data):
+            span = fresh.agg((F.min("timestamp") - width).alias("a"), (F.max("timestamp") + width).alias("b")).first()
+            seen = spark.read.schema(shape).parquet(data).where((F.col("batch_id") < batch_id) & F.col("timestamp").between(span["a"], span["b"]))
+            seen = seen.select(F.col("timestamp").alias("_at"), *[F.col(c).alias(f"_{c}") for c in event])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in event]
+            near = F.col("timestamp").between(F.col("_at") - width, F.col("_at") + width)
+            fresh = fresh.join(seen, [*same, near], "left_anti")
+        files.overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), data, ["batch_id"])
+
+    streams.run_foreach_batch(decoded.select(*cols), write_batch, join(out, "checkpoint"))
+    if not path_exists(spark, data):
+        return spark.createDataFrame([], decoded.select(*cols).schema)
+    return spark.read.schema(shape).parquet(data).select(*cols)
 
 
 CHANGELOG_STREAM_SCHEMA = T.StructType(

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.session import join, path_exists
+
 
 def await_done(query: StreamingQuery) -> None:
     """Wait for an availableNow query; re-raise its failure."""
@@ -92,6 +94,22 @@ def start_positions(messages: DataFrame, commits: DataFrame | None = None, reset
     return j.select("topic", "partition", F.coalesce(F.col("__c.committed_offset"), fallback).alias("start_offset"))
 
 
+def from_saved_start(stream: DataFrame, path: str, starts: Callable[[], DataFrame]) -> DataFrame:
+    """The stream from the start positions under ``path``, which the first run takes from ``starts``.
+
+    They are saved before the stream starts and hold for every run, so a first micro-batch
+    that is planned but not committed begins at the same positions when it is run again.
+    Partitions that appear later are read whole.
+    """
+    spark = stream.sparkSession
+    if not path_exists(spark, join(path, "_SUCCESS")):
+        starts().write.mode("overwrite").parquet(path)
+    saved = spark.read.parquet(path)
+    return stream.join(F.broadcast(saved), ["topic", "partition"], "left").where(
+        F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+    ).select(*stream.columns)
+
+
 def resume_from_commits(messages: DataFrame, commits: DataFrame, reset: str = "earliest") -> DataFrame:
     """Messages at or after each partition's start position.
 
