@@ -43,13 +43,11 @@ _SCALE = 1 << 12
 
 def _in_window(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each byte how often it occurs in the ``width`` bytes that end, and that begin, with it."""
-    order = np.argsort(data, kind="stable")
-    # Places of equal bytes lie together in ascending order.
-    keys = (data[order].astype(np.int64) << 40) | order
-    rank = np.arange(len(data))
-    ending, beginning = np.empty(len(data), np.int64), np.empty(len(data), np.int64)
-    ending[order] = rank - np.searchsorted(keys, keys - width + 1) + 1
-    beginning[order] = np.searchsorted(keys, keys + width - 1, side="right") - rank
+    ending, beginning = np.ones(len(data), np.uint8), np.ones(len(data), np.uint8)
+    for k in range(1, min(width, len(data))):
+        same = (data[k:] == data[:-k]).view(np.uint8)
+        ending[k:] += same
+        beginning[:-k] += same
     return ending, beginning
 
 
@@ -105,8 +103,13 @@ def fingerprints(column: pa.Array) -> list[str]:
     sizes = np.diff(offsets)
     hashes = SpanHash(data)
     long = sizes >= SHORT_TEXT
-    found = [_features(data, offsets, hashes, WINDOW, REACH, long),
-             _features(data, offsets, hashes, SHORT_WINDOW, 0, ~long & (sizes >= SHORT_WINDOW))]
+    found = [_features(data, offsets, hashes, WINDOW, REACH, long)]
+    short = np.flatnonzero(~long & (sizes >= SHORT_WINDOW))
+    if len(short):
+        own = data[np.repeat(~long & (sizes >= SHORT_WINDOW), sizes)]
+        edges = np.concatenate([[0], np.cumsum(sizes[short])])
+        feature, doc = _features(own, edges, SpanHash(own), SHORT_WINDOW, 0, np.ones(len(short), bool))
+        found.append((feature, short[doc]))
     tiny = np.flatnonzero((sizes > 0) & (sizes < SHORT_WINDOW))
     found.append((hashes.spans(offsets[tiny], offsets[tiny + 1]), tiny))
     feature, doc = (np.concatenate(x) for x in zip(*found))
