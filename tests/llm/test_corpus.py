@@ -193,12 +193,33 @@ def test_quality_model_prefers_trusted_text(frame):
     found = {r["doc_id"]: r for r in quality_model.judged(docs, frame([(i,) for i in range(60)], "doc_id long")).collect()}
     assert not found[900]["keep"] and sum(found[i]["keep"] for i in range(80)) >= 78
     assert not found[901]["keep"] and found[902]["keep"] and found[902]["perplexity"] is None
-
-
-def test_gram_costs_are_shares(frame):
-    model = quality_model.fit(frame([(prose(i, 50), "en") for i in range(30)], "text string, lang string")).toPandas()
-    shares = np.exp2(-quality_model.dense(model)["en"].astype(float)).reshape(-1, 32).sum(axis=1)
-    assert np.allclose(shares, 1, atol=1e-3)
+    assert quality_model.judged(frame([], DOCS), frame([], "doc_id long")).count() == 0
+
+
+def plain_perplexity(text, rows):
+    """Cost of each symbol by looking up one order after another."""
+    share = {(r["size"], r["gram"]): r["p"] for r in rows if r["p"] is not None}
+    rest = {(r["size"], r["gram"]): r["rest"] for r in rows if r["p"] is None}
+    data = np.frombuffer(text.encode(), np.uint8)
+    bits = 0
+    for gram in quality_model._grams(data, np.array([0, len(data)])).tolist():
+        p = 1 / 32
+        for size in range(1, quality_model.ORDER + 1):
+            part = gram & ((1 << 5 * size) - 1)
+            p = share.get((size, part), 0) + rest.get((size, part >> 5), 1) * p
+        bits -= math.log2(p)
+    return 2 ** (bits / len(data))
+
+
+def test_perplexities_match_plain_lookups(frame, monkeypatch):
+    monkeypatch.setattr(quality_model, "TOGETHER", 3)
+    model = quality_model.fit(frame([(prose(i, 50, lang), lang) for i in range(30) for lang in SYLLABLES], "text string, lang string")).cache()
+    rows = [r for r in odd_rows() if r[3] in SYLLABLES] + [(50 + i, prose(i + 20, 30, "de"), "a", "en") for i in range(9)]
+    found = sorted((r["doc_id"], r["perplexity"] or 0) for r in quality_model.perplexities(frame(rows, DOCS), model).collect())
+    known = {lang: [r for r in model.collect() if r["lang"] == lang] for lang in SYLLABLES}
+    expected = sorted((i, plain_perplexity(t, known[lang]) if t else 0) for i, t, _, lang in rows)
+    assert [i for i, _ in found] == [i for i, _ in expected]
+    assert np.allclose([p for _, p in found], [p for _, p in expected], rtol=1e-4)
 
 
 def test_languages_are_told_apart(spark, frame):

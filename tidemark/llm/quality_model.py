@@ -1,11 +1,14 @@
 """Judge documents by how well a language model of trusted text predicts them.
 
-The model is an interpolated modified Kneser-Ney model of characters, four long. Every
-byte is folded into one of 32 symbols first (letters without case, white space, digits,
-punctuation, and the bytes of other letters by their value), so a language has at most
-2^20 different grams: that bounds what a task holds and what is sent to it, however large
-the corpus. Counts cover all trusted text. Context totals, discounts and lower orders come
-from joins and groupings of the counts by gram.
+The model is an interpolated modified Kneser-Ney model of characters, five long. Every byte
+is folded into one of 32 symbols first: letters without case, white space, digits,
+punctuation, and the bytes of other letters by their value. Counts cover all trusted text.
+Context totals, discounts and lower orders come from joins and groupings of the counts.
+
+Documents meet the counts in shards. A shard holds all grams whose predicted symbol follows
+certain three symbols, so it can price them alone; only the shares of the three lowest orders
+(2^15 for a language) are sent to every task. Each document sends every shard the grams it
+holds with their numbers, packed with those of its neighbours, and gets back a sum of bits.
 
 A document's perplexity is compared with a quantile of the perplexities of trusted
 documents in the same language, with a margin.
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +33,20 @@ from tidemark.llm.id_joins import join_ids
 from tidemark.llm.text_bytes import joined, pieces
 from tidemark.session import run_dir
 
-ORDER = 4
+ORDER = 5
 SYMBOL_BITS = 5
+#: The lowest orders, which every task holds.
+LOW_ORDER = 3
+#: Parts of the 2^15 contexts of three symbols, 2^4; a task prices one at a time (2^21 grams).
+SHARD_BITS = 4
+#: Tasks that may share the documents of one shard and language.
+SPREAD = 8
+#: Documents whose grams are packed together; their numbers take a byte.
+TOGETHER = 256
+#: An odd factor, which deals contexts evenly to shards, and its inverse modulo 2^15.
+_DEAL = 20077
+_DEAL_INVERSE = pow(_DEAL, -1, 1 << 15)
+_LOCAL_BITS = 25 - SHARD_BITS
 QUANTILE = 0.995
 MARGIN = 1.05
 
@@ -46,7 +62,7 @@ def _symbols() -> np.ndarray:
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each byte's symbol with the three before it; before a text stands white space."""
+    """Each byte's symbol with the ones before it; before a text stands white space."""
     symbols = _symbols()[data]
     grams = symbols.copy()
     starts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -61,20 +77,15 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for part in pieces(batch, "text"):
             data, offsets = joined(part["text"])
             grams = _grams(data, offsets)
             langs = part["lang"].to_pylist()
-            for lang in set(langs):
-                mine = np.repeat(np.array([x == lang for x in langs]), np.diff(offsets))
-                held = counts.setdefault(lang, np.zeros(1 << (SYMBOL_BITS * ORDER), np.int64))
-                held += np.bincount(grams[mine], minlength=len(held))
-    for lang, held in counts.items():
-        seen = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(held[seen])], names=["lang", "gram", "n"])
+            for lang in sorted(set(langs)):
+                seen, n = np.unique(grams[np.repeat(np.array([x == lang for x in langs]), np.diff(offsets))], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
 
 
 def fit(trusted: DataFrame) -> DataFrame:
@@ -110,12 +121,12 @@ def fit(trusted: DataFrame) -> DataFrame:
     return model
 
 
-def dense(model: pd.DataFrame) -> dict[str, np.ndarray]:
-    """For each language the cost in bits of all 2^20 grams."""
-    costs = {}
+def low_shares(model: pd.DataFrame) -> dict[str, np.ndarray]:
+    """For each language the share of every gram of three symbols."""
+    shares = {}
     for lang, rows in model.groupby("lang"):
         p = np.full(1, 1.0 / (1 << SYMBOL_BITS))
-        for size in range(1, ORDER + 1):
+        for size in range(1, LOW_ORDER + 1):
             mine = rows[rows["size"] == size]
             grams = np.arange(1 << (SYMBOL_BITS * size))
             rest = np.ones(1 << (SYMBOL_BITS * (size - 1)))
@@ -125,30 +136,137 @@ def dense(model: pd.DataFrame) -> dict[str, np.ndarray]:
             p = rest[grams >> SYMBOL_BITS] * lower
             seen = mine[mine["p"].notna()]
             p[seen["gram"].to_numpy()] += seen["p"].to_numpy()
-        costs[lang] = (-np.log2(np.maximum(p, 1e-12))).astype(np.float32)
-    return costs
+        shares[lang] = p
+    return shares
+
+
+def _place(grams: np.ndarray) -> np.ndarray:
+    """Grams reordered: the dealt three symbols before the last, the symbol before them, the last."""
+    grams = grams.astype(np.int64)
+    return ((((grams >> 5) & 0x7FFF) * _DEAL & 0x7FFF) << 10) | ((grams >> 20) << 5) | (grams & 31)
+
+
+def shard_bits(low: np.ndarray, shard: int, size: np.ndarray, gram: np.ndarray, p: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The cost in bits of every gram of a shard, by place, from its rows of the model."""
+    contexts = 1 << (_LOCAL_BITS - 10)
+    dealt = (shard * contexts + np.arange(contexts)) * _DEAL_INVERSE & 0x7FFF
+    context = np.isnan(p)
+    at = _place(np.where(context, gram << SYMBOL_BITS, gram)) & ((1 << _LOCAL_BITS) - 1)
+    shares = low.reshape(-1, 32)[dealt & 0x3FF]
+    for order, rows in ((4, (contexts, 32)), (5, (contexts, 32, 32))):
+        free, seen = np.ones(rows[:-1]), np.zeros(rows)
+        here = (size == order) & context
+        free[(at[here] >> 10, at[here] >> 5 & 31)[:order - 3]] = rest[here]
+        here = (size == order) & ~context
+        seen[(at[here] >> 10, *[at[here] >> 5 & 31] * (order - 4), at[here] & 31)] = p[here]
+        shares = free[..., None] * (shares if order == 4 else shares[:, None, :]) + seen
+    return -np.log2(np.maximum(shares, 1e-12)).ravel().astype(np.float32)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their bytes of equal weight together."""
+    return pa.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=4 * n, codec="zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+_ASKED = pa.schema([
+    ("lang", pa.string()), ("shard", pa.int32()), ("block", pa.int64()), ("docs", pa.int32()), ("ids", pa.list_(pa.int64())),
+    ("sizes", pa.list_(pa.int64())), ("n", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of documents of one language and each shard: the grams of each document, with their numbers."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for part in pieces(batch, "text"):
+            data, offsets = joined(part["text"])
+            sizes, ids = np.diff(offsets), part["doc_id"].to_pylist()
+            members: list[tuple[str, list[int]]] = []
+            by_lang: dict[str, list[int]] = {}
+            for k, lang in enumerate(part["lang"].to_pylist()):
+                by_lang.setdefault(lang, []).append(k)
+            for lang, mine in by_lang.items():
+                members += [(lang, mine[i:i + TOGETHER]) for i in range(0, len(mine), TOGETHER)]
+            number = np.zeros(len(sizes), np.int64)
+            for g, (_, mine) in enumerate(members):
+                number[mine] = (g << 33) + np.arange(len(mine))
+            keys = np.repeat(number, sizes) + (_place(_grams(data, offsets)) << 8)
+            keys.sort()
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+            counts, keys = np.diff(np.append(first, len(keys))), keys[first]
+            shards = 1 << SHARD_BITS
+            edges = np.searchsorted(keys, np.arange(len(members) * shards + 1) << (_LOCAL_BITS + 8))
+            rows = []
+            for g, (lang, mine) in enumerate(members):
+                for shard in range(shards):
+                    a, b = edges[g * shards + shard:][:2]
+                    if a == b and shard:
+                        continue
+                    local = keys[a:b] & ((1 << (_LOCAL_BITS + 8)) - 1)
+                    # The first shard also carries which documents these are.
+                    rows.append((lang, shard, block, len(mine), None if shard else [ids[k] for k in mine],
+                                 None if shard else sizes[mine].tolist(), int(b - a), _packed(np.diff(local, prepend=0)), _packed(counts[a:b])))
+                block += 1
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _ASKED)], schema=_ASKED)
 
 
 def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """doc_id, lang and perplexity (for each symbol) of ``docs`` (doc_id, text, lang)."""
-    shared = docs.sparkSession.sparkContext.broadcast(dense(model.toPandas()))
+    """doc_id, lang, written (whether there is text) and perplexity (for each symbol) of ``docs`` (doc_id, text, lang)."""
+    low = docs.sparkSession.sparkContext.broadcast(low_shares(model.filter(F.col("size") <= LOW_ORDER).toPandas()))
 
-    def score(batches):
-        costs = shared.value
+    def answer(batches):
+        key, rows, bits = None, [], None
         for batch in batches:
-            for part in pieces(batch, "text"):
-                data, offsets = joined(part["text"])
-                grams = _grams(data, offsets)
-                values = []
-                for lang, a, b in zip(part["lang"].to_pylist(), offsets.tolist(), offsets[1:].tolist()):
-                    known = costs.get(lang) if b > a else None
-                    values.append(None if known is None else float(np.exp2(known[grams[a:b]].mean(dtype=np.float64))))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["lang"], pa.array(np.diff(offsets) > 0), pa.array(values, pa.float64())],
-                    names=["doc_id", "lang", "written", "perplexity"])
+            found = []
+            is_model = batch["block"].is_null().to_numpy(zero_copy_only=False)
+            langs, shards = batch["lang"].to_pylist(), batch["shard"].to_numpy()
+            change = [i for i in range(1, len(langs)) if (langs[i], shards[i], is_model[i]) != (langs[i - 1], shards[i - 1], is_model[i - 1])]
+            for a, b in zip([0, *change], [*change, len(langs)]):
+                if a == b:
+                    continue
+                if key != (langs[a], shards[a]):
+                    key, rows, bits = (langs[a], shards[a]), [], None
+                part = batch.slice(a, b - a)
+                if is_model[a]:
+                    rows.append([part[c].to_numpy(zero_copy_only=False).astype(t) for c, t in (("size", int), ("gram", int), ("p", float), ("rest", float))])
+                    continue
+                if bits is None and key[0] in low.value:
+                    held = [np.concatenate(x) for x in zip(*rows)] if rows else [np.zeros(0, int)] * 2 + [np.zeros(0)] * 2
+                    bits, rows = shard_bits(low.value[key[0]], int(key[1]), *held), []
+                for row in part.select(["block", "lang", "docs", "ids", "sizes", "n", "grams", "counts"]).to_pylist():
+                    n = row["n"]
+                    if bits is None:
+                        total = np.full(row["docs"], np.nan)
+                    else:
+                        local = np.cumsum(_unpacked(row["grams"], n), dtype=np.int64)
+                        total = np.bincount(local & 255, bits[local >> 8] * _unpacked(row["counts"], n), row["docs"])
+                    found.append((row["block"], row["lang"], row["ids"], row["sizes"], total.astype(np.float32)))
+            if found:
+                types = (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names=["block", "lang", "ids", "sizes", "bits"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
-            .mapInArrow(score, "doc_id long, lang string, written boolean, perplexity double"))
+    asked = (docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
+             .mapInArrow(_ask, "lang string, shard int, block long, docs int, ids array<long>, sizes array<long>, n long, grams binary, counts binary")
+             .withColumn("part", (F.col("block") % SPREAD).cast("int")))
+    before = F.when(F.col("p").isNull(), F.col("gram")).otherwise(F.shiftright("gram", SYMBOL_BITS)).bitwiseAND(F.lit(0x7FFF))
+    shard = F.shiftright((before * _DEAL).bitwiseAND(F.lit(0x7FFF)), 15 - SHARD_BITS).cast("int")
+    known = (model.filter(F.col("size") > LOW_ORDER).withColumn("shard", shard)
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    # In each shard the model comes first.
+    answers = (known.unionByName(asked, allowMissingColumns=True).repartition("lang", "shard", "part")
+               .sortWithinPartitions("lang", "shard", F.col("block").asc_nulls_first())
+               .mapInArrow(answer, "block long, lang string, ids array<long>, sizes array<long>, bits array<float>"))
+    total = F.aggregate(F.array_sort("parts"), F.array_repeat(F.lit(0.0), F.size("ids")), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    return (answers.groupBy("block", "lang")
+            .agg(F.first("ids", True).alias("ids"), F.first("sizes", True).alias("sizes"), F.collect_list("bits").alias("parts"))
+            .select("lang", F.explode(F.arrays_zip("ids", "sizes", total.alias("bits"))).alias("d"))
+            .select(F.col("d.ids").alias("doc_id"), "lang", (F.col("d.sizes") > 0).alias("written"),
+                    F.when((F.col("d.sizes") > 0) & ~F.isnan("d.bits"), F.pow(F.lit(2.0), F.col("d.bits") / F.col("d.sizes"))).alias("perplexity")))
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
@@ -160,7 +278,9 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE,
     trusted_ids = trusted_ids.select("doc_id").distinct()
     trusted = join_ids(docs, trusted_ids, "left_semi").select("text", F.coalesce("lang", F.lit("")).alias("lang"))
     path = run_dir(spark, "perplexities")
-    perplexities(docs, fit(trusted)).write.parquet(path)
+    model_path = run_dir(spark, "quality_model")
+    fit(trusted).write.parquet(model_path)
+    perplexities(docs, spark.read.parquet(model_path)).write.parquet(path)
     scored = spark.read.parquet(path)
     limits = (scored.join(trusted_ids, "doc_id", "left_semi").groupBy("lang")
               .agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")))
