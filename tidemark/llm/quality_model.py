@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.id_joins import join_ids
@@ -91,34 +91,39 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(trusted: DataFrame) -> DataFrame:
     """The model as rows: lang, size (symbols), gram, p (discounted share) and, for contexts, rest (weight of
     the next lower order)."""
-    counts = (trusted.mapInArrow(_count, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     spark = trusted.sparkSession
+    mask = lambda size: F.call_function("shiftleft", F.lit(1).cast("long"), (size * SYMBOL_BITS).cast("int")) - 1
+    endings = (trusted.mapInArrow(_count, "lang string, gram long, n long")
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+               .withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(ORDER))))
+               .groupBy("lang", "size", F.col("gram").bitwiseAND(mask(F.col("size"))).alias("gram")).agg(F.sum("n").alias("n")))
+    # Lower orders count in how many different contexts a gram was seen.
+    full = F.explode(F.when(F.col("size") == ORDER, F.array(F.struct("size", "gram", "n"), _shorter(mask))).otherwise(F.array(_shorter(mask))))
     path = run_dir(spark, "gram_counts")
-    counts.write.parquet(path)
-    level = spark.read.parquet(path)
-    tables = []
-    for size in range(ORDER, 0, -1):
-        of_counts = level.groupBy("lang").agg(*[F.sum((F.col("n") == k).cast("double")).alias(f"n{k}") for k in (1, 2, 3, 4)])
-        y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
-        discount = lambda k: F.coalesce(F.greatest(F.lit(0.0), F.least(F.lit(float(k)), k - (k + 1) * y * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")))), F.lit(0.5))
-        discounts = of_counts.select("lang", *[discount(k).alias(f"d{k}") for k in (1, 2, 3)])
-        taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        discounted = (level.join(discounts, "lang")
-                      .select("lang", "gram", "n", taken.alias("taken"), F.shiftright("gram", SYMBOL_BITS).alias("context")))
-        contexts = discounted.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("taken").alias("freed"))
-        shares = discounted.join(contexts, ["lang", "context"])
-        tables.append(shares.select("lang", F.lit(size).alias("size"), "gram", ((F.col("n") - F.col("taken")) / F.col("total")).alias("p"),
-                                    F.lit(None).cast("double").alias("rest")))
-        tables.append(contexts.select("lang", F.lit(size).alias("size"), F.col("context").alias("gram"), F.lit(None).cast("double").alias("p"),
-                                      (F.col("freed") / F.col("total")).alias("rest")))
-        # The next lower order counts in how many different contexts a gram was seen.
-        mask = (1 << (SYMBOL_BITS * (size - 1))) - 1
-        level = level.groupBy("lang", F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.count("*").alias("n"))
-    model = tables[0]
-    for more in tables[1:]:
-        model = model.unionByName(more)
-    return model
+    (endings.select("lang", full.alias("x")).filter("x.size > 0").groupBy("lang", "x.size", "x.gram").agg(F.sum("x.n").alias("n"))
+     .write.parquet(path))
+    levels = spark.read.parquet(path)
+
+    of_counts = levels.groupBy("lang", "size").agg(*[F.sum((F.col("n") == k).cast("double")).alias(f"n{k}") for k in (1, 2, 3, 4)])
+    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    discount = lambda k: F.coalesce(F.greatest(F.lit(0.0), F.least(F.lit(float(k)), k - (k + 1) * y * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")))), F.lit(0.5))
+    discounts = of_counts.select("lang", "size", *[discount(k).alias(f"d{k}") for k in (1, 2, 3)])
+    taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    # At most 32 grams share a context.
+    contexts = (levels.join(discounts, ["lang", "size"]).withColumn("taken", taken)
+                .groupBy("lang", "size", F.shiftright("gram", SYMBOL_BITS).alias("context"))
+                .agg(F.sum("n").alias("total"), F.sum("taken").alias("freed"), F.collect_list(F.struct("gram", "n", "taken")).alias("grams")))
+    nothing = F.lit(None).cast("double")
+    rows = F.concat(
+        F.transform("grams", lambda x: F.struct(x["gram"].alias("gram"), ((x["n"] - x["taken"]) / F.col("total")).alias("p"), nothing.alias("rest"))),
+        F.array(F.struct(F.col("context").alias("gram"), nothing.alias("p"), (F.col("freed") / F.col("total")).alias("rest"))))
+    return contexts.select("lang", "size", F.explode(rows).alias("x")).select("lang", "size", "x.*")
+
+
+def _shorter(mask) -> Column:
+    """A gram without its first symbol, seen in one more context."""
+    size = F.col("size") - 1
+    return F.struct(size.alias("size"), F.col("gram").bitwiseAND(mask(size)).alias("gram"), F.lit(1).cast("long").alias("n"))
 
 
 def low_shares(model: pd.DataFrame) -> dict[str, np.ndarray]:
