@@ -109,8 +109,8 @@ def fit(trusted: DataFrame) -> DataFrame:
     discount = lambda k: F.coalesce(F.greatest(F.lit(0.0), F.least(F.lit(float(k)), k - (k + 1) * y * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")))), F.lit(0.5))
     discounts = of_counts.select("lang", "size", *[discount(k).alias(f"d{k}") for k in (1, 2, 3)])
     taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    # At most 32 grams share a context.
-    contexts = (levels.join(discounts, ["lang", "size"]).withColumn("taken", taken)
+    # Discounts are five rows for a language. At most 32 grams share a context.
+    contexts = (levels.join(F.broadcast(discounts), ["lang", "size"]).withColumn("taken", taken)
                 .groupBy("lang", "size", F.shiftright("gram", SYMBOL_BITS).alias("context"))
                 .agg(F.sum("n").alias("total"), F.sum("taken").alias("freed"), F.collect_list(F.struct("gram", "n", "taken")).alias("grams")))
     nothing = F.lit(None).cast("double")
