@@ -117,6 +117,20 @@ def test_mixed_versions_job_matches_row_by_row_decoding(spark, sf001):
     assert sum(want.values()) > 0
 
 
+def test_orders_job_matches_row_by_row_decoding(spark, sf001):
+    topic = decode_jobs.ORDERS_TOPIC
+    registered = [r for r in pq.read_table(f"{sf001}/schema_registry.parquet").to_pylist() if r["subject"] == f"{topic}-value"]
+    want, names = _python_decode(sf001, topic, max(registered, key=lambda r: r["version"])["schema_id"])
+    plain = ["id", "purchaser", "quantity", "product_id", "__op", "__lsn"]
+    at = [3 + names.index(n) for n in plain]
+    expected = Counter()
+    for row, n in want.items():
+        expected[(row[0], row[1], *[row[i] for i in at])] += n
+    got = decode_jobs.decode_orders_topic(spark, sf001).select("partition", "offset", *plain)
+    assert Counter(tuple(r) for r in got.collect()) == expected
+    assert sum(expected.values()) > 0
+
+
 def test_encode_job_round_trips(spark, sf001):
     enc = decode_jobs.encode_changelog(spark, sf001)
     reader = avro.compile_reader(avro.parse_schema(VALUE_V1))
