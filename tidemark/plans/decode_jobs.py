@@ -132,7 +132,7 @@ def decode_orders_topic(spark: SparkSession, folder: str) -> DataFrame:
     return serde.decode_drop(msgs, reg, ORDER_RECORD, reader_id=reader).drop("value")
 
 
-def _reader_by_topic(reg) -> F.Column:
+def reader_by_topic(reg, topic_col: str = "topic") -> F.Column:
     """Per-row reader id: the newest '<topic>-value' schema, null when the topic has none."""
     ids = reg.latest_ids(VALUE_SUFFIX)
     if not ids:
@@ -140,7 +140,7 @@ def _reader_by_topic(reg) -> F.Column:
     pairs = []
     for topic, sid in sorted(ids.items()):
         pairs += [F.lit(topic), F.lit(sid)]
-    return F.create_map(*pairs)[F.col("topic")]
+    return F.create_map(*pairs)[F.col(topic_col)]
 
 
 def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     reg = t.registry()
     msgs = _topic(t, None).select(*POSITION, "value")
-    d = serde.decode(msgs, reg, NO_FIELDS, reader_id_col=_reader_by_topic(reg), out="__d")
+    d = serde.decode(msgs, reg, NO_FIELDS, reader_id_col=reader_by_topic(reg), out="__d")
     errs = topics.dedupe_positions(d.where(F.col("__d.error").isNotNull()).select(*POSITION, F.col("__d.error").alias("error")))
     return errs.groupBy("topic", "partition", "error").agg(F.count(F.lit(1)).alias("messages"))
 

@@ -8,6 +8,7 @@ Avro codec have no statement and are tested against brute-force versions.
 
 from __future__ import annotations
 
+from tidemark.plans import captured_tables as K
 from tidemark.plans import changelog_jobs as C
 from tidemark.plans import envelopes as E
 from tidemark.plans import pipelines as P
@@ -62,6 +63,8 @@ CHECKED_JOBS = {
     "relayed_redelivery_report": (T.relayed_redelivery_report, T.RELAYED_REDELIVERY_REPORT_SQL),
     "topic_scan_resume": (T.topic_scan_resume, T.TOPIC_SCAN_RESUME_SQL),
     "relay_topic_values": (P.relay_topic_values, P.RELAY_TOPIC_VALUES_SQL),
+    "erase_deleted_customers": (K.erase_deleted_customers, K.ERASE_DELETED_CUSTOMERS_SQL),
+    "changelog_gap_by_key": (K.changelog_gap_by_key, K.CHANGELOG_GAP_BY_KEY_SQL),
     "relay_completeness_check": (T.relay_completeness_check, T.RELAY_COMPLETENESS_CHECK_SQL),
 }
 

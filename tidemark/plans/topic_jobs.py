@@ -116,11 +116,10 @@ def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_landed_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """One row per topic position, as a stream whose seen positions survive restarts."""
+    """One row per topic position, as a stream that compares each batch with the rows it wrote before."""
     out = out or run_dir(spark, "dedup_landed")
     src = read_topic(spark, Tables(spark, folder).path("topic_messages"), streaming=True)
-    streams.run_dedup_positions(src, join(out, "data"), join(out, "checkpoint"))
-    return spark.read.parquet(join(out, "data")).select(*TOPIC_COLUMNS)
+    return streams.run_first_copies(src, join(out, "data"), join(out, "checkpoint"), ["topic", "partition", "offset"], "offset")
 
 
 def topic_compaction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -45,6 +45,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return join(shared_root(spark), "tidemark", job, uuid.uuid4().hex)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller got from ``run_dir`` and needs no more."""
+    hit = _hadoop_fs(spark, path)
+    if hit is not None:
+        fs, p = hit
+        fs.delete(p, True)
+
+
 def join(base: str, *parts: str) -> str:
     """Join path parts, keeping URL-style paths intact."""
     if "://" in base or base.startswith("file:"):

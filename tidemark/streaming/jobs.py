@@ -164,14 +164,14 @@ def streaming_change_counts_watermark(
     src = reader.parquet(stream_glob(t.path("changelog"))).where(F.col("__source_ts_ms").isNotNull())
     wm_path, open_path, data_path = join(out, "state", "watermark"), join(out, "state", "open"), join(out, "data")
 
-    def previous(path: str, batch_id: int) -> DataFrame | None:
+    def previous(path: str, columns: str, batch_id: int) -> DataFrame | None:
         if not path_exists(spark, path):
             return None
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        return spark.read.schema(f"{columns}, batch_id long").parquet(path).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        prior_wm = previous(wm_path, batch_id)
+        prior_wm = previous(wm_path, "watermark_ms long, late_rows long", batch_id)
         wm = None if prior_wm is None else prior_wm.agg(F.max("watermark_ms")).first()[0]
         rows = batch.select("__op", "__source_ts_ms")
         late = F.lit(False) if wm is None else F.col("__source_ts_ms") < F.lit(wm)
@@ -181,10 +181,9 @@ def streaming_change_counts_watermark(
         partial = rows.where(~late).groupBy(
             window_start_ms("__source_ts_ms", size_ms).alias("window_start_ms"), "__op"
         ).agg(F.count(F.lit(1)).alias("changes"))
-        prior_open = previous(open_path, batch_id)
+        prior_open = previous(open_path, "window_start_ms long, __op string, changes long", batch_id)
         if prior_open is not None:
-            last = prior_open.agg(F.max("batch_id")).first()[0]
-            partial = partial.unionByName(prior_open.where(F.col("batch_id") == last).drop("batch_id"))
+            partial = partial.unionByName(prior_open)
         merged = partial.groupBy("window_start_ms", "__op").agg(F.sum("changes").alias("changes")).persist()
         try:
             candidates = [v for v in (wm, None if stats["max_ts"] is None else stats["max_ts"] - delay_ms) if v is not None]
@@ -205,9 +204,8 @@ def streaming_change_counts_watermark(
 
 
 def dedup_redelivered_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Distinct changelog rows as a stream; the rows seen so far live in checkpointed state."""
+    """Distinct changelog rows as a stream that compares each batch with the rows it wrote before."""
     t = Tables(spark, folder)
     out = out or run_dir(spark, "dedup_changelog_stream")
     src = spark.readStream.schema(CHANGELOG_STREAM_SCHEMA).parquet(stream_glob(t.path("changelog")))
-    streams.run_to_files(src.dropDuplicates(CHANGELOG_FIELDS), join(out, "data"), join(out, "checkpoint"))
-    return spark.read.parquet(join(out, "data")).select(*CHANGELOG_FIELDS)
+    return streams.run_first_copies(src, join(out, "data"), join(out, "checkpoint"), CHANGELOG_FIELDS, "__lsn")

@@ -15,9 +15,11 @@ from typing import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.session import join, path_exists
+from tidemark.sinks.files import overwrite_partitions
 
 
 def await_done(query: StreamingQuery) -> None:
@@ -68,18 +70,49 @@ def run_foreach_batch(
     return _start(w, trigger)
 
 
-def run_dedup_positions(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Keep the first copy of every (topic, partition, offset); seen positions live in state."""
-    return run_to_files(stream.dropDuplicates(["topic", "partition", "offset"]), path, checkpoint)
+def first_copies(batch: DataFrame, batch_id: int, earlier: str, keys: list[str], along: str) -> DataFrame:
+    """One row per ``keys`` of a micro-batch, without those that earlier micro-batches had.
+
+    ``earlier`` is a folder of ``batch_id`` partitions that holds the keys of what was taken.
+    Only the stretch of ``along``, one of the keys, that the batch covers is read from it, so
+    nothing is held in memory between batches. Rows equal in ``keys`` must be copies.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(keys)
+    if not path_exists(spark, earlier):
+        return rows
+    span = batch.agg(F.min(along).alias("low"), F.max(along).alias("high")).first()
+    shape = T.StructType([*batch.select(*keys).schema.fields, T.StructField("batch_id", T.LongType())])
+    near = F.col(along).isNull() | F.col(along).between(span["low"], span["high"])
+    taken = spark.read.schema(shape).parquet(earlier).where((F.col("batch_id") < batch_id) & near)
+    taken = taken.select(*[F.col(c).alias(f"_{c}") for c in keys])
+    return rows.join(taken, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left_anti")
+
+
+def run_first_copies(stream: DataFrame, path: str, checkpoint: str, keys: list[str], along: str) -> DataFrame:
+    """Append a stream to a table, one row per ``keys`` over all runs, and return the table."""
+    spark = stream.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_copies(batch, batch_id, path, keys, along)
+        overwrite_partitions(fresh.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
+
+    run_foreach_batch(stream, write_batch, checkpoint)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(path).select(*stream.columns)
 
 
-def start_positions(messages: DataFrame, commits: DataFrame | None = None, reset: str = "earliest") -> DataFrame:
+def start_positions(
+    messages: DataFrame, commits: DataFrame | None = None, reset: str = "earliest", within_log: bool = False
+) -> DataFrame:
     """Per partition of the messages, the offset to start from.
 
     The group's latest commit (greater offset on equal times) wins even when it
     moved backwards; partitions without a commit (or all of them, when
     ``commits`` is None) start at their lowest offset (earliest) or after their
-    highest (latest).
+    highest (latest). With ``within_log``, so do partitions whose commit lies before
+    their first offset or beyond their end.
     """
     if reset not in ("earliest", "latest"):
         raise ValueError("reset must be 'earliest' or 'latest'")
@@ -91,7 +124,10 @@ def start_positions(messages: DataFrame, commits: DataFrame | None = None, reset
         F.max(F.struct("commit_time", "committed_offset")).alias("__c")
     )
     j = bounds.join(last, ["topic", "partition"], "left")
-    return j.select("topic", "partition", F.coalesce(F.col("__c.committed_offset"), fallback).alias("start_offset"))
+    committed = F.col("__c.committed_offset")
+    if within_log:
+        committed = F.when(committed.between(F.col("__lo"), F.col("__hi") + 1), committed)
+    return j.select("topic", "partition", F.coalesce(committed, fallback).alias("start_offset"))
 
 
 def from_saved_start(stream: DataFrame, path: str, starts: Callable[[], DataFrame]) -> DataFrame:
