@@ -127,7 +127,7 @@ def before_image_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """
     env = Tables(spark, folder).table("cdc_envelopes").where(F.col("value").isNotNull())
     names = ["first_name", "last_name", "email", "phone"]
-    names_all = ["first_name", "last_name", "email", "phone"]
+    names_all = ["id", *names]
     # One envelope per (id, lsn, op); where stored copies differ, the smallest by
     # (before present, before fields, after present, after fields) is kept.
     pick = F.struct(
@@ -237,9 +237,9 @@ BEFORE_IMAGE_BREAKS_SQL = f"""
 WITH e AS (
   SELECT key.id AS id, value.source.lsn AS lsn, value.op AS op, value.before AS before, value.after AS after,
          row_number() OVER (PARTITION BY key.id, value.source.lsn, value.op ORDER BY
-           value.before IS NOT NULL, value.before.first_name NULLS FIRST, value.before.last_name NULLS FIRST,
+           value.before IS NOT NULL, value.before.id NULLS FIRST, value.before.first_name NULLS FIRST, value.before.last_name NULLS FIRST,
            value.before.email NULLS FIRST, value.before.phone NULLS FIRST,
-           value.after IS NOT NULL, value.after.first_name NULLS FIRST, value.after.last_name NULLS FIRST,
+           value.after IS NOT NULL, value.after.id NULLS FIRST, value.after.first_name NULLS FIRST, value.after.last_name NULLS FIRST,
            value.after.email NULLS FIRST, value.after.phone NULLS FIRST) AS rn
   FROM cdc_envelopes WHERE value IS NOT NULL),
 u AS (SELECT * FROM e WHERE rn = 1),
