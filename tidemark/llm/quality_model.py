@@ -290,5 +290,6 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE,
     limits = (scored.join(trusted_ids, "doc_id", "left_semi").groupBy("lang")
               .agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")))
     keep = F.col("written") & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return scored.join(limits, "lang", "left").select(
+    # One row for a language.
+    return scored.join(F.broadcast(limits), "lang", "left").select(
         "doc_id", F.when(F.col("lang") != "", F.col("lang")).alias("lang"), "perplexity", "threshold", keep.alias("keep"))
