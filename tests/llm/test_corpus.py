@@ -309,3 +309,12 @@ def test_pipeline_stages_pass_odd_and_empty_tables(spark, frame, tmp_path):
             docs = spark.read.parquet(path)
             assert name == "token files" or docs.columns == ["doc_id", "text", "source", "lang"]
         assert docs.count() > 0 if rows else docs.count() == 0
+
+
+def test_new_clean_texts_pass_where_few_are_trusted(frame):
+    def text(seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 7))) for _ in range(150))
+
+    found = quality_model.judged(frame([(i, text(i), "a", "en") for i in range(60)], DOCS), frame([(i,) for i in range(20)], "doc_id long"))
+    assert sum(r["keep"] for r in found.collect() if r["doc_id"] >= 20) >= 36

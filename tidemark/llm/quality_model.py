@@ -11,11 +11,14 @@ certain three symbols, so it can price them alone; only the shares of the three
 holds with their numbers, packed with those of its neighbours, and gets back a sum of bits.
 
 A document's perplexity is compared with a quantile of the perplexities of trusted
-documents in the same language, with a margin.
+documents in the same language, with a margin. A model predicts the texts it was made from
+better than any new one, so trusted texts are dealt into parts by a hash, which keeps copies
+together, and each part is judged by a model of the others.
 
 Null and empty texts have perplexity null and are not kept. Null languages form one
 language. A language without trusted text has no model; its documents have perplexity null
-and are kept, since nothing speaks against them.
+and are kept, since nothing speaks against them. With all trusted text in one part, a
+language has a model but no threshold, and its documents are kept as well.
 """
 
 from __future__ import annotations
@@ -47,6 +50,9 @@ TOGETHER = 256
 _DEAL = 20077
 _DEAL_INVERSE = pow(_DEAL, -1, 1 << 15)
 _LOCAL_BITS = 25 - SHARD_BITS
+#: Parts of the trusted texts; one character names the part that a model leaves out.
+PARTS = 5
+_WHOLE = "-"
 QUANTILE = 0.995
 MARGIN = 1.05
 
@@ -88,14 +94,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
 
 
-def fit(trusted: DataFrame) -> DataFrame:
+def fit(trusted: DataFrame, in_parts: bool = False) -> DataFrame:
     """The model as rows: lang, size (symbols), gram, p (discounted share) and, for contexts, rest (weight of
-    the next lower order)."""
+    the next lower order).
+
+    With ``in_parts``, lang begins with the number of the text's part. Each language then has a model of all
+    its texts, whose name begins with ``_WHOLE``, and for each part one of the others.
+    """
     spark = trusted.sparkSession
     mask = lambda size: F.call_function("shiftleft", F.lit(1).cast("long"), (size * SYMBOL_BITS).cast("int")) - 1
-    endings = (trusted.mapInArrow(_count, "lang string, gram long, n long")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-               .withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(ORDER))))
+    counted = trusted.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    if in_parts:
+        names = F.array(F.lit(_WHOLE), *[F.lit(str(k)) for k in range(PARTS)])
+        others = F.filter(names, lambda x: x != F.substring("lang", 1, 1))
+        counted = counted.select(F.explode(F.transform(others, lambda x: F.concat(x, _language()))).alias("lang"), "gram", "n")
+    endings = (counted.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(ORDER))))
                .groupBy("lang", "size", F.col("gram").bitwiseAND(mask(F.col("size"))).alias("gram")).agg(F.sum("n").alias("n")))
     # Lower orders count in how many different contexts a gram was seen.
     full = F.explode(F.when(F.col("size") == ORDER, F.array(F.struct("size", "gram", "n"), _shorter(mask))).otherwise(F.array(_shorter(mask))))
@@ -105,7 +118,7 @@ def fit(trusted: DataFrame) -> DataFrame:
     levels = spark.read.parquet(path)
 
     of_counts = levels.groupBy("lang", "size").agg(*[F.sum((F.col("n") == k).cast("double")).alias(f"n{k}") for k in (1, 2, 3, 4)])
-    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    y = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
     discount = lambda k: F.coalesce(F.greatest(F.lit(0.0), F.least(F.lit(float(k)), k - (k + 1) * y * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")))), F.lit(0.5))
     discounts = of_counts.select("lang", "size", *[discount(k).alias(f"d{k}") for k in (1, 2, 3)])
     taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
@@ -120,6 +133,11 @@ def fit(trusted: DataFrame) -> DataFrame:
     return contexts.select("lang", "size", F.explode(rows).alias("x")).select("lang", "size", "x.*")
 
 
+def _language() -> Column:
+    """The language in a model's name."""
+    return F.expr("substring(lang, 2)")
+
+
 def _shorter(mask) -> Column:
     """A gram without its first symbol, seen in one more context."""
     size = F.col("size") - 1
@@ -141,7 +159,7 @@ def low_shares(model: pd.DataFrame) -> dict[str, np.ndarray]:
             p = rest[grams >> SYMBOL_BITS] * lower
             seen = mine[mine["p"].notna()]
             p[seen["gram"].to_numpy()] += seen["p"].to_numpy()
-        shares[lang] = p
+        shares[lang] = p.astype(np.float32)
     return shares
 
 
@@ -281,13 +299,16 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE,
     """
     spark = docs.sparkSession
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    trusted = join_ids(docs, trusted_ids, "left_semi").select("text", F.coalesce("lang", F.lit("")).alias("lang"))
+    lang = F.coalesce("lang", F.lit(""))
+    part = F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("string")
+    trusted = join_ids(docs, trusted_ids, "left_semi").select("doc_id", "text", F.concat(part, lang).alias("lang"))
+    others = join_ids(docs, trusted_ids, "left_anti").select("doc_id", "text", F.concat(F.lit(_WHOLE), lang).alias("lang"))
     path = run_dir(spark, "perplexities")
     model_path = run_dir(spark, "quality_model")
-    fit(trusted).write.parquet(model_path)
-    perplexities(docs, spark.read.parquet(model_path)).write.parquet(path)
-    scored = spark.read.parquet(path)
-    limits = (scored.join(trusted_ids, "doc_id", "left_semi").groupBy("lang")
+    fit(trusted.select("text", "lang"), in_parts=True).write.parquet(model_path)
+    perplexities(trusted.unionByName(others), spark.read.parquet(model_path)).write.parquet(path)
+    scored = spark.read.parquet(path).withColumn("trusted", F.substring("lang", 1, 1) != _WHOLE).withColumn("lang", _language())
+    limits = (scored.filter("trusted").groupBy("lang")
               .agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")))
     keep = F.col("written") & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     # One row for a language.
