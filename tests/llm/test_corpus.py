@@ -318,3 +318,11 @@ def test_new_clean_texts_pass_where_few_are_trusted(frame):
 
     found = quality_model.judged(frame([(i, text(i), "a", "en") for i in range(60)], DOCS), frame([(i,) for i in range(20)], "doc_id long"))
     assert sum(r["keep"] for r in found.collect() if r["doc_id"] >= 20) >= 36
+
+
+def test_masks_find_any_two_replaced_words():
+    size = decontamination.OVERLAP
+    for a in range(size):
+        for b in range(size):
+            assert any(all(x == "0" or at + i not in (a, b) for i, x in enumerate(mask))
+                       for mask in decontamination.MASKS for at in range(size - len(mask) + 1))

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 1: the word at this place is part of the hash.
-MASKS = ("110110010111", "111001101011")
-SPAN = 12
-#: Words compared on each side of a hit.
-AROUND = 8
+#: With any two of 13 words replaced, some mask still fits between them.
+MASKS = ("11010111", "1011001101")
+#: Words compared before a hit, and from its first word on.
+BEFORE = 8
+ONWARD = 20
 OVERLAP = 13
 SIMILARITY = 0.8
 #: 64-bit words of the bit table; a power of two. 2 MB for the whole cluster to read.
@@ -35,19 +36,19 @@ def _hashes(text: Column) -> Column:
     return F.coalesce(F.transform(found, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
 
 
-def _seed(words: Column, at: Column, mask: int) -> Column:
-    return F.xxhash64(F.lit(mask), *[F.get(words, at + i) for i, x in enumerate(MASKS[mask]) if x == "1"])
+def _seed(words: Column, at: Column, mask: str) -> Column:
+    return F.xxhash64(F.lit(mask), *[F.get(words, at + i) for i, x in enumerate(mask) if x == "1"])
 
 
-def _starts(words: Column) -> Column:
-    n = F.size(words) - SPAN
+def _starts(words: Column, mask: str) -> Column:
+    n = F.size(words) - len(mask)
     return F.when(n >= 0, F.sequence(F.lit(0), n)).otherwise(F.array().cast("array<int>"))
 
 
 def _context(words: Column, at: Column) -> tuple[Column, Column]:
     """The words around a hit, and how many of them stand before it."""
-    before = F.least(at, F.lit(AROUND))
-    return F.slice(words, at - before + 1, before + SPAN + AROUND), before
+    before = F.least(at, F.lit(BEFORE))
+    return F.slice(words, at - before + 1, before + ONWARD), before
 
 
 def _bit_table(seeds: DataFrame) -> Column:
@@ -75,8 +76,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     agree around one place).
     """
     items = benchmark.select("item_id", _hashes(F.col("text")).alias("item_words"))
-    seeds = [items.select("item_id", "item_words", F.lit(k).alias("mask"), F.explode(_starts(F.col("item_words"))).alias("item_at"))
-             .withColumn("seed", _seed(F.col("item_words"), F.col("item_at"), k)) for k in range(len(MASKS))]
+    seeds = [items.select("item_id", "item_words", F.lit(mask).alias("mask"), F.explode(_starts(F.col("item_words"), mask)).alias("item_at"))
+             .withColumn("seed", _seed(F.col("item_words"), F.col("item_at"), mask)) for mask in MASKS]
     known = seeds[0]
     for more in seeds[1:]:
         known = known.unionByName(more)
@@ -85,11 +86,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          F.size("item_words").alias("item_size"))
     table = _bit_table(known.select("seed"))
 
-    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= SPAN)
+    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= min(map(len, MASKS)))
 
-    def likely(mask: int) -> Column:
+    def likely(mask: str) -> Column:
         # Each seed is made once and then only looked up.
-        seeds = F.transform(_starts(F.col("words")), lambda at: _seed(F.col("words"), at, mask))
+        seeds = F.transform(_starts(F.col("words"), mask), lambda at: _seed(F.col("words"), at, mask))
         known = lambda seed: F.getbit(F.get(F.col("table"), _slot(seed).cast("int")), _bit(seed)) == 1
         found = F.transform(seeds, lambda seed, at: F.when(
             known(seed), F.struct(F.lit(mask).alias("mask"), at.alias("at"), seed.alias("seed"))))
@@ -97,12 +98,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     part, before = _context(F.col("words"), F.col("hit.at"))
     hits = (hashed.withColumn("table", table)
-            .select("doc_id", "words", F.explode(F.concat(*[likely(k) for k in range(len(MASKS))])).alias("hit"))
+            .select("doc_id", "words", F.explode(F.concat(*[likely(mask) for mask in MASKS])).alias("hit"))
             .select("doc_id", "hit.at", "hit.mask", "hit.seed", part.alias("part"), before.alias("before")))
 
     # Both contexts are cut to begin at the same aligned word; missing words at the end don't agree.
     shift = F.least("before", "item_before")
-    cut = lambda words, before: F.slice(words, before - shift + 1, shift + SPAN + AROUND)
+    cut = lambda words, before: F.slice(words, before - shift + 1, shift + ONWARD)
     same = F.zip_with(cut(F.col("part"), F.col("before")), cut(F.col("item_part"), F.col("item_before")),
                       lambda a, b: F.coalesce((a == b), F.lit(False)).cast("int"))
     needed = F.least(F.lit(OVERLAP), F.col("item_size"))
