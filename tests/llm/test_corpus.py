@@ -326,3 +326,18 @@ def test_masks_find_any_two_replaced_words():
         for b in range(size):
             assert any(all(x == "0" or at + i not in (a, b) for i, x in enumerate(mask))
                        for mask in decontamination.MASKS for at in range(size - len(mask) + 1))
+
+
+def test_keys_are_found_in_any_line_layout():
+    # Made up for the test: counting bytes in the shape of a key.
+    der = b"\x30\x82\x01\x31\x02\x01\x00\x04\x82\x01\x2a" + bytes(k % 251 for k in range(298))
+    whole = base64.b64encode(der).decode()
+    lines = [whole[i:i + 64] for i in range(0, len(whole), 64)]
+    for end in ("\n", "\r\n", "\\n", "\\r\\n", "\n    ", "\n\t"):
+        text = f"-----BEGIN PRIVATE KEY-----{end}{end.join(lines)}{end}-----END PRIVATE KEY-----"
+        (start, kind, stop), = [x for x in secret_scan.findings(text) if x[1] >= 3]
+        assert (secret_scan.KINDS[kind], text[start:stop]) == ("der", end.join(lines))
+    late = b"\x30\x3d\x02\x01\x00\x04\x38" + bytes(40) + b"\xff" * 16
+    safe = base64.urlsafe_b64encode(late).decode()
+    assert min(safe.find(x) for x in "-_" if x in safe) > 43
+    assert secret_scan.findings(f"x {safe} y") == [(2, 3, 2 + len(safe))]

@@ -11,6 +11,8 @@ parse as what they seem to be:
 * ``signed``: three dot-separated parts, the first a JSON header that names an algorithm,
   the second a JSON object.
 
+The lines of a key may be indented, and their ends may be escaped, as inside JSON.
+
 Null and empty texts have no findings. Whole texts are searched.
 """
 
@@ -32,14 +34,20 @@ _NAME_PARTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_ENCODED = re.compile(r"[A-Za-z0-9+/]{43,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}|[A-Za-z0-9_-]{43,}={0,2}")
+_LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+_NEW_LINE = re.compile(_LINE_END)
+_ENCODED = re.compile(rf"[A-Za-z0-9+/]{{43,}}(?:{_LINE_END}[A-Za-z0-9+/]+)*={{0,2}}")
+#: The URL-safe alphabet; five dashes are the frame of a key and end it.
+_SAFE = r"(?:[A-Za-z0-9_]|-(?!----))"
+_ENCODED_SAFE = re.compile(rf"{_SAFE}{{43,}}(?:{_LINE_END}{_SAFE}+)*={{0,2}}")
+_LONG_SAFE = re.compile(r"[A-Za-z0-9_-]{43,}")
 _ENCODED_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 _SSH_METHODS = (b"ssh-", b"ecdsa-", b"sk-")
 _SSH_FILE = b"openssh-key-v1\0"
 
 
 def _decode64(text: str) -> bytes:
-    text = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    text = _NEW_LINE.sub("", text).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -98,6 +106,26 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
+def _encoded_keys(text: str) -> list[tuple[int, int, int]]:
+    """Findings among the runs of base64, in either alphabet."""
+    runs = list(_ENCODED_SAFE.finditer(text)) if _LONG_SAFE.search(text) else []
+    found = []
+    for m in [m for m in runs if "-" in m[0] or "_" in m[0]] + list(_ENCODED.finditer(text)):
+        # The letter of an escaped line end is no part of the key.
+        start = m.start() + (m[0][0] in "nrt" and text[m.start() - 1:m.start()] == "\\")
+        whole = text[start:m.end()]
+        if any(a <= start and m.end() <= b for a, _, b in found):
+            continue
+        # A key on one line may be followed by lines that only look like more of it.
+        for run in dict.fromkeys((whole, _NEW_LINE.split(whole, maxsplit=1)[0])):
+            data = _decode64(run)
+            kinds = [k for k, test in ((3, is_der_key), (4, is_ssh_key)) if data and test(data)]
+            if kinds:
+                found.append((start, kinds[0], start + len(run)))
+                break
+    return found
+
+
 def findings(text: str | None) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every finding in order; code points, end exclusive."""
     if not text:
@@ -112,14 +140,7 @@ def findings(text: str | None) -> list[tuple[int, int, int]]:
     for m in _ENCODED_HEX.finditer(text):
         data = bytes.fromhex(m[0])
         found += [(m.start(), k, m.end()) for k, test in ((3, is_der_key), (4, is_ssh_key)) if test(data)]
-    for m in _ENCODED.finditer(text):
-        # A key on one line may be followed by lines that only look like more of it.
-        for run in dict.fromkeys((m[0], m[0].split("\n", 1)[0].rstrip("\r"))):
-            data = _decode64(run)
-            kinds = [k for k, test in ((3, is_der_key), (4, is_ssh_key)) if data and test(data)]
-            if kinds:
-                found.append((m.start(), kinds[0], m.start() + len(run)))
-                break
+    found += _encoded_keys(text)
     if "eyJ" in text:
         found += [(m.start(), 5, m.end()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(found)
