@@ -341,3 +341,10 @@ def test_keys_are_found_in_any_line_layout():
     safe = base64.urlsafe_b64encode(late).decode()
     assert min(safe.find(x) for x in "-_" if x in safe) > 43
     assert secret_scan.findings(f"x {safe} y") == [(2, 3, 2 + len(safe))]
+
+
+def test_copies_do_not_crowd_out_other_training_texts(frame, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_TEXTS", 20)
+    rows = [(prose(1, 30), "en")] * 3000 + [(prose(i, 30), "en") for i in range(2, 40)]
+    sample = [r["text"] for r in language_id._sample(frame(rows, "text string, lang string")).collect()]
+    assert len(sample) == len(set(sample)) == 20

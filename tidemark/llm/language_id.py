@@ -84,19 +84,22 @@ def code_bits(tree, grams: np.ndarray) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame) -> DataFrame:
-    """Up to SAMPLE_TEXTS whole texts of each language, chosen by a hash of the text.
+    """Up to SAMPLE_TEXTS different whole texts of each language, chosen by a hash of the text.
 
-    A first cut by hash, at a rate from each language's count, leaves few candidates, so
-    that ordering them stays small for a language of any size.
+    A first cut by hash, at a rate from each language's number of different texts, leaves few
+    candidates, so that ordering them stays small for a language of any size. Copies share a
+    hash, so they count once.
     """
     # Written first, so that Spark knows this table is small and leaves the texts in place.
     path = run_dir(labelled.sparkSession, "language_counts")
-    labelled.groupBy("lang").agg(F.count("*").alias("n")).write.parquet(path)
-    counts = labelled.sparkSession.read.parquet(path)
     keyed = labelled.withColumn("key", F.xxhash64("text"))
-    rate = F.lit(4.0 * SAMPLE_TEXTS) / F.col("n")
+    (keyed.groupBy("lang", "key").agg(F.count("*").alias("n"))
+     .groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("different")).write.parquet(path))
+    counts = labelled.sparkSession.read.parquet(path)
+    rate = F.lit(4.0 * SAMPLE_TEXTS) / F.col("different")
     thinned = (keyed.join(counts, "lang")
                .filter(F.abs(F.col("key") / F.lit(2.0 ** 63)) < rate)
+               .groupBy("lang", "n", "key").agg(F.first("text").alias("text"))
                .select("lang", "n", "text", "key", (F.octet_length("text") > SAMPLE_BYTES // 20).alias("long")))
     order = Window.partitionBy("lang").orderBy("long", "key")
     ranked = thinned.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_TEXTS)
