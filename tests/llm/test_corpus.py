@@ -348,3 +348,12 @@ def test_copies_do_not_crowd_out_other_training_texts(frame, monkeypatch):
     rows = [(prose(1, 30), "en")] * 3000 + [(prose(i, 30), "en") for i in range(2, 40)]
     sample = [r["text"] for r in language_id._sample(frame(rows, "text string, lang string")).collect()]
     assert len(sample) == len(set(sample)) == 20
+
+
+def test_short_and_unspaced_passages_are_found(frame):
+    items = [(1, "Who painted this?"), (2, "水の中で一番速く泳ぐ魚は何ですか"), (3, "One two three four five six seven eight nine")]
+    docs = [(1, "who painted this", "a", "en"), (2, "They asked who painted this, and when.", "a", "en"), (3, "Who painted that?", "a", "en"),
+            (4, "昨日の問題は、水の中で一番速く泳ぐ魚は何ですか、でした。", "a", "ja"), (5, "水の中で泳ぐ", "a", "ja"),
+            (6, "zero one two three four five six seven eight nine", "a", "en")]
+    found = decontamination.contaminated(frame(docs, DOCS), frame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (4, 2), (6, 3)]

@@ -8,8 +8,12 @@ and the hit counts if some run of 13 aligned words agrees in at least 80 % of th
 Before the join, documents drop all hashes that a bit table of fixed size rules out, so
 only likely hits are shuffled. Words are runs of letters and digits in lower case.
 
-Null texts have no words. A benchmark item with fewer words than a mask spans is never
-found. A document is reported once for each item, however often it repeats; repeated
+Scripts written without spaces count each character as a word. A benchmark item with fewer
+words than the shortest mask spans is found where all its words stand in a row, even if it is
+a single word. Items of up to 12 words are always found when copied word for word, but not
+with every choice of replaced words.
+
+Null texts have no words. A document is reported once for each item, however often it repeats; repeated
 document ids are reported together. Empty tables give an empty result.
 """
 
@@ -28,11 +32,13 @@ OVERLAP = 13
 SIMILARITY = 0.8
 #: 64-bit words of the bit table; a power of two. 2 MB for the whole cluster to read.
 TABLE_WORDS = 1 << 18
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _hashes(text: Column) -> Column:
     """Hashes of a text's words, in order."""
-    found = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
+    found = F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return F.coalesce(F.transform(found, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
 
 
@@ -76,8 +82,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     agree around one place).
     """
     items = benchmark.select("item_id", _hashes(F.col("text")).alias("item_words"))
-    seeds = [items.select("item_id", "item_words", F.lit(mask).alias("mask"), F.explode(_starts(F.col("item_words"), mask)).alias("item_at"))
-             .withColumn("seed", _seed(F.col("item_words"), F.col("item_at"), mask)) for mask in MASKS]
+    # Shorter items have a mask of their own length that selects all words.
+    shortest = min(map(len, MASKS))
+    sizes = items.select(F.size("item_words").alias("n")).filter(F.col("n").between(1, shortest - 1)).distinct().collect()
+    short = ["1" * r["n"] for r in sizes]
+    masks = [*MASKS, *sorted(short)]
+    fits = lambda mask: F.size("item_words") == len(mask) if mask in short else F.lit(True)
+    seeds = [items.filter(fits(mask)).select("item_id", "item_words", F.lit(mask).alias("mask"), F.explode(_starts(F.col("item_words"), mask)).alias("item_at"))
+             .withColumn("seed", _seed(F.col("item_words"), F.col("item_at"), mask)) for mask in masks]
     known = seeds[0]
     for more in seeds[1:]:
         known = known.unionByName(more)
@@ -86,7 +98,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          F.size("item_words").alias("item_size"))
     table = _bit_table(known.select("seed"))
 
-    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= min(map(len, MASKS)))
+    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= min(map(len, masks)))
 
     def likely(mask: str) -> Column:
         # Each seed is made once and then only looked up.
@@ -98,7 +110,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     part, before = _context(F.col("words"), F.col("hit.at"))
     hits = (hashed.withColumn("table", table)
-            .select("doc_id", "words", F.explode(F.concat(*[likely(mask) for mask in MASKS])).alias("hit"))
+            .select("doc_id", "words", F.explode(F.concat(*[likely(mask) for mask in masks])).alias("hit"))
             .select("doc_id", "hit.at", "hit.mask", "hit.seed", part.alias("part"), before.alias("before")))
 
     # Both contexts are cut to begin at the same aligned word; missing words at the end don't agree.
