@@ -357,3 +357,13 @@ def test_short_and_unspaced_passages_are_found(frame):
             (6, "zero one two three four five six seven eight nine", "a", "en")]
     found = decontamination.contaminated(frame(docs, DOCS), frame(items, "item_id long, text string")).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (4, 2), (6, 3)]
+
+
+def test_single_bad_words_and_repetition_are_rejected(frame):
+    # Made up for the test: "qxzjkvq" stands for an insult.
+    bad = [(100 + i, prose(100 + i, 150) + " qxzjkvq " + prose(200 + i, 150), "a", "en") for i in range(20)]
+    docs = [(i, prose(i, 300), "a", "en") for i in range(60)] + bad + [(300, "the " * 300, "a", "en")]
+    ids = lambda of: frame([(i,) for i in of], "doc_id long")
+    found = {r["doc_id"]: r["keep"] for r in quality_model.judged(frame(docs, DOCS), ids(range(60)), distrusted_ids=ids(range(100, 110))).collect()}
+    assert not any(found[i] for i in range(100, 120)) and not found[300]
+    assert sum(found[i] for i in range(60)) >= 57

@@ -15,6 +15,12 @@ documents in the same language, with a margin. A model predicts the texts it was
 better than any new one, so trusted texts are dealt into parts by a hash, which keeps copies
 together, and each part is judged by a model of the others.
 
+The mean over a text hides single bad words, and repeated words are easy to predict. So two
+more scores have limits of their own from the same trusted texts: the share of symbols that
+repeat what stood just before, and the worst few symbols in a row. The second limit also costs
+good documents. It is used only in languages where it rejects more documents known to be bad
+than trusted ones.
+
 Null and empty texts have perplexity null and are not kept. Null languages form one
 language. A language without trusted text has no model; its documents have perplexity null
 and are kept, since nothing speaks against them. With all trusted text in one part, a
@@ -55,6 +61,11 @@ PARTS = 5
 _WHOLE = "-"
 QUANTILE = 0.995
 MARGIN = 1.05
+#: Symbols in a row that are scored together, and the quantile of their limit.
+WINDOW = 8
+WINDOW_QUANTILE = 0.98
+#: How many symbols back a repetition is looked for.
+BACK = 32
 
 
 def _symbols() -> np.ndarray:
@@ -186,6 +197,35 @@ def shard_bits(low: np.ndarray, shard: int, size: np.ndarray, gram: np.ndarray,
     return -np.log2(np.maximum(shares, 1e-12)).ravel().astype(np.float32)
 
 
+def repeated_share(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text the share of its grams that also ended at one of the ``BACK`` symbols before."""
+    sizes = np.diff(offsets)
+    place = np.minimum(np.arange(len(grams)) - np.repeat(offsets[:-1], sizes), BACK).astype(np.uint8)
+    again = np.zeros(len(grams), bool)
+    for k in range(1, BACK + 1):
+        again[k:] |= (grams[k:] == grams[:-k]) & (place[k:] >= k)
+    sums = np.concatenate([[0], np.cumsum(again)])
+    return (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1)
+
+
+def worst_window(grams: np.ndarray, offsets: np.ndarray, langs: list[str], low: dict[str, np.ndarray]) -> np.ndarray:
+    """For each text the most bits a symbol that ``WINDOW`` symbols in a row cost under the low orders; NaN without a model."""
+    sizes, worst = np.diff(offsets), np.full(len(langs), np.nan)
+    names = sorted(set(langs) & low.keys())
+    if not len(grams) or not names:
+        return worst
+    # Whole numbers, so that sums don't depend on the texts before.
+    costs = np.stack([np.rint(-1024 * np.log2(np.maximum(low[x], 1e-12))).astype(np.int32) for x in names])
+    number = {x: k for k, x in enumerate(names)}
+    which = np.repeat(np.array([number.get(x, 0) for x in langs]), sizes)
+    sums = np.concatenate([[0], np.cumsum(costs[which, grams & 0x7FFF], dtype=np.int64)])
+    first = np.maximum(np.arange(1, len(grams) + 1) - WINDOW, np.repeat(offsets[:-1], sizes))
+    filled = sizes > 0
+    worst[filled] = np.maximum.reduceat(sums[1:] - sums[first], offsets[:-1][filled]) / (1024 * WINDOW)
+    worst[[x not in number for x in langs]] = np.nan
+    return worst
+
+
 def _packed(values: np.ndarray) -> bytes:
     """32-bit numbers, compressed with their bytes of equal weight together."""
     return pa.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
@@ -198,26 +238,28 @@ def _unpacked(packed: bytes, n: int) -> np.ndarray:
 
 _ASKED = pa.schema([
     ("lang", pa.string()), ("shard", pa.int32()), ("block", pa.int64()), ("docs", pa.int32()), ("ids", pa.list_(pa.int64())),
-    ("sizes", pa.list_(pa.int64())), ("n", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
+    ("sizes", pa.list_(pa.int64())), ("repeated", pa.list_(pa.float32())), ("worst", pa.list_(pa.float32())), ("n", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
 
 
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], low: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """For each block of documents of one language and each shard: the grams of each document, with their numbers."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for part in pieces(batch, "text"):
             data, offsets = joined(part["text"])
             sizes, ids = np.diff(offsets), part["doc_id"].to_pylist()
+            grams, langs = _grams(data, offsets), part["lang"].to_pylist()
+            repeated, worst = repeated_share(grams, offsets), worst_window(grams, offsets, langs, low)
             members: list[tuple[str, list[int]]] = []
             by_lang: dict[str, list[int]] = {}
-            for k, lang in enumerate(part["lang"].to_pylist()):
+            for k, lang in enumerate(langs):
                 by_lang.setdefault(lang, []).append(k)
             for lang, mine in by_lang.items():
                 members += [(lang, mine[i:i + TOGETHER]) for i in range(0, len(mine), TOGETHER)]
             number = np.zeros(len(sizes), np.int64)
             for g, (_, mine) in enumerate(members):
                 number[mine] = (g << 33) + np.arange(len(mine))
-            keys = np.repeat(number, sizes) + (_place(_grams(data, offsets)) << 8)
+            keys = np.repeat(number, sizes) + (_place(grams) << 8)
             keys.sort()
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
             counts, keys = np.diff(np.append(first, len(keys))), keys[first]
@@ -232,14 +274,19 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     local = keys[a:b] & ((1 << (_LOCAL_BITS + 8)) - 1)
                     # The first shard also carries which documents these are.
                     rows.append((lang, shard, block, len(mine), None if shard else [ids[k] for k in mine],
-                                 None if shard else sizes[mine].tolist(), int(b - a), _packed(np.diff(local, prepend=0)), _packed(counts[a:b])))
+                                 None if shard else sizes[mine].tolist(),
+                                 None if shard else repeated[mine].tolist(), None if shard else worst[mine].tolist(), int(b - a), _packed(np.diff(local, prepend=0)), _packed(counts[a:b])))
                 block += 1
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _ASKED)], schema=_ASKED)
 
 
 def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """doc_id, lang, written (whether there is text) and perplexity (for each symbol) of ``docs`` (doc_id, text, lang)."""
+    """Scores of ``docs`` (doc_id, text, lang).
+
+    doc_id, lang, written (whether there is text), perplexity (for each symbol), repeated and worst (see
+    ``repeated_share`` and ``worst_window``).
+    """
     low = docs.sparkSession.sparkContext.broadcast(low_shares(model.filter(F.col("size") <= LOW_ORDER).toPandas()))
 
     def answer(batches):
@@ -261,20 +308,21 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
                 if bits is None and key[0] in low.value:
                     held = [np.concatenate(x) for x in zip(*rows)] if rows else [np.zeros(0, int)] * 2 + [np.zeros(0)] * 2
                     bits, rows = shard_bits(low.value[key[0]], int(key[1]), *held), []
-                for row in part.select(["block", "lang", "docs", "ids", "sizes", "n", "grams", "counts"]).to_pylist():
+                for row in part.select(["block", "lang", "docs", "ids", "sizes", "repeated", "worst", "n", "grams", "counts"]).to_pylist():
                     n = row["n"]
                     if bits is None:
                         total = np.full(row["docs"], np.nan)
                     else:
                         local = np.cumsum(_unpacked(row["grams"], n), dtype=np.int64)
                         total = np.bincount(local & 255, bits[local >> 8] * _unpacked(row["counts"], n), row["docs"])
-                    found.append((row["block"], row["lang"], row["ids"], row["sizes"], total.astype(np.float32)))
+                    found.append((row["block"], row["lang"], row["ids"], row["sizes"], row["repeated"], row["worst"], total.astype(np.float32)))
             if found:
-                types = (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names=["block", "lang", "ids", "sizes", "bits"])
+                types = (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.list_(pa.float32())] * 3)
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names=["block", "lang", "ids", "sizes", "repeated", "worst", "bits"])
 
     asked = (docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
-             .mapInArrow(_ask, "lang string, shard int, block long, docs int, ids array<long>, sizes array<long>, n long, grams binary, counts binary")
+             .mapInArrow(lambda batches: _ask(batches, low.value), "lang string, shard int, block long, docs int, ids array<long>, "
+                         "sizes array<long>, repeated array<float>, worst array<float>, n long, grams binary, counts binary")
              .withColumn("part", (F.col("block") % SPREAD).cast("int")))
     before = F.when(F.col("p").isNull(), F.col("gram")).otherwise(F.shiftright("gram", SYMBOL_BITS)).bitwiseAND(F.lit(0x7FFF))
     shard = F.shiftright((before * _DEAL).bitwiseAND(F.lit(0x7FFF)), 15 - SHARD_BITS).cast("int")
@@ -283,19 +331,21 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     # In each shard the model comes first.
     answers = (known.unionByName(asked, allowMissingColumns=True).repartition("lang", "shard", "part")
                .sortWithinPartitions("lang", "shard", F.col("block").asc_nulls_first())
-               .mapInArrow(answer, "block long, lang string, ids array<long>, sizes array<long>, bits array<float>"))
+               .mapInArrow(answer, "block long, lang string, ids array<long>, sizes array<long>, repeated array<float>, worst array<float>, bits array<float>"))
     total = F.aggregate(F.array_sort("parts"), F.array_repeat(F.lit(0.0), F.size("ids")), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
     return (answers.groupBy("block", "lang")
-            .agg(F.first("ids", True).alias("ids"), F.first("sizes", True).alias("sizes"), F.collect_list("bits").alias("parts"))
-            .select("lang", F.explode(F.arrays_zip("ids", "sizes", total.alias("bits"))).alias("d"))
+            .agg(*[F.first(x, True).alias(x) for x in ("ids", "sizes", "repeated", "worst")], F.collect_list("bits").alias("parts"))
+            .select("lang", F.explode(F.arrays_zip("ids", "sizes", "repeated", "worst", total.alias("bits"))).alias("d"))
             .select(F.col("d.ids").alias("doc_id"), "lang", (F.col("d.sizes") > 0).alias("written"),
-                    F.when((F.col("d.sizes") > 0) & ~F.isnan("d.bits"), F.pow(F.lit(2.0), F.col("d.bits") / F.col("d.sizes"))).alias("perplexity")))
+                    F.when((F.col("d.sizes") > 0) & ~F.isnan("d.bits"), F.pow(F.lit(2.0), F.col("d.bits") / F.col("d.sizes"))).alias("perplexity"),
+                    "d.repeated", F.nanvl("d.worst", F.lit(None).cast("float")).alias("worst")))
 
 
-def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN,
+           distrusted_ids: DataFrame | None = None) -> DataFrame:
     """Each document's perplexity, its language's threshold, and whether it is kept.
 
-    ``trusted_ids`` (doc_id) names the trusted documents.
+    ``trusted_ids`` (doc_id) names the trusted documents, ``distrusted_ids`` (doc_id) some that are known to be bad.
     """
     spark = docs.sparkSession
     trusted_ids = trusted_ids.select("doc_id").distinct()
@@ -308,9 +358,20 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE,
     fit(trusted.select("text", "lang"), in_parts=True).write.parquet(model_path)
     perplexities(trusted.unionByName(others), spark.read.parquet(model_path)).write.parquet(path)
     scored = spark.read.parquet(path).withColumn("trusted", F.substring("lang", 1, 1) != _WHOLE).withColumn("lang", _language())
-    limits = (scored.filter("trusted").groupBy("lang")
-              .agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")))
-    keep = F.col("written") & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    # One row for a language.
-    return scored.join(F.broadcast(limits), "lang", "left").select(
-        "doc_id", F.when(F.col("lang") != "", F.col("lang")).alias("lang"), "perplexity", "threshold", keep.alias("keep"))
+    limit = lambda score: F.percentile_approx(score, quantile, 10_000) * margin
+    # One row for a language, here and below.
+    limits = (scored.filter("trusted and perplexity is not null").groupBy("lang")
+              .agg(limit("perplexity").alias("threshold"), limit("repeated").alias("most_repeated"),
+                   F.percentile_approx("worst", WINDOW_QUANTILE, 10_000).alias("worst_limit")))
+    limited = scored.join(F.broadcast(limits), "lang", "left")
+    within = lambda score, most: F.coalesce(F.col(score) <= F.col(most), F.lit(True))
+    passed = F.col("written") & within("perplexity", "threshold") & within("repeated", "most_repeated")
+    caught = passed & ~within("worst", "worst_limit")
+    if distrusted_ids is not None:
+        known = limited.filter(caught).join(distrusted_ids.select("doc_id").distinct().withColumn("bad", F.lit(1)), "doc_id", "left")
+        used = (known.groupBy("lang").agg(F.sum(F.coalesce("bad", F.lit(0))).alias("bad"), F.sum(F.col("trusted").cast("int")).alias("good"))
+                .filter("bad > good").select("lang", F.lit(True).alias("used")))
+        limited = limited.join(F.broadcast(used), "lang", "left")
+        passed = passed & ~(caught & F.col("used").isNotNull())
+    return limited.select(
+        "doc_id", F.when(F.col("lang") != "", F.col("lang")).alias("lang"), "perplexity", "threshold", passed.alias("keep"))

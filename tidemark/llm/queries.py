@@ -85,7 +85,8 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of the documents labelled good and not toxic, and whether to keep it."""
     labels = read_table(spark, folder, "labels")
-    return quality_model.judged(read_table(spark, folder, "documents"), labels.filter("quality = 1 and toxic = 0"))
+    return quality_model.judged(read_table(spark, folder, "documents"), labels.filter("quality = 1 and toxic = 0"),
+                                distrusted_ids=labels.filter("quality = 0 or toxic = 1"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
