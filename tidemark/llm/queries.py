@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    decontamination, language_id, quality_model, repeated_bytes, secret_scan, shingle_join, source_mixing, token_files,
+    decontamination, filter_audit, language_id, quality_model, repeated_bytes, secret_scan, shingle_join, source_mixing, token_files,
+    url_filter, word_runs,
 )
+from tidemark.llm.url_filter import Rule
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+#: Hosts with all their subdomains, and where their paths begin.
+URL_RULES = [
+    Rule("net", "/", url_filter.BLOCK), Rule("example.net", "/en/", url_filter.ALLOW),
+    Rule("example.com", "/de/", url_filter.BLOCK), Rule("org", "/fr/", url_filter.ALLOW),
+]
 
 
 def _text_of(path: str) -> str:
@@ -98,3 +105,32 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is long repeated passages, and a digest of what is left."""
     return repeated_bytes.without_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, for each source."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to block by their address: page_id, host, path, rule, verdict, score.
+
+    Addresses that a rule decides are the labels from which the others are judged.
+    """
+    pages = read_table(spark, folder, "pages")
+    return url_filter.judged(pages, URL_RULES, url_filter.learn(url_filter.labelled_by_rules(pages, URL_RULES)))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in each of ``docs``: their number, the one with most repetitions, and digests.
+
+    doc_id, n_runs, start, length, period, exponent_milli (of that run), runs_sha256 (of all runs), collapsed_sha256.
+    """
+    more = lambda a, x: a.isNull() | (x["length"] * a["period"] > a["length"] * x["period"])
+    most = F.aggregate("runs", F.lit(None).cast("struct<start:long,length:long,period:long>"), lambda a, x: F.when(more(a, x), x).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return word_runs.collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
