@@ -359,6 +359,12 @@ def test_short_and_unspaced_passages_are_found(frame):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (4, 2), (6, 3)]
 
 
+def test_one_word_answers_match_whole_texts_only(frame):
+    docs = [(i, "They said yes to option B. " + prose(i, 20), "a", "en") for i in range(20)] + [(50, "yes!", "a", "en"), (51, " Option b", "a", "en")]
+    found = decontamination.contaminated(frame(docs, DOCS), frame([(1, "Yes"), (2, "option B")], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(50, 1), (51, 2)]
+
+
 def test_single_bad_words_and_repetition_are_rejected(frame):
     # Made up for the test: "qxzjkvq" stands for an insult.
     bad = [(100 + i, prose(100 + i, 150) + " qxzjkvq " + prose(200 + i, 150), "a", "en") for i in range(20)]

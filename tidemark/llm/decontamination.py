@@ -9,9 +9,10 @@ Before the join, documents drop all hashes that a bit table of fixed size rules
 only likely hits are shuffled. Words are runs of letters and digits in lower case.
 
 Scripts written without spaces count each character as a word. A benchmark item with fewer
-words than the shortest mask spans is found where all its words stand in a row, even if it is
-a single word. Items of up to 12 words are always found when copied word for word, but not
-with every choice of replaced words.
+words than the shortest mask spans is found where all its words stand in a row. Answers such as
+"yes" or "option B" would match everywhere, so items of one or two words are found only where
+they are the whole text. Items of up to 12 words are always found when copied word for word,
+but not with every choice of replaced words.
 
 Null texts have no words. A document is reported once for each item, however often it repeats; repeated
 document ids are reported together. Empty tables give an empty result.
@@ -30,6 +31,8 @@ BEFORE = 8
 ONWARD = 20
 OVERLAP = 13
 SIMILARITY = 0.8
+#: Items of so few words only count as a whole text.
+WHOLE_TEXT_WORDS = 2
 #: 64-bit words of the bit table; a power of two. 2 MB for the whole cluster to read.
 TABLE_WORDS = 1 << 18
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
@@ -58,13 +61,17 @@ def _context(words: Column, at: Column) -> tuple[Column, Column]:
 
 
 def _bit_table(seeds: DataFrame) -> Column:
-    """A fixed number of 64-bit words in which each seed sets one bit."""
+    """A fixed number of 64-bit words in which each seed sets one bit, as a constant of the plan.
+
+    As a column it would be copied into every document's row.
+    """
     spark = seeds.sparkSession
     slots = seeds.groupBy(_slot(F.col("seed")).alias("slot")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col("seed")))).alias("bits"))
     every = spark.range(TABLE_WORDS).join(slots, F.col("id") == F.col("slot"), "left")
-    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))),
-                                 lambda x: x["bits"]).alias("table")).scalar()
+    bits = every.agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda x: x["bits"]), ",")).first()[0]
+    return F.split(F.lit(bits), ",").cast("array<bigint>")
 
 
 def _slot(seed: Column) -> Column:
@@ -102,14 +109,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def likely(mask: str) -> Column:
         # Each seed is made once and then only looked up.
-        seeds = F.transform(_starts(F.col("words"), mask), lambda at: _seed(F.col("words"), at, mask))
-        known = lambda seed: F.getbit(F.get(F.col("table"), _slot(seed).cast("int")), _bit(seed)) == 1
+        starts = _starts(F.col("words"), mask)
+        if len(mask) <= WHOLE_TEXT_WORDS:
+            starts = F.when(F.size("words") == len(mask), starts).otherwise(F.array().cast("array<int>"))
+        seeds = F.transform(starts, lambda at: _seed(F.col("words"), at, mask))
+        known = lambda seed: F.getbit(F.get(table, _slot(seed).cast("int")), _bit(seed)) == 1
         found = F.transform(seeds, lambda seed, at: F.when(
             known(seed), F.struct(F.lit(mask).alias("mask"), at.alias("at"), seed.alias("seed"))))
         return F.filter(found, lambda x: x.isNotNull())
 
     part, before = _context(F.col("words"), F.col("hit.at"))
-    hits = (hashed.withColumn("table", table)
+    hits = (hashed
             .select("doc_id", "words", F.explode(F.concat(*[likely(mask) for mask in masks])).alias("hit"))
             .select("doc_id", "hit.at", "hit.mask", "hit.seed", part.alias("part"), before.alias("before")))
 

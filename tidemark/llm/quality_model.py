@@ -281,6 +281,28 @@ def _ask(batches: Iterator[pa.RecordBatch], low: dict[str, np.ndarray]) -> Itera
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), _ASKED)], schema=_ASKED)
 
 
+_IS_CONTEXT = 1 << 26
+_IS_LONGEST = 1 << 25
+
+
+def _packed_shard(key: tuple, rows: pa.Table) -> pa.Table:
+    """All rows of the model for one language and shard (2^21 grams at most) as a single one."""
+    column = lambda c: rows[c].to_numpy()
+    context = np.isnan(column("p").astype(float))
+    keys = column("gram") | np.where(context, _IS_CONTEXT, 0) | np.where(column("size") == ORDER, _IS_LONGEST, 0)
+    values = np.where(context, column("rest"), column("p")).astype("<f4").view("<u4")
+    return pa.table({"lang": [key[0].as_py()], "shard": pa.array([key[1].as_py()], pa.int32()), "n": [len(keys)],
+                     "grams": [_packed(keys)], "counts": [_packed(values)]})
+
+
+def _unpacked_shard(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """size, gram, p and rest of the model's rows."""
+    keys, values = _unpacked(row["grams"], row["n"]).astype(np.int64), _unpacked(row["counts"], row["n"]).view("<f4")
+    context = (keys & _IS_CONTEXT) > 0
+    return (np.where(keys & _IS_LONGEST, ORDER, ORDER - 1), keys & (_IS_LONGEST - 1),
+            np.where(context, np.nan, values), np.where(context, values, np.nan))
+
+
 def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     """Scores of ``docs`` (doc_id, text, lang).
 
@@ -290,7 +312,7 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     low = docs.sparkSession.sparkContext.broadcast(low_shares(model.filter(F.col("size") <= LOW_ORDER).toPandas()))
 
     def answer(batches):
-        key, rows, bits = None, [], None
+        key, held, bits = None, None, None
         for batch in batches:
             found = []
             is_model = batch["block"].is_null().to_numpy(zero_copy_only=False)
@@ -300,14 +322,14 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
                 if a == b:
                     continue
                 if key != (langs[a], shards[a]):
-                    key, rows, bits = (langs[a], shards[a]), [], None
+                    key, held, bits = (langs[a], shards[a]), None, None
                 part = batch.slice(a, b - a)
                 if is_model[a]:
-                    rows.append([part[c].to_numpy(zero_copy_only=False).astype(t) for c, t in (("size", int), ("gram", int), ("p", float), ("rest", float))])
+                    held = part.select(["n", "grams", "counts"]).to_pylist()[0]
                     continue
                 if bits is None and key[0] in low.value:
-                    held = [np.concatenate(x) for x in zip(*rows)] if rows else [np.zeros(0, int)] * 2 + [np.zeros(0)] * 2
-                    bits, rows = shard_bits(low.value[key[0]], int(key[1]), *held), []
+                    rows = _unpacked_shard(held) if held else [np.zeros(0, int)] * 2 + [np.zeros(0)] * 2
+                    bits = shard_bits(low.value[key[0]], int(key[1]), *rows)
                 for row in part.select(["block", "lang", "docs", "ids", "sizes", "repeated", "worst", "n", "grams", "counts"]).to_pylist():
                     n = row["n"]
                     if bits is None:
@@ -326,7 +348,8 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
              .withColumn("part", (F.col("block") % SPREAD).cast("int")))
     before = F.when(F.col("p").isNull(), F.col("gram")).otherwise(F.shiftright("gram", SYMBOL_BITS)).bitwiseAND(F.lit(0x7FFF))
     shard = F.shiftright((before * _DEAL).bitwiseAND(F.lit(0x7FFF)), 15 - SHARD_BITS).cast("int")
-    known = (model.filter(F.col("size") > LOW_ORDER).withColumn("shard", shard)
+    known = (model.filter(F.col("size") > LOW_ORDER).withColumn("shard", shard).groupBy("lang", "shard")
+             .applyInArrow(_packed_shard, "lang string, shard int, n long, grams binary, counts binary")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
     # In each shard the model comes first.
     answers = (known.unionByName(asked, allowMissingColumns=True).repartition("lang", "shard", "part")
