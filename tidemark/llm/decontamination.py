@@ -6,7 +6,8 @@ the masks that select it. Around every hit the aligned words of both sides are c
 and the hit counts if some run of 13 aligned words agrees in at least 80 % of them.
 
 Before the join, documents drop all hashes that a bit table of fixed size rules out, so
-only likely hits are shuffled. Words are runs of letters and digits in lower case.
+only likely hits are shuffled. Every mask selects two neighbouring words somewhere. Such pairs have
+a table of their own, and a mask is only tried where its pair is known. Words are runs of letters and digits in lower case.
 
 Scripts written without spaces count each character as a word. A benchmark item with fewer
 words than the shortest mask spans is found where all its words stand in a row. Answers such as
@@ -49,6 +50,11 @@ def _seed(words: Column, at: Column, mask: str) -> Column:
     return F.xxhash64(F.lit(mask), *[F.get(words, at + i) for i, x in enumerate(mask) if x == "1"])
 
 
+def _pairs(words: Column) -> Column:
+    """Each word's hash mixed with the next one's."""
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
+
+
 def _starts(words: Column, mask: str) -> Column:
     n = F.size(words) - len(mask)
     return F.when(n >= 0, F.sequence(F.lit(0), n)).otherwise(F.array().cast("array<int>"))
@@ -104,22 +110,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = known.select("item_id", "mask", "seed", item_part.alias("item_part"), item_before.alias("item_before"),
                          F.size("item_words").alias("item_size"))
     table = _bit_table(known.select("seed"))
+    pair_table = _bit_table(items.select(F.explode(_pairs(F.col("item_words"))).alias("seed")).dropna())
+    is_in = lambda table, seed: F.getbit(F.get(table, _slot(seed).cast("int")), _bit(seed)) == 1
 
     hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= min(map(len, masks)))
+    places = F.filter(F.transform(_pairs(F.col("words")), lambda pair, at: F.when(is_in(pair_table, pair), at)), lambda at: at.isNotNull())
 
     def likely(mask: str) -> Column:
-        # Each seed is made once and then only looked up.
-        starts = _starts(F.col("words"), mask)
+        n = F.size("words")
         if len(mask) <= WHOLE_TEXT_WORDS:
-            starts = F.when(F.size("words") == len(mask), starts).otherwise(F.array().cast("array<int>"))
-        seeds = F.transform(starts, lambda at: _seed(F.col("words"), at, mask))
-        known = lambda seed: F.getbit(F.get(table, _slot(seed).cast("int")), _bit(seed)) == 1
-        found = F.transform(seeds, lambda seed, at: F.when(
-            known(seed), F.struct(F.lit(mask).alias("mask"), at.alias("at"), seed.alias("seed"))))
-        return F.filter(found, lambda x: x.isNotNull())
+            starts = F.when(n == len(mask), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
+        else:
+            starts = F.filter(F.transform("places", lambda at: at - mask.index("11")), lambda at: (at >= 0) & (at <= n - len(mask)))
+        # Each seed is made once and then only looked up.
+        found = F.transform(starts, lambda at: F.struct(F.lit(mask).alias("mask"), at.alias("at"), _seed(F.col("words"), at, mask).alias("seed")))
+        return F.filter(found, lambda x: is_in(table, x["seed"]))
 
     part, before = _context(F.col("words"), F.col("hit.at"))
-    hits = (hashed
+    hits = (hashed.withColumn("places", places)
             .select("doc_id", "words", F.explode(F.concat(*[likely(mask) for mask in masks])).alias("hit"))
             .select("doc_id", "hit.at", "hit.mask", "hit.seed", part.alias("part"), before.alias("before")))
 

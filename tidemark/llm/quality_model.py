@@ -48,8 +48,8 @@ SYMBOL_BITS = 5
 LOW_ORDER = 3
 #: Parts of the 2^15 contexts of three symbols, 2^4; a task prices one at a time (2^21 grams).
 SHARD_BITS = 4
-#: Tasks that may share the documents of one shard and language.
-SPREAD = 8
+#: Documents that share one copy of the model; more of them are dealt to more copies.
+SHARING = 100_000
 #: Documents whose grams are packed together; their numbers take a byte.
 TOGETHER = 256
 #: An odd factor, which deals contexts evenly to shards, and its inverse modulo 2^15.
@@ -342,15 +342,16 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
                 types = (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.list_(pa.float32())] * 3)
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names=["block", "lang", "ids", "sizes", "repeated", "worst", "bits"])
 
+    copies = 1 + docs.count() // SHARING
     asked = (docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
              .mapInArrow(lambda batches: _ask(batches, low.value), "lang string, shard int, block long, docs int, ids array<long>, "
                          "sizes array<long>, repeated array<float>, worst array<float>, n long, grams binary, counts binary")
-             .withColumn("part", (F.col("block") % SPREAD).cast("int")))
+             .withColumn("part", (F.col("block") % copies).cast("int")))
     before = F.when(F.col("p").isNull(), F.col("gram")).otherwise(F.shiftright("gram", SYMBOL_BITS)).bitwiseAND(F.lit(0x7FFF))
     shard = F.shiftright((before * _DEAL).bitwiseAND(F.lit(0x7FFF)), 15 - SHARD_BITS).cast("int")
     known = (model.filter(F.col("size") > LOW_ORDER).withColumn("shard", shard).groupBy("lang", "shard")
              .applyInArrow(_packed_shard, "lang string, shard int, n long, grams binary, counts binary")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
     # In each shard the model comes first.
     answers = (known.unionByName(asked, allowMissingColumns=True).repartition("lang", "shard", "part")
                .sortWithinPartitions("lang", "shard", F.col("block").asc_nulls_first())
