@@ -121,3 +121,21 @@ def ordered_neighbors(
         ((~first) | has_prev_piece).alias("__has_prev"),
         ((~last) | has_next_piece).alias("__has_next"),
     )
+
+
+def prior_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``weight`` over the group's earlier rows (0 for the first one).
+
+    With a weight of 1 this numbers each group's rows from 0 without gaps. Rows of weight 0
+    learn how many rows stand before them without being counted.
+    """
+    part = [*group_cols, RANGE]
+    ranged = in_ranges(df, [*group_cols, *order_cols])
+    earlier = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group_cols).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    # What flows into a range: one row for each range that goes on with its predecessor's group.
+    carried = (ranged.groupBy(*part).agg(F.sum(weight).alias("__sum"))
+               .select(*[F.col(c).alias(f"__c_{c}") for c in part], F.sum("__sum").over(before).alias("__carried")).where("__carried is not null"))
+    same = [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in part]
+    return ranged.join(F.broadcast(carried), same, "left").select(
+        *df.columns, (F.coalesce(F.sum(weight).over(earlier), F.lit(0)) + F.coalesce("__carried", F.lit(0))).alias(name))

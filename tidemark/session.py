@@ -69,6 +69,17 @@ def local_path(path: str) -> str:
     return path
 
 
+def finished_runs(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders ``name=0``, ``name=1``, ... under ``root`` that a job wrote completely, one a run.
+
+    A job writes its next run to the number after them, which replaces what a run that broke off left.
+    """
+    paths: list[str] = []
+    while path_exists(spark, join(root, f"{name}={len(paths)}", "_SUCCESS")):
+        paths.append(join(root, f"{name}={len(paths)}"))
+    return paths
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     """(Hadoop FileSystem, Path) for a path, or None without a JVM gateway."""
     try:
