@@ -9,7 +9,9 @@ import json
 import math
 import os
 import random
+import re
 import struct
+import time
 from collections import Counter
 
 import numpy as np
@@ -359,6 +361,29 @@ def test_short_and_unspaced_passages_are_found(frame):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (4, 2), (6, 3)]
 
 
+def test_numerals_are_no_letters(frame):
+    model = language_id.learn_languages(frame([(prose(i, 60), "en") for i in range(9)], "text string, lang string"))
+    assert model.predict(["12 \u00bd", "\u2460 \u00b2", "\u2460 the"])[0] == ["und", "und", "en"]
+
+
+def test_mix_keeps_columns_of_any_name(frame):
+    rows = [(i, prose(i, 9), "ab"[i % 2], 7, "t", i) for i in range(40)]
+    found = source_mixing.mixed(frame(rows, "doc_id long, text string, source string, copies int, target string, source_size long"))
+    assert found.columns == ["doc_id", "text", "source", "copies", "target", "source_size"]
+    assert {tuple(r) for r in found.collect()} <= set(rows) and found.count() > 40
+
+
+def test_three_part_tokens_are_found_in_one_reading():
+    slow = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+    rng = random.Random(1)
+    for _ in range(3000):
+        text = "".join(rng.choices(["eyJ", "a", ".", ".", " ", "-"], k=rng.randint(1, 16)))
+        assert secret_scan._three_parts(text) == [m.span() for m in slow.finditer(text)]
+    start = time.process_time()
+    secret_scan.findings("eyJ" * 200_000)
+    assert time.process_time() - start < 5
+
+
 def test_one_word_answers_match_whole_texts_only(frame):
     docs = [(i, "They said yes to option B. " + prose(i, 20), "a", "en") for i in range(20)] + [(50, "yes!", "a", "en"), (51, " Option b", "a", "en")]
     found = decontamination.contaminated(frame(docs, DOCS), frame([(1, "Yes"), (2, "option B")], "item_id long, text string")).collect()

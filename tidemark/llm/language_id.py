@@ -14,7 +14,6 @@ texts are ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ PIECE_CHARS = 1 << 20
 UNKNOWN = "und"
 #: A text that costs more than its plain bytes is in none of the learned languages.
 FOREIGN_BITS = 8.0
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +125,7 @@ class LanguageModel:
         """Language, score from 0 to 1 (the share of the answer among all languages), bits a byte."""
         names = np.full(len(texts), UNKNOWN, object)
         score, rate = np.zeros(len(texts)), np.zeros(len(texts))
-        good = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.names else []
+        good = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.names else []
         sizes = np.cumsum([len(texts[i]) for i in good]) // PIECE_CHARS
         for piece in np.split(np.array(good, int), np.flatnonzero(np.diff(sizes)) + 1) if good else []:
             chosen = [texts[i] for i in piece]

@@ -33,7 +33,7 @@ _ASSIGN = re.compile(_NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""
 _NAME_PARTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+_DOTTED = re.compile(r"[A-Za-z0-9_.-]+")
 _LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
 _NEW_LINE = re.compile(_LINE_END)
 _ENCODED = re.compile(rf"[A-Za-z0-9+/]{{43,}}(?:{_LINE_END}[A-Za-z0-9+/]+)*={{0,2}}")
@@ -106,6 +106,25 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
+def _three_parts(text: str) -> list[tuple[int, int]]:
+    """Where three parts joined by dots begin with "eyJ", an encoded brace and quote.
+
+    Each run of such characters is read once, so the time grows with the text however often "eyJ" stands in it.
+    """
+    found = []
+    for m in _DOTTED.finditer(text) if "eyJ" in text else ():
+        parts, at, k = m[0].split("."), m.start(), 0
+        while k + 2 < len(parts):
+            first = parts[k].find("eyJ")
+            if 0 <= first < len(parts[k]) - 3 and parts[k + 1]:
+                end = at + sum(map(len, parts[k:k + 3])) + 2
+                found.append((at + first, end))
+                at, k = end + 1, k + 3
+            else:
+                at, k = at + len(parts[k]) + 1, k + 1
+    return found
+
+
 def _encoded_keys(text: str) -> list[tuple[int, int, int]]:
     """Findings among the runs of base64, in either alphabet."""
     runs = list(_ENCODED_SAFE.finditer(text)) if _LONG_SAFE.search(text) else []
@@ -142,7 +161,7 @@ def findings(text: str | None) -> list[tuple[int, int, int]]:
         found += [(m.start(), k, m.end()) for k, test in ((3, is_der_key), (4, is_ssh_key)) if test(data)]
     found += _encoded_keys(text)
     if "eyJ" in text:
-        found += [(m.start(), 5, m.end()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
+        found += [(a, 5, b) for a, b in _three_parts(text) if is_signed_token(text[a:b])]
     return sorted(found)
 
 

@@ -155,6 +155,7 @@ def mixed(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     path = run_dir(spark, "mix_sizes")
     docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).write.parquet(path)
     plan = mixing_plan(spark.read.parquet(path), seed, **shares)
-    names = docs.columns
-    return (with_copies(docs, plan, seed).filter("copies > 0")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*names))
+    # The row travels as one column, so its own names cannot clash with those of the mix.
+    rows = docs.select("doc_id", "source", F.struct("*").alias("_row"))
+    return (with_copies(rows, plan, seed).filter("copies > 0")
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*"))
