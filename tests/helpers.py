@@ -7,6 +7,9 @@ import decimal
 from collections import Counter
 
 import duckdb
+import pyarrow.parquet as pq
+
+from tidemark.functions import avro
 
 TABLES = (
     "schema_registry", "cdc_envelopes", "topic_messages", "relayed_messages",
@@ -52,3 +55,23 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in job: {only_a}\nonly in SQL: {only_b}"
+
+
+def rows_of(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def reader(folder):
+    """A function that reads one framed value with the schemas of a folder, or gives None."""
+    schemas = {r["schema_id"]: avro.parse_schema(r["schema_json"]) for r in rows_of(folder, "schema_registry")}
+    read = {i: avro.compile_reader(s, s) for i, s in schemas.items()}
+
+    def record(value, known=schemas):
+        writer = int.from_bytes(value[1:5], "big", signed=True) if value and len(value) > 5 and value[0] == 0 else None
+        if writer not in schemas or writer not in known:
+            return None
+        try:
+            return dict(zip([f["name"] for f in schemas[writer]["fields"]], read[writer](value, 5)[0]))
+        except (avro.AvroDataError, IndexError):
+            return None
+    return record

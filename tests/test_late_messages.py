@@ -2,12 +2,10 @@
 
 import datetime as dt
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import norm
-from tidemark.functions import avro
+from helpers import norm, reader, rows_of
 from tidemark.plans import chunked_snapshot, late_schemas
 from tidemark.plans.pipelines import read_changelog_table
 from tidemark.sources.tables import read_topic
@@ -16,25 +14,6 @@ FIELDS = ("id", "first_name", "last_name", "email", "__op", "__source_ts_ms", "_
 CUSTOMERS = "dbserver1.inventory.customers"
 
 
-def rows_of(folder, name):
-    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
-
-
-def reader(folder):
-    schemas = {r["schema_id"]: avro.parse_schema(r["schema_json"]) for r in rows_of(folder, "schema_registry")}
-    read = {i: avro.compile_reader(s, s) for i, s in schemas.items()}
-
-    def record(value, known=schemas):
-        writer = int.from_bytes(value[1:5], "big", signed=True) if value and len(value) > 5 and value[0] == 0 else None
-        if writer not in schemas or writer not in known:
-            return None
-        try:
-            return dict(zip([f["name"] for f in schemas[writer]["fields"]], read[writer](value, 5)[0]))
-        except (avro.AvroDataError, IndexError):
-            return None
-    return record
-
-
 def since(folder):
     first = {}
     for r in rows_of(folder, "schema_registry"):
