@@ -41,7 +41,8 @@ _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhme
 
 def _hashes(text: Column) -> Column:
     """Hashes of a text's words, in order."""
-    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
+    # Texts in ASCII need no search for other scripts.
+    spaced = F.when((F.octet_length(text) > F.char_length(text)) & text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
     found = F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return F.coalesce(F.transform(found, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
 
@@ -113,7 +114,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pair_table = _bit_table(items.select(F.explode(_pairs(F.col("item_words"))).alias("seed")).dropna())
     is_in = lambda table, seed: F.getbit(F.get(table, _slot(seed).cast("int")), _bit(seed)) == 1
 
-    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words")).filter(F.size("words") >= min(map(len, masks)))
+    # A filter on the words here would make Spark hash every text twice.
+    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words"))
     places = F.filter(F.transform(_pairs(F.col("words")), lambda pair, at: F.when(is_in(pair_table, pair), at)), lambda at: at.isNotNull())
 
     def likely(mask: str) -> Column:
