@@ -1,15 +1,16 @@
 """Remove every byte that lies in a long string which also starts anywhere else.
 
 Every window of 400 bytes is assigned an anchor: the smallest hash of 32 bytes inside it.
-Equal windows have equal anchors at the same place, so repeats are only sought among the
-occurrences of one anchor. The text around an occurrence, as far as its windows reach, is
+Equal windows have equal anchors at the same place. Windows that begin within the same few
+places before an anchor share most of their bytes, the core, so repeats are only sought among
+the occurrences of one core. The text around an occurrence, as far as its windows reach, is
 its context. Equal contexts are counted by hash, which settles copies of any number. What
-differs is settled on a Burrows-Wheeler transform of the contexts of whole anchors:
+differs is settled on a Burrows-Wheeler transform of the contexts of whole cores:
 breadth-first backward extension of intervals finds the common prefix lengths of
 neighbouring suffixes in ascending order and stops at 400. Suffixes that no shorter length
 parts from their neighbour begin repeated windows.
 
-An anchor with very many different contexts, as at the edge of a widespread passage, would
+A core with very many different contexts, as at the edge of a widespread passage, would
 not fit a task. Its windows are counted one by one by their hashes instead, which
 gives the same result in tasks of any number.
 
@@ -32,7 +33,9 @@ from tidemark.session import run_dir
 
 LENGTH = 400
 ANCHOR = 32
-#: Different contexts of one anchor that are put into one transform: about a third of a block.
+#: Windows of one anchor that start in the same so many places share all other bytes, their core.
+CELL = 64
+#: Different contexts of one core that are put into one transform.
 TOGETHER = 250
 #: Bytes of contexts in one transform, about.
 BLOCK_BYTES = 500_000
@@ -51,7 +54,7 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each run of windows with one anchor: where it starts, how many there are, and both hashes."""
+    """For each run of windows with one core: where it starts, how many there are, and the hashes of core and run."""
     for batch in batches:
         for part in pieces(batch, "text"):
             data, offsets = joined(part["text"])
@@ -64,17 +67,18 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(offsets)
             doc = np.repeat(np.arange(len(sizes)), sizes)[:len(anchor)]
             inside = np.arange(len(anchor)) + LENGTH <= offsets[doc + 1]
+            core = anchor - (anchor - np.arange(len(anchor))) // CELL * CELL
             change = np.ones(len(anchor), bool)
-            change[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]) | (inside[1:] != inside[:-1])
+            change[1:] = (core[1:] != core[:-1]) | (doc[1:] != doc[:-1]) | (inside[1:] != inside[:-1])
             first = np.flatnonzero(change)
             count = np.diff(np.append(first, len(anchor)))
             kept = inside[first]
             first, count = first[kept], count[kept]
             yield pa.RecordBatch.from_arrays([
                 part["doc"].take(pa.array(doc[first])), pa.array(first - offsets[doc[first]]), pa.array(count),
-                pa.array(grams[anchor[first]].view(np.int64)),
+                pa.array(hashes.spans(core[first], core[first] + LENGTH - CELL + 1).view(np.int64)),
                 pa.array(hashes.spans(first, first + count + LENGTH - 1).view(np.int64)),
-            ], names=["doc", "start", "windows", "anchor", "context"])
+            ], names=["doc", "start", "windows", "core", "context"])
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -159,7 +163,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of contexts that come anchor by anchor."""
+    """Repeated windows of contexts that come core by core."""
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
         texts = [x["bytes"] for x in rows]
@@ -173,13 +177,13 @@ def _transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pylist([{"doc": d, "first": a, "last": b} for d, a, b in found], schema=_SPANS)
 
     held: list[dict] = []
-    size, anchor = 0, None
+    size, core = 0, None
     for batch in batches:
         for row in batch.to_pylist():
-            if row["anchor"] != anchor and size > BLOCK_BYTES:
+            if row["core"] != core and size > BLOCK_BYTES:
                 yield settle(held)
                 held, size = [], 0
-            anchor = row["anchor"]
+            core = row["core"]
             held.append(row)
             size += len(row["bytes"])
     if held:
@@ -189,14 +193,27 @@ def _transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SPANS = pa.schema([("doc", pa.struct([("doc_id", pa.int64()), ("text_key", pa.int64())])), ("first", pa.int64()), ("last", pa.int64())])
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each text's open contexts, all cut from one encoding of the text."""
+    for batch in batches:
+        for part in pieces(batch, "text"):
+            rows = []
+            for doc, text, contexts in zip(*(part[c].to_pylist() for c in ("doc", "text", "contexts"))):
+                data = text.encode("utf-8", "surrogatepass")
+                rows += [(x["core"], x["kinds"], doc, x["start"], data[x["start"]:x["start"] + x["windows"] + LENGTH - 1]) for x in contexts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), _SPANS.field("doc").type, pa.int64(), pa.binary()))],
+                names=["core", "kinds", "doc", "start", "bytes"])
+
+
 def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of the given contexts with its hash."""
     for batch in batches:
         for row in batch.to_pylist():
             hashes = SpanHash(np.frombuffer(row["bytes"], np.uint8)).windows(LENGTH).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array([row["anchor"]] * len(hashes)), pa.array([row["doc"]] * len(hashes), _SPANS.field("doc").type),
-                pa.array(row["start"] + np.arange(len(hashes))), pa.array(hashes)], names=["anchor", "doc", "first", "hash"])
+                pa.array([row["core"]] * len(hashes)), pa.array([row["doc"]] * len(hashes), _SPANS.field("doc").type),
+                pa.array(row["start"] + np.arange(len(hashes))), pa.array(hashes)], names=["core", "doc", "first", "hash"])
 
 
 def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,25 +248,25 @@ def _saved(frame: DataFrame, name: str) -> DataFrame:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Starts of repeated windows of ``docs`` (doc, text): doc, first, last; runs may touch."""
-    contexts = _saved(docs.mapInArrow(_contexts, f"doc {_DOC}, start long, windows long, anchor long, context long"), "contexts")
-    kinds = contexts.groupBy("anchor", "context").agg(
+    contexts = _saved(docs.mapInArrow(_contexts, f"doc {_DOC}, start long, windows long, core long, context long"), "contexts")
+    kinds = contexts.groupBy("core", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "windows")).alias("one"))
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).filter("total > 1")
-    kinds = _saved(kinds.join(anchors, "anchor"), "context_kinds")
+    cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).filter("total > 1")
+    kinds = _saved(kinds.join(cores, "core"), "context_kinds")
 
-    copied = contexts.join(kinds.filter("copies > 1").select("anchor", "context"), ["anchor", "context"]).select(
+    copied = contexts.join(kinds.filter("copies > 1").select("core", "context"), ["core", "context"]).select(
         "doc", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1).alias("last"))
 
-    open_kinds = kinds.filter("kinds > 1").select("anchor", "kinds", "copies", "one.*")
-    where = F.substring(F.encode("text", "UTF-8"), (F.col("start") + 1).cast("int"), (F.col("windows") + LENGTH - 1).cast("int"))
-    cut = _saved(docs.join(open_kinds, "doc").select("anchor", "kinds", "copies", "doc", "start", where.alias("bytes")), "open_contexts")
+    open_contexts = (kinds.filter("kinds > 1").groupBy("one.doc")
+                     .agg(F.collect_list(F.struct("core", "kinds", "one.start", "one.windows")).alias("contexts")))
+    cut = _saved(docs.join(open_contexts, "doc").mapInArrow(_cut, f"core long, kinds long, doc {_DOC}, start long, bytes binary"), "open_contexts")
     spans = f"doc {_DOC}, first long, last long"
-    small = (cut.filter(F.col("kinds") <= TOGETHER).select("anchor", "doc", "start", "bytes")
-             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_transformed, spans))
-    windows = (cut.filter(F.col("kinds") > TOGETHER).select("anchor", "doc", "start", "bytes")
-               .repartition("anchor", "doc", "start").mapInArrow(_window_hashes, f"anchor long, doc {_DOC}, first long, hash long"))
-    again = windows.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1").select("anchor", "hash")
-    large = windows.join(again, ["anchor", "hash"]).select("doc", "first", F.col("first").alias("last"))
+    small = (cut.filter(F.col("kinds") <= TOGETHER).select("core", "doc", "start", "bytes")
+             .repartition("core").sortWithinPartitions("core").mapInArrow(_transformed, spans))
+    windows = (cut.filter(F.col("kinds") > TOGETHER).select("core", "doc", "start", "bytes")
+               .repartition("core", "doc", "start").mapInArrow(_window_hashes, f"core long, doc {_DOC}, first long, hash long"))
+    again = windows.groupBy("core", "hash").agg(F.count("*").alias("n")).filter("n > 1").select("core", "hash")
+    large = windows.join(again, ["core", "hash"]).select("doc", "first", F.col("first").alias("last"))
     return copied.unionByName(small).unionByName(large)
 
 
