@@ -10,7 +10,7 @@ place once more.
 
 Null texts have size 0; null sources form one source, last in order. Rows with the same
 document id share a place and are taken together. Sources of size 0 have target 0. Equal
-finish times are taken together, so the mix may pass the budget by a tied document. An
+finish times are taken or left together. An
 empty table gives an empty mix.
 """
 
@@ -29,7 +29,7 @@ SHARE = 1.5
 MOST_COPIES = 2
 #: Documents in one piece of a source's shuffle, about.
 PIECE_ROWS = 20_000
-#: Slices of virtual time in which the end of the mix is sought.
+#: Slices into which virtual time is cut at once while the end of the mix is sought.
 TIME_SLICES = 4096
 
 
@@ -74,6 +74,28 @@ def place(doc_id: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id)
 
 
+def _end_of_mix(queue: DataFrame, budget: float | None) -> float | None:
+    """The first finish time with which the queue passes the budget, or None if it stays within it.
+
+    Virtual time is cut into slices, then the slice in which the budget is passed is cut
+    again, until a single finish time is left. So no task ever sorts a slice's documents.
+    """
+    low, high = queue.agg(F.min("finish"), F.max("finish")).first()
+    before = 0
+    while low is not None:
+        number = F.floor((F.col("finish") - low) / ((high - low) or 1.0) * TIME_SLICES)
+        slices = (queue.filter(F.col("finish").between(low, high)).groupBy(number.alias("slice"))
+                  .agg(F.sum("size").alias("n"), F.min("finish").alias("low"), F.max("finish").alias("high")))
+        running = slices.select("low", "high", "n", (F.sum("n").over(Window.orderBy("slice")) + before).alias("upto"))
+        last = running.filter(F.col("upto") > budget + 0.5).orderBy("upto").first()
+        if last is None:
+            return None
+        low, high, before = last["low"], last["high"], last["upto"] - last["n"]
+        if low == high:
+            return low
+    return None
+
+
 def mixing_plan(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     """One row for each source: source, source_size, target, full_copies, last_place.
 
@@ -108,23 +130,9 @@ def mixing_plan(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     queue.write.parquet(path)
     queue = spark.read.parquet(path)
 
-    # The mix ends in the first slice of virtual time in which the budget is passed.
-    budget = goals.groupBy().agg(F.sum("target").alias("budget"))
-    slices = queue.groupBy(F.floor(F.col("finish") * TIME_SLICES).alias("slice")).agg(F.sum("size").alias("n"))
-    running = slices.select("slice", "n", F.sum("n").over(Window.orderBy("slice")).alias("upto"))
-    last = running.filter(F.col("upto") > budget.select(F.col("budget") + 0.5).scalar()).orderBy("slice").limit(1)
-    last = last.select("slice", (F.col("upto") - F.col("n")).alias("before")).first()
-    if last is None:
-        taken = queue
-    else:
-        at = Window.orderBy("finish")
-        edge = (queue.filter(F.floor(F.col("finish") * TIME_SLICES) == last["slice"])
-                .groupBy("finish").agg(F.sum("size").alias("n"))
-                .select("finish", (F.sum("n").over(at) + last["before"]).alias("upto"))
-                .filter(F.col("upto") <= budget.select(F.col("budget") + 0.5).scalar())
-                .agg(F.max("finish").alias("finish")).first()["finish"])
-        taken = queue.filter(F.col("finish") <= edge if edge is not None
-                             else F.floor(F.col("finish") * TIME_SLICES) < last["slice"])
+    budget = goals.agg(F.sum("target")).first()[0]
+    end = _end_of_mix(queue, budget)
+    taken = queue if end is None else queue.filter(F.col("finish") < end)
     cut = (taken.groupBy("source").agg(F.max(F.struct("copy", "place")).alias("last"))
            .select(F.col("source").alias("s"), "last"))
     return goals.join(cut, F.col("source").eqNullSafe(F.col("s")), "left").select(
