@@ -39,8 +39,9 @@ DEPTH = 3
 #: Texts of one part that are compared in one go.
 PART_ROWS = 250
 SIGNATURE = 64
-#: Signatures may fall short of the similarity by this much: three standard errors.
-SLACK = 0.15
+#: Signatures may fall short of the similarity by this much: five standard errors. The
+#: signature is the same in every run, so a pair that it hides would never be found.
+SLACK = 0.25
 #: Pairs compared at once in a task.
 PAIRS = 200_000
 
