@@ -75,6 +75,22 @@ def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def _outer_element(run: str) -> str:
+    """The beginning of ``run`` that its outermost DER length covers; all of it if it has none."""
+    head = _decode64(run[:8])
+    if head[:1] != b"\x30":
+        return run
+    n = head[1] & 0x7F if head[1] & 0x80 else 0
+    size = 2 + n + (int.from_bytes(head[2:2 + n], "big") if n else head[1])
+    letters, at = -(-size * 4 // 3), 0
+    for end in _NEW_LINE.finditer(run):
+        if end.start() - at >= letters:
+            break
+        letters -= end.start() - at
+        at = end.end()
+    return run[:at + letters]
+
+
 def is_der_key(data: bytes) -> bool:
     outer = _fields(data) if data[:1] == b"\x30" else None
     inner = _fields(outer[0][1]) if outer and len(outer) == 1 else None
@@ -135,8 +151,8 @@ def _encoded_keys(text: str) -> list[tuple[int, int, int]]:
         whole = text[start:m.end()]
         if any(a <= start and m.end() <= b for a, _, b in found):
             continue
-        # A key on one line may be followed by lines that only look like more of it.
-        for run in dict.fromkeys((whole, _NEW_LINE.split(whole, maxsplit=1)[0])):
+        # A key may be followed by words or lines that only look like more of it.
+        for run in dict.fromkeys((whole, _outer_element(whole), _NEW_LINE.split(whole, maxsplit=1)[0])):
             data = _decode64(run)
             kinds = [k for k, test in ((3, is_der_key), (4, is_ssh_key)) if data and test(data)]
             if kinds:
