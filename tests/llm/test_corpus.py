@@ -398,3 +398,37 @@ def test_single_bad_words_and_repetition_are_rejected(frame):
     found = {r["doc_id"]: r["keep"] for r in quality_model.judged(frame(docs, DOCS), ids(range(60)), distrusted_ids=ids(range(100, 110))).collect()}
     assert not any(found[i] for i in range(100, 120)) and not found[300]
     assert sum(found[i] for i in range(60)) >= 57
+
+
+@pytest.mark.parametrize("finishes", [[0.5], [0.25, 0.25, 0.25], [k / 997 for k in range(900)] + [0.3 + k * 1e-13 for k in range(60)]])
+def test_end_of_a_mix_matches_a_running_sum(frame, finishes):
+    rng = random.Random(3)
+    rows = [(f, rng.randint(1, 9)) for f in finishes]
+    queue = frame(rows, "finish double, size long").cache()
+    total = sum(n for _, n in rows)
+    for budget in (0, total // 3, total - 1, total):
+        passed = [f for f in sorted(set(finishes)) if sum(n for x, n in rows if x <= f) > budget + 0.5]
+        assert source_mixing._end_of_mix(queue, budget) == (passed[0] if passed else None)
+
+
+def test_keys_end_where_their_length_says():
+    # Made up for the test: counting bytes in the shape of a key, and words after it.
+    der = b"\x30\x82\x01\x31\x02\x01\x00\x04\x82\x01\x2a" + bytes(k % 251 for k in range(298))
+    whole = base64.b64encode(der).decode()
+    assert len(der) % 3 == 0 and not whole.endswith("=")
+    lines = "\n".join(whole[i:i + 64] for i in range(0, len(whole), 64))
+    for after in ("\nRegards", "\nRegards\nAnna", "\n" + "word" * 30, ""):
+        assert [x for x in secret_scan.findings(lines + after) if x[1] >= 3] == [(0, 3, len(lines))]
+
+
+def test_pairs_at_the_least_likeness_are_found(frame):
+    rows = []
+    for g in range(400):
+        base = prose(5000 + g, 94).split()
+        other = list(base)
+        other[20], other[60] = f"edit{g}", f"change{g}"
+        rows += [(2 * g, " ".join(base), "a", "en"), (2 * g + 1, " ".join(other), "a", "en")]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(90)} for _, t, *_ in rows[:2]]
+    assert len(sets[0] & sets[1]) / len(sets[0] | sets[1]) == 0.8
+    found = shingle_join.near_duplicates(frame(rows, DOCS)).filter("links = 1").count() / 2
+    assert found >= 0.985 * 400
