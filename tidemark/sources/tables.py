@@ -95,9 +95,18 @@ def read_topic(
     return df
 
 
-def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest", streaming: bool = True) -> DataFrame:
-    """Read a live Kafka topic with Spark's Kafka source (needs the spark-sql-kafka package)."""
+def read_kafka(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest", streaming: bool = True,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read a live Kafka topic with Spark's Kafka source (needs the spark-sql-kafka package).
+
+    The stream fits every load that takes a stream of topic messages. Set
+    ``max_offsets_per_trigger`` so that a backlog is loaded in limited micro-batches.
+    """
     reader = spark.readStream if streaming else spark.read
+    if streaming and max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -108,10 +117,13 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, starting
     )
 
 
-def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the value-only message stream as (message_id, value, timestamp)."""
     if streaming:
-        df = spark.readStream.schema(MESSAGE_SCHEMA).parquet(stream_glob(path))
+        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        df = reader.parquet(stream_glob(path))
     else:
         df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
