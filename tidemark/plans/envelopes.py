@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import capture, envelope
+from tidemark.operators import capture, envelope, range_digests
 from tidemark.operators.changelog import op_rank
 from tidemark.operators.sequence import ordered_neighbors
 from tidemark.plans.common import Tables
-from tidemark.session import join, run_dir
+from tidemark.session import join, path_exists, run_dir
 
 ROW = list(envelope.ROW_FIELDS)
 
@@ -176,6 +176,34 @@ def version_diff(spark: SparkSession, folder: str, old_version: int = 1, new_ver
     return capture.diff(old, new, ts_ms=ts, lsn=new_version if lsn is None else lsn)
 
 
+def successive_version_diffs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The changes from each table version to the next one: version, then the events of ``version_diff``.
+
+    For tables without a readable log, of which full copies are taken now and then. The
+    digests of each copy are kept under ``out``, so every copy is digested once, also over
+    several runs, and only ranges of keys with changes are joined. A version never changes.
+    """
+    out = out or run_dir(spark, "version_digests")
+    versions = Tables(spark, folder).table("customer_versions")
+    # One row for each copy ever taken.
+    taken = versions.groupBy("version").agg(F.max(F.unix_millis("taken_at")).alias("ts")).orderBy("version").collect()
+    events, last = None, None
+    for number, ts in taken:
+        copy, path = versions.where(F.col("version") == number), join(out, f"version={number}")
+        if not path_exists(spark, join(path, "_SUCCESS")):
+            range_digests.range_digests(copy, capture.CUSTOMER_COLUMNS, "id").write.mode("overwrite").parquet(path)
+        digests = spark.read.parquet(path)
+        if last:
+            ranges = range_digests.differing_ranges(last[1], digests)
+            old, new = (range_digests.in_key_ranges(rows, ranges, "id") for rows in (last[0], copy))
+            step = capture.diff(old, new, ts_ms=ts, lsn=number).select(F.lit(number).alias("version"), "*")
+            events = events.unionByName(step) if events else step
+        last = copy, digests
+    if events is None:
+        return capture.diff(versions.limit(0), versions.limit(0)).select(F.lit(None).cast("int").alias("version"), "*")
+    return events
+
+
 # Reference SQL (DuckDB) for the jobs above; tests compare each job with its statement.
 
 _IMAGE = "CASE WHEN value.op = 'd' THEN value.before ELSE value.after END"
