@@ -5,7 +5,7 @@ selected words are joined between documents and benchmark; a replaced word spoil
 the masks that select it. Around every hit the aligned words of both sides are compared,
 and the hit counts if some run of 13 aligned words agrees in at least 80 % of them.
 
-Before the join, documents drop all hashes that a bit table of fixed size rules out, so
+Before the join, documents drop all hashes that a bit table of limited size rules out, so
 only likely hits are shuffled. Every mask selects two neighbouring words somewhere. Such pairs have
 a table of their own, and a mask is only tried where its pair is known. Words are runs of letters and digits in lower case.
 
@@ -21,6 +21,8 @@ document ids are reported together. Empty tables give an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ OVERLAP = 13
 SIMILARITY = 0.8
 #: Items of so few words only count as a whole text.
 WHOLE_TEXT_WORDS = 2
-#: 64-bit words of the bit table; a power of two. 2 MB for the whole cluster to read.
+#: Most 64-bit words of a bit table (2 MB); a power of two.
 TABLE_WORDS = 1 << 18
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
@@ -67,26 +69,24 @@ def _context(words: Column, at: Column) -> tuple[Column, Column]:
     return F.slice(words, at - before + 1, before + ONWARD), before
 
 
-def _bit_table(seeds: DataFrame) -> Column:
-    """A fixed number of 64-bit words in which each seed sets one bit, as a constant of the plan.
+def _test_for(seeds: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a seed may be one of ``seeds``, by a table in which each of these sets one bit.
 
-    As a column it would be copied into every document's row.
+    The table has two 64-bit words for each seed, at most TABLE_WORDS. It is a constant of the
+    plan, since a column would be copied into every document's row. Each use writes it into the
+    plan once more, so use the test in few places.
     """
     spark = seeds.sparkSession
-    slots = seeds.groupBy(_slot(F.col("seed")).alias("slot")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col("seed")))).alias("bits"))
-    every = spark.range(TABLE_WORDS).join(slots, F.col("id") == F.col("slot"), "left")
+    size = min(TABLE_WORDS, 1 << (2 * seeds.distinct().count()).bit_length())
+    slot = lambda seed: seed.bitwiseAND(F.lit(size - 1))
+    bit = lambda seed: F.shiftrightunsigned(seed, 58).cast("int")
+    slots = seeds.groupBy(slot(F.col("seed")).alias("slot")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("seed")))).alias("bits"))
+    every = spark.range(size).join(slots, F.col("id") == F.col("slot"), "left")
     bits = every.agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda x: x["bits"]), ",")).first()[0]
-    return F.split(F.lit(bits), ",").cast("array<bigint>")
-
-
-def _slot(seed: Column) -> Column:
-    return seed.bitwiseAND(F.lit(TABLE_WORDS - 1))
-
-
-def _bit(seed: Column) -> Column:
-    return F.shiftrightunsigned(seed, 58).cast("int")
+    table = F.split(F.lit(bits), ",").cast("array<bigint>")
+    return lambda seed: F.getbit(F.get(table, slot(seed).cast("int")), bit(seed)) == 1
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -110,27 +110,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_part, item_before = _context(F.col("item_words"), F.col("item_at"))
     known = known.select("item_id", "mask", "seed", item_part.alias("item_part"), item_before.alias("item_before"),
                          F.size("item_words").alias("item_size"))
-    table = _bit_table(known.select("seed"))
-    pair_table = _bit_table(items.select(F.explode(_pairs(F.col("item_words"))).alias("seed")).dropna())
-    is_in = lambda table, seed: F.getbit(F.get(table, _slot(seed).cast("int")), _bit(seed)) == 1
+    is_seed = _test_for(known.select("seed"))
+    is_pair = _test_for(items.select(F.explode(_pairs(F.col("item_words"))).alias("seed")).dropna())
 
     # A filter on the words here would make Spark hash every text twice.
     hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words"))
-    places = F.filter(F.transform(_pairs(F.col("words")), lambda pair, at: F.when(is_in(pair_table, pair), at)), lambda at: at.isNotNull())
+    places = F.filter(F.transform(_pairs(F.col("words")), lambda pair, at: F.when(is_pair(pair), at)), lambda at: at.isNotNull())
 
-    def likely(mask: str) -> Column:
+    def seeds_at_places(mask: str) -> Column:
         n = F.size("words")
         if len(mask) <= WHOLE_TEXT_WORDS:
             starts = F.when(n == len(mask), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
         else:
             starts = F.filter(F.transform("places", lambda at: at - mask.index("11")), lambda at: (at >= 0) & (at <= n - len(mask)))
-        # Each seed is made once and then only looked up.
-        found = F.transform(starts, lambda at: F.struct(F.lit(mask).alias("mask"), at.alias("at"), _seed(F.col("words"), at, mask).alias("seed")))
-        return F.filter(found, lambda x: is_in(table, x["seed"]))
+        return F.transform(starts, lambda at: F.struct(F.lit(mask).alias("mask"), at.alias("at"), _seed(F.col("words"), at, mask).alias("seed")))
 
+    # Each seed is made once and then only looked up.
+    likely = F.filter(F.concat(*[seeds_at_places(mask) for mask in masks]), lambda x: is_seed(x["seed"]))
     part, before = _context(F.col("words"), F.col("hit.at"))
     hits = (hashed.withColumn("places", places)
-            .select("doc_id", "words", F.explode(F.concat(*[likely(mask) for mask in masks])).alias("hit"))
+            .select("doc_id", "words", F.explode(likely).alias("hit"))
             .select("doc_id", "hit.at", "hit.mask", "hit.seed", part.alias("part"), before.alias("before")))
 
     # Both contexts are cut to begin at the same aligned word; missing words at the end don't agree.
