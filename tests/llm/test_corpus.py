@@ -12,9 +12,11 @@ import random
 import re
 import struct
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import (
@@ -133,6 +135,19 @@ def test_repeats_match_brute_force(frame, monkeypatch, together):
     assert repeated_bytes.without_repeats(frame([], DOCS)).count() == 0
 
 
+def test_signing_many_texts_takes_bounded_memory():
+    texts = [prose(i, 2_000) for i in range(40)] * 10
+    size = sum(map(len, texts))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text_key": list(map(str, range(len(texts)))), "text": texts})
+    tracemalloc.start()
+    try:
+        signed = sum(b.num_rows for b in shingle_join._signed(2)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert signed == len(texts) and most < 40_000_000 < 10 * size
+
+
 def test_secrets_are_confirmed_by_structure():
     der = b"\x30\x2d\x02\x01\x00\x04\x28" + bytes(range(40))
     ssh = b"".join(struct.pack(">I", len(x)) + x for x in (b"ssh-ed25519", bytes(32)))
