@@ -135,6 +135,17 @@ def test_repeats_match_brute_force(frame, monkeypatch, together):
     assert repeated_bytes.without_repeats(frame([], DOCS)).count() == 0
 
 
+def test_texts_without_repeats_leave_no_contexts_on_disk(spark, frame, tmp_path):
+    before = spark.conf.get("tidemark.output.dir")
+    spark.conf.set("tidemark.output.dir", str(tmp_path))
+    try:
+        rows = [(i, prose(700 + i, 300), "a", "en") for i in range(4)]
+        assert [r["n_removed"] for r in repeated_bytes.without_repeats(frame(rows, DOCS)).collect()] == [0] * 4
+        assert sum(spark.read.parquet(str(p)).count() for p in tmp_path.glob("tidemark/*/*")) == 0
+    finally:
+        spark.conf.set("tidemark.output.dir", before)
+
+
 def test_signing_many_texts_takes_bounded_memory():
     texts = [prose(i, 2_000) for i in range(40)] * 10
     size = sum(map(len, texts))
