@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import changelog_jobs, pipelines, topic_jobs
 from tidemark.session import local_path
+from tidemark.sinks import files
 from tidemark.sinks.files import append_table
 from tidemark.operators.rows import SchemaMismatch
 
@@ -85,6 +86,34 @@ def test_window_files_one_file_per_window(spark, sf0001, tmp_path):
     assert spark.read.parquet(os.path.join(out, "summary")).first()[0] == untimed
 
 
+def _processes_started() -> int:
+    with open("/proc/stat") as f:
+        return next(int(line.split()[1]) for line in f if line.startswith("processes"))
+
+
+def test_window_files_start_no_process_per_file(spark, tmp_path):
+    out = str(tmp_path / "many")
+    lines = spark.range(3000).selectExpr("(id div 2) * 2000 - 4000 AS w", "concat('é', id) AS line")
+    before = _processes_started()
+    files.write_window_files(lines, out, "w", "line", replace=True)
+    assert _processes_started() - before < 1500
+    assert _count(files.read_window_files(spark, out, "w", "line")) == _count(lines)
+    assert sorted(os.listdir(out)) == sorted(f"w={k * 2000 - 4000}" for k in range(1500))
+
+
+def test_window_files_rerun_replaces_its_windows(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "again")
+    first = spark.createDataFrame([(0, "a"), (0, ""), (2000, "b"), (None, "c"), (4000, None)], "w long, line string")
+    files.write_window_files(first, out, "w", "line", replace=True)
+    assert _count(files.read_window_files(spark, out, "w", "line")) == Counter([(0, "a"), (0, ""), (2000, "b"), (None, "c"), (4000, "")])
+    files.write_window_files(spark.createDataFrame([(0, "d"), (6000, "e")], "w long, line string"), out, "w", "line", replace=True)
+    expected = Counter([(0, "d"), (2000, "b"), (None, "c"), (4000, ""), (6000, "e")])
+    assert _count(files.read_window_files(spark, out, "w", "line")) == expected
+    # Where tasks cannot open the files themselves, Spark's text reader gives the same rows.
+    monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    assert _count(files.read_window_files(spark, out, "w", "line")) == expected
+
+
 def test_strict_load_fails_and_commits_nothing(spark, sf0001, tmp_path):
     out = str(tmp_path / "strict")
     with pytest.raises(Exception, match="does not decode"):
