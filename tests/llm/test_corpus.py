@@ -146,6 +146,20 @@ def test_texts_without_repeats_leave_no_contexts_on_disk(spark, frame, tmp_path)
         spark.conf.set("tidemark.output.dir", before)
 
 
+def test_a_line_that_fills_documents_is_compared_once_for_each(spark, frame, tmp_path):
+    before = spark.conf.get("tidemark.output.dir")
+    spark.conf.set("tidemark.output.dir", str(tmp_path))
+    try:
+        texts = [prose(800 + i, 20) + " one line.\n" * 400 + prose(900 + i, 90 * i) for i in range(4)]
+        found = {r["doc_id"]: r for r in repeated_bytes.without_repeats(frame([(i, t, "a", "en") for i, t in enumerate(texts)], DOCS)).collect()}
+        for i, covered in enumerate(plain_repeats([t.encode() for t in texts])):
+            assert bytes(found[i]["kept"]) == np.frombuffer(texts[i].encode(), np.uint8)[~covered].tobytes()
+        contexts = spark.read.parquet(*map(str, tmp_path.glob("tidemark/repeated_contexts/*")))
+        assert contexts.groupBy("core", "context").count().agg({"count": "max"}).first()[0] == len(texts)
+    finally:
+        spark.conf.set("tidemark.output.dir", before)
+
+
 def test_signing_many_texts_takes_bounded_memory():
     texts = [prose(i, 2_000) for i in range(40)] * 10
     size = sum(map(len, texts))
