@@ -18,6 +18,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import (
     chat_format, decontamination, digests, language_id, quality_model, repeated_bytes, secret_scan,
@@ -71,6 +72,18 @@ def test_token_files_hold_the_tokenizers_ids(spark, frame, tmp_path):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_words_that_were_forgotten_are_encoded_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 20)
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    tokenizer, encode = Tokenizer.from_str(definition), token_files._encoder(definition)
+    texts = [prose(i % 7, 30) + "  and, more" for i in range(20)]
+    for text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode([text, None]) == [struct.pack(f"<{len(ids)}I", *ids), b""]
+
+
 def filled(sizes, weights, share, most):
     """Targets by taking the excess of full sources away again and again."""
     names = sorted(sizes, key=lambda x: (x is None, x or ""))
@@ -274,6 +287,14 @@ def test_languages_are_told_apart(spark, frame):
     assert nothing.predict(["text"])[0] == ["und"]
 
 
+def test_a_filter_on_languages_judges_no_text_twice(spark, frame):
+    model = language_id.learn_languages(frame([(prose(i, 60, lang), lang) for i in range(20) for lang in SYLLABLES], "text string, lang string"))
+    docs = frame([(prose(500 + i, 12, lang),) for i in range(5) for lang in SYLLABLES] + [(None,)], "text string")
+    known = docs.withColumn("found", language_id.language(F.col("text"), model, spark)).filter("found.lang != 'und'")
+    assert sorted(r["found"]["lang"] for r in known.collect()) == ["de"] * 5 + ["en"] * 5
+    assert known._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_code_lengths_are_shares():
     tree = language_id.train([prose(1, 200)])
     context = int.from_bytes(b"the", "big") << 8
